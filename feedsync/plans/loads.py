@@ -258,7 +258,7 @@ def apply_load(
     ):
         df.write.mode("errorifexists").parquet(store.quarantine_path(what, tag))
 
-    tables = {t: snap.segments(t) for t in TABLE_NAMES}
+    tables = {t: snap.segments(t) for t in snap.manifest.tables}
     inserted, updated = {}, {}
 
     # Users: new rows as a segment; if any stored row changed, the table anew.
@@ -385,3 +385,7 @@ UNION ALL SELECT 'messages', (SELECT COUNT(*) FROM ins_msgs), 0, (SELECT COUNT(*
 
 INITIAL_LOAD_SQL = _load_counts_sql(empty_store=True)
 INCREMENTAL_LOAD_SQL = _load_counts_sql(empty_store=False)
+
+
+def replay_fetch_batches_job(spark: SparkSession, tables: str) -> DataFrame:
+    raise NotImplementedError

@@ -54,7 +54,7 @@ def correct_messages(store: Store, message_feed: DataFrame) -> DataFrame:
     snap = store.snapshot()
     fixed = corrected_messages(snap.messages(), latest_complete_messages(message_feed))
     path = store.write_segment(fixed, "messages", f"v{snap.version + 1}-corrected")
-    tables = {t: snap.segments(t) for t in TABLE_NAMES}
+    tables = {t: snap.segments(t) for t in snap.manifest.tables}
     tables["messages"] = [path]
     version = store.publish(snap.version, tables, note="messages corrected from feed")
     return store.read("messages", version)
@@ -67,7 +67,7 @@ def repair_duplicates(store: Store) -> DataFrame:
     version until the single manifest naming all three is published.
     """
     snap = store.snapshot()
-    tables, before = {}, {}
+    tables, before = {t: snap.segments(t) for t in snap.manifest.tables}, {}
     for t in TABLE_NAMES:
         df = snap.table(t)
         before[t] = df.count()

@@ -72,7 +72,10 @@ class Snapshot:
         return list(self.manifest.tables.get(table, []))
 
     def table(self, table: str) -> DataFrame:
-        return read_parquet(self.spark, self.segments(table), STORED_TABLES[table])
+        """One table of the snapshot; side tables (such as quarantines) keep their own columns."""
+        if table in STORED_TABLES:
+            return read_parquet(self.spark, self.segments(table), STORED_TABLES[table])
+        return self.spark.read.parquet(*self.segments(table))
 
     def users(self) -> DataFrame:
         return self.table("users")
