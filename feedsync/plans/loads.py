@@ -37,10 +37,10 @@ from feedsync.operators import changes
 from feedsync.operators.dedupe import latest_per_key
 from feedsync.operators.ids import assign_dense_ids, next_id_base
 from feedsync.operators.normalize import message_columns, normalize_users, subscription_columns
-from feedsync.schemas import STORED_TABLES, USER_ATTRIBUTES
+from feedsync.schemas import USER_ATTRIBUTES
 from feedsync.session import scratch_path
 from feedsync.sources.store import TABLE_NAMES, Snapshot, Store
-from feedsync.sources.tables import TableFolder, read_parquet
+from feedsync.sources.tables import TableFolder
 
 SUMMARY_SCHEMA = "table_name string, inserted bigint, updated bigint, total bigint"
 
@@ -123,7 +123,7 @@ def _subscriptions_of(docs: DataFrame) -> DataFrame:
 class LoadPlan:
     """Every change a load would make, as lazy DataFrames over one snapshot."""
 
-    new_users: DataFrame  # with assigned user_id
+    fresh_users: DataFrame  # new users, ids not yet assigned
     updated_users: DataFrame  # full stored rows after the update
     users_after: DataFrame  # the whole users table when rows are rewritten
     new_subscriptions: DataFrame
@@ -139,7 +139,6 @@ def plan_load(snapshot: Snapshot, feeds: PreparedFeeds) -> LoadPlan:
 
     # Users: inserts get ids after the stored maximum; updates keep the stored id.
     fresh = changes.new_users(feeds.users, stored_users)
-    new_users = assign_dense_ids(fresh, ["created_at", "user_key"], next_id_base(stored_users))
     incoming = feeds.users.select(
         F.col("user_key").alias("in_key"), *[F.col(c).alias(f"in_{c}") for c in USER_ATTRIBUTES]
     )
@@ -216,7 +215,7 @@ def plan_load(snapshot: Snapshot, feeds: PreparedFeeds) -> LoadPlan:
 
     new_msgs = changes.new_messages(feeds.messages, stored_msgs)
     return LoadPlan(
-        new_users=new_users,
+        fresh_users=fresh,
         updated_users=updated_users,
         users_after=users_after,
         new_subscriptions=new_subs,
@@ -226,8 +225,23 @@ def plan_load(snapshot: Snapshot, feeds: PreparedFeeds) -> LoadPlan:
     )
 
 
-def _count_written(spark: SparkSession, path: str, table: str) -> int:
-    return read_parquet(spark, [path], STORED_TABLES[table]).count()
+def _quarantine_rows(feeds: PreparedFeeds) -> DataFrame:
+    """All rejected rows in one table: source table, reason and the masked record as JSON."""
+    parts = []
+    for name, df in (
+        ("users", feeds.rejected_users),
+        ("subscriptions", feeds.rejected_subscriptions),
+        ("messages", feeds.rejected_messages),
+    ):
+        fields = [c for c in df.columns if c != "reason"]
+        parts.append(
+            df.select(
+                F.lit(name).alias("table_name"),
+                "reason",
+                F.to_json(F.struct(*fields)).alias("record"),
+            )
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def apply_load(
@@ -248,52 +262,72 @@ def apply_load(
     snap = store.snapshot()
     tag = f"v{snap.version + 1}"
     feeds = prepare_feeds(user_feed, message_feed)
-    plan = plan_load(snap, feeds)
-
-    # Quarantine first: rejected rows with reasons, no personal data.
-    for what, df in (
-        ("users", feeds.rejected_users),
-        ("subscriptions", feeds.rejected_subscriptions),
-        ("messages", feeds.rejected_messages),
-    ):
-        df.write.mode("errorifexists").parquet(store.quarantine_path(what, tag))
-
-    tables = {t: snap.segments(t) for t in snap.manifest.tables}
-    inserted, updated = {}, {}
-
-    # Users: new rows as a segment; if any stored row changed, the table anew.
-    new_users_path = store.write_segment(plan.new_users, "users", f"{tag}-insert")
-    inserted["users"] = _count_written(spark, new_users_path, "users")
-    updated["users"] = plan.updated_users.count()
-    if updated["users"]:
-        base = store.write_segment(plan.users_after, "users", f"{tag}-rewrite")
-        tables["users"] = [base]
-    if inserted["users"]:
-        tables["users"] = tables["users"] + [new_users_path]
-
-    new_subs_path = store.write_segment(plan.new_subscriptions, "subscriptions", f"{tag}-insert")
-    inserted["subscriptions"] = _count_written(spark, new_subs_path, "subscriptions")
-    updated["subscriptions"] = plan.updated_subscription_rows.count()
-    if updated["subscriptions"]:
-        base = store.write_segment(plan.subscriptions_after, "subscriptions", f"{tag}-rewrite")
-        tables["subscriptions"] = [base]
-    if inserted["subscriptions"]:
-        tables["subscriptions"] = tables["subscriptions"] + [new_subs_path]
-
-    new_msgs_path = store.write_segment(plan.new_messages, "messages", f"{tag}-insert")
-    inserted["messages"] = _count_written(spark, new_msgs_path, "messages")
-    updated["messages"] = 0
-    if inserted["messages"]:
-        tables["messages"] = tables["messages"] + [new_msgs_path]
-
+    kept = [feeds.users.persist(), feeds.subscriptions.persist(), feeds.messages.persist()]
+    try:
+        plan = plan_load(snap, feeds)
+        sizes = {
+            r["change_set"]: r["rows"]
+            for r in changes.change_set_sizes(
+                {
+                    "new_users": plan.fresh_users,
+                    "updated_users": plan.updated_users,
+                    "new_subscriptions": plan.new_subscriptions,
+                    "updated_subscriptions": plan.updated_subscription_rows,
+                    "new_messages": plan.new_messages,
+                }
+            ).collect()
+        }
+        inserted = {
+            "users": sizes["new_users"],
+            "subscriptions": sizes["new_subscriptions"],
+            "messages": sizes["new_messages"],
+        }
+        updated = {
+            "users": sizes["updated_users"],
+            "subscriptions": sizes["updated_subscriptions"],
+            "messages": 0,
+        }
+
+        # Rejected rows with their reasons, masked like the stored rows.
+        _quarantine_rows(feeds).write.mode("errorifexists").parquet(store.quarantine_path("load", tag))
+
+        tables = {t: snap.segments(t) for t in snap.manifest.tables}
+        stats = dict(snap.manifest.stats)
+        rows = dict(stats.get("rows") or {t: snap.table(t).count() for t in TABLE_NAMES})
+        base = stats.get("max_user_id")
+        if base is None:
+            base = next_id_base(snap.users())
+
+        if updated["users"]:
+            tables["users"] = [store.write_segment(plan.users_after, "users", f"{tag}-rewrite")]
+        if inserted["users"]:
+            numbered = assign_dense_ids(plan.fresh_users, ["created_at", "user_key"], base)
+            tables["users"] = tables["users"] + [store.write_segment(numbered, "users", f"{tag}-insert")]
+        if updated["subscriptions"]:
+            tables["subscriptions"] = [
+                store.write_segment(plan.subscriptions_after, "subscriptions", f"{tag}-rewrite")
+            ]
+        if inserted["subscriptions"]:
+            tables["subscriptions"] = tables["subscriptions"] + [
+                store.write_segment(plan.new_subscriptions, "subscriptions", f"{tag}-insert")
+            ]
+        if inserted["messages"]:
+            tables["messages"] = tables["messages"] + [
+                store.write_segment(plan.new_messages, "messages", f"{tag}-insert")
+            ]
+    finally:
+        for df in kept:
+            df.unpersist()
+
+    for t in TABLE_NAMES:
+        rows[t] = int(rows.get(t, 0)) + int(inserted[t])
+    stats["rows"] = rows
+    stats["max_user_id"] = int(base) + int(inserted["users"])
     if stop_before_publish:
         raise LoadInterrupted(f"stopped before publishing version {snap.version + 1}")
-    version = store.publish(snap.version, tables, note=note, progress=progress)
-    after = store.snapshot(version)
-    rows = [
-        (t, inserted[t], updated[t], after.table(t).count()) for t in TABLE_NAMES
-    ]
-    return spark.createDataFrame(rows, SUMMARY_SCHEMA)
+    store.publish(snap.version, tables, note=note, progress=progress, stats=stats)
+    summary = [(t, int(inserted[t]), int(updated[t]), int(rows[t])) for t in TABLE_NAMES]
+    return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
 # Jobs over a table folder ---------------------------------------------------------

@@ -6,10 +6,12 @@ publishes one *manifest* naming the segments of all three tables; readers always
 resolve one manifest, so they see either the whole previous state or the whole new
 one, never a mix, and a load stopped before it publishes leaves the store unchanged.
 
-Manifests are themselves tiny Spark-written JSON datasets under
-``<root>/_manifests/version=<n>``. Publishing version ``n`` writes that folder with
-``errorifexists``, so two writers racing for the same version cannot both succeed,
-and the output committer makes the manifest visible only once complete.
+Manifests are small JSON files ``<root>/_manifests/v<n>.json`` written through the
+Hadoop FileSystem API of the session, so they work on any file system Spark reads.
+Publishing version ``n`` creates that file only if it does not exist yet, so two
+writers racing for the same version cannot both succeed. A manifest also records
+each table's row count and the largest user id, so a load needs no counting pass
+over the tables it did not change.
 
 Segments may live outside the store root: a store can start from existing Parquet
 tables without copying them, and nothing ever writes into a segment after its load.
@@ -24,7 +26,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from feedsync.schemas import STORED_TABLES
 from feedsync.session import join_path, use_utc
@@ -32,16 +33,7 @@ from feedsync.sources.tables import read_parquet
 
 TABLE_NAMES = ["users", "subscriptions", "messages"]
 
-_MANIFEST_SCHEMA = StructType(
-    [
-        StructField("parent", LongType()),
-        StructField("published_at", TimestampType()),
-        StructField("note", StringType()),
-        StructField("tables", StringType()),
-        StructField("progress", StringType()),
-        StructField("version", LongType()),
-    ]
-)
+_MANIFEST_DIR = "_manifests"
 
 
 class PublishConflict(RuntimeError):
@@ -55,6 +47,7 @@ class Manifest:
     parent: int | None = None
     note: str = ""
     progress: dict = field(default_factory=dict)
+    stats: dict = field(default_factory=dict)
 
 
 class Snapshot:
@@ -100,10 +93,17 @@ class Store:
     def create(
         cls, spark: SparkSession, root: str, tables: dict[str, list[str]] | None = None
     ) -> "Store":
-        """Start a store at ``root`` whose version 0 lists ``tables`` (empty by default)."""
+        """Start a store at ``root`` whose version 0 lists ``tables`` (empty by default).
+
+        Row counts and the largest user id of the listed tables are taken once here.
+        """
         store = cls(spark, root)
         initial = {name: list((tables or {}).get(name, [])) for name in TABLE_NAMES}
-        store._write_manifest(Manifest(version=0, tables=initial, note="created"))
+        snap = Snapshot(spark, Manifest(version=0, tables=initial))
+        stats = {"rows": {t: snap.table(t).count() if initial[t] else 0 for t in TABLE_NAMES}}
+        top = snap.users().agg(F.max("user_id")).first()[0] if initial["users"] else None
+        stats["max_user_id"] = int(top) if top is not None else 0
+        store._write_manifest(Manifest(version=0, tables=initial, note="created", stats=stats))
         return store
 
     @classmethod
@@ -113,29 +113,52 @@ class Store:
             spark, root, {"users": [users], "subscriptions": [subscriptions], "messages": [messages]}
         )
 
-    # Reading --------------------------------------------------------------------
+    # File-system access ---------------------------------------------------------
+
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _manifest_path(self, version: int) -> str:
+        return join_path(self.root, _MANIFEST_DIR, f"v{version:012d}.json")
 
-    def _manifests(self) -> DataFrame:
-        return self.spark.read.schema(_MANIFEST_SCHEMA).json(join_path(self.root, "_manifests"))
+    # Reading --------------------------------------------------------------------
 
     def latest_version(self) -> int:
-        row = self._manifests().agg(F.max("version").alias("v")).first()
-        if row is None or row["v"] is None:
+        fs, folder = self._fs(join_path(self.root, _MANIFEST_DIR))
+        if not fs.exists(folder):
+            raise FileNotFoundError(f"no store at {self.root}")
+        versions = [
+            int(st.getPath().getName()[1:-5])
+            for st in fs.listStatus(folder)
+            if st.getPath().getName().startswith("v") and st.getPath().getName().endswith(".json")
+        ]
+        if not versions:
             raise FileNotFoundError(f"no store at {self.root}")
-        return int(row["v"])
+        return max(versions)
 
     def manifest(self, version: int | None = None) -> Manifest:
         v = self.latest_version() if version is None else version
-        rows = self._manifests().where(F.col("version") == v).collect()
-        if not rows:
+        fs, path = self._fs(self._manifest_path(v))
+        if not fs.exists(path):
             raise FileNotFoundError(f"store {self.root} has no version {v}")
-        r = rows[0]
+        stream = fs.open(path)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+            )
+            text = "\n".join(iter(reader.readLine, None))
+        finally:
+            stream.close()
+        doc = json.loads(text)
         return Manifest(
-            version=int(r["version"]),
-            tables=json.loads(r["tables"]),
-            parent=r["parent"],
-            note=r["note"] or "",
-            progress=json.loads(r["progress"]) if r["progress"] else {},
+            version=int(doc["version"]),
+            tables=doc["tables"],
+            parent=doc.get("parent"),
+            note=doc.get("note", ""),
+            progress=doc.get("progress", {}),
+            stats=doc.get("stats", {}),
         )
 
     def snapshot(self, version: int | None = None) -> Snapshot:
@@ -158,32 +181,48 @@ class Store:
         return path
 
     def publish(
-        self, parent: int, tables: dict[str, list[str]], note: str = "", progress: dict | None = None
+        self,
+        parent: int,
+        tables: dict[str, list[str]],
+        note: str = "",
+        progress: dict | None = None,
+        stats: dict | None = None,
     ) -> int:
         """Publish ``tables`` as version ``parent + 1``; fails if that version exists."""
         m = Manifest(
-            version=parent + 1, tables=tables, parent=parent, note=note, progress=progress or {}
+            version=parent + 1,
+            tables=tables,
+            parent=parent,
+            note=note,
+            progress=progress or {},
+            stats=stats or {},
         )
         self._write_manifest(m)
         return m.version
 
     def _write_manifest(self, m: Manifest) -> None:
-        row = (
-            m.parent,
-            dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-            m.note,
-            json.dumps(m.tables, sort_keys=True),
-            json.dumps(m.progress, sort_keys=True, default=str),
-        )
-        schema = StructType(_MANIFEST_SCHEMA.fields[:-1])
-        df = self.spark.createDataFrame([row], schema).coalesce(1)
-        target = join_path(self.root, "_manifests", f"version={m.version}")
+        doc = {
+            "version": m.version,
+            "parent": m.parent,
+            "published_at": dt.datetime.now(dt.timezone.utc).isoformat(),
+            "note": m.note,
+            "tables": m.tables,
+            "progress": m.progress,
+            "stats": m.stats,
+        }
+        fs, path = self._fs(self._manifest_path(m.version))
+        if fs.exists(path):
+            raise PublishConflict(f"version {m.version} of {self.root} already exists")
+        # Write the whole file under a hidden name first, then move it into place, so a
+        # reader never sees a half-written manifest.
+        _, staged = self._fs(join_path(self.root, _MANIFEST_DIR, f".pending-{uuid.uuid4().hex}"))
+        out = fs.create(staged, False)
         try:
-            df.write.mode("errorifexists").json(target)
-        except Exception as exc:  # the target exists: someone else published first
-            if "already exists" in str(exc) or "PATH_ALREADY_EXISTS" in str(exc):
-                raise PublishConflict(f"version {m.version} of {self.root} already exists") from exc
-            raise
+            out.write(bytearray(json.dumps(doc, sort_keys=True, default=str).encode("utf-8")))
+        finally:
+            out.close()
+        if fs.exists(path) or not fs.rename(staged, path):
+            raise PublishConflict(f"version {m.version} of {self.root} already exists")
 
     # Convenience ----------------------------------------------------------------
 
@@ -191,5 +230,7 @@ class Store:
         return self.snapshot(version).table(table)
 
     def counts(self, version: int | None = None) -> dict[str, int]:
+        """Row counts per table, as recorded when the version was published."""
         snap = self.snapshot(version)
-        return {t: snap.table(t).count() for t in TABLE_NAMES}
+        recorded = snap.manifest.stats.get("rows", {})
+        return {t: int(recorded[t]) if t in recorded else snap.table(t).count() for t in TABLE_NAMES}
