@@ -419,7 +419,3 @@ UNION ALL SELECT 'messages', (SELECT COUNT(*) FROM ins_msgs), 0, (SELECT COUNT(*
 
 INITIAL_LOAD_SQL = _load_counts_sql(empty_store=True)
 INCREMENTAL_LOAD_SQL = _load_counts_sql(empty_store=False)
-
-
-def replay_fetch_batches_job(spark: SparkSession, tables: str) -> DataFrame:
-    raise NotImplementedError
