@@ -82,6 +82,13 @@ def active_subscriptions(subscriptions: DataFrame, as_of=DEFAULT_AS_OF) -> DataF
     return subscriptions.where((F.col("end_date") >= _midnight(as_of)) & is_active_status("status"))
 
 
+ACTIVE_SUBSCRIPTIONS_SQL = """
+SELECT * FROM stored_subscriptions
+WHERE end_date >= TIMESTAMPTZ '2024-04-01 00:00:00+00'
+  AND status COLLATE NOCASE.NOACCENT = 'Active'
+"""
+
+
 def active_subscription_count(subscriptions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One row: the number of active subscription rows (0 on empty input)."""
     return active_subscriptions(subscriptions, as_of).agg(

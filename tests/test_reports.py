@@ -13,6 +13,7 @@ CASES = [
     (reports.daily_message_counts_job, reports.DAILY_MESSAGE_COUNTS_SQL),
     (reports.users_without_messages_job, reports.USERS_WITHOUT_MESSAGES_SQL),
     (reports.active_subscription_count_job, reports.ACTIVE_SUBSCRIPTION_COUNT_SQL),
+    (reports.active_subscriptions_job, reports.ACTIVE_SUBSCRIPTIONS_SQL),
     (reports.senders_with_inactive_subscription_job, reports.SENDERS_WITH_INACTIVE_SUBSCRIPTION_SQL),
     (reports.senders_without_active_subscription_job, reports.SENDERS_WITHOUT_ACTIVE_SUBSCRIPTION_SQL),
     (reports.uncovered_messages_job, reports.UNCOVERED_MESSAGES_SQL),
