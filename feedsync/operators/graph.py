@@ -81,7 +81,7 @@ def weighted_pagerank(
     nodes: DataFrame,
     weighted_edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-8,
+    tolerance: float = 1e-6,
     max_rounds: int = 10_000,
 ) -> DataFrame:
     """PageRank over weighted directed edges ``(s, r, w)``; dangling mass is spread evenly.

@@ -10,9 +10,11 @@ per partition, so the summed estimate is within ``T / (k+1)`` of the true count.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,3 +62,8 @@ def heavy_hitters(df: DataFrame, column: str, share: float, slack: float, k: int
     return merged.where(F.col("item").isNotNull() & (F.col("est") >= F.lit(floor))).select(
         F.col("item").alias(column), F.col("est")
     )
+
+
+# Python workers receive this module's batch functions by value, so executors do not
+# need feedsync installed.
+register_pickle_by_value(sys.modules[__name__])

@@ -26,8 +26,10 @@ a restarted replay continues after it.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
 import pandas as pd
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -343,3 +345,8 @@ def replay_fetch_batches_job(spark: SparkSession, tables: str) -> DataFrame:
     t = TableFolder(spark, tables)
     store = _store_from_folder(spark, tables, "replay")
     return replay_fetch_batches(store, t.user_feed(), t.message_feed())
+
+
+# Python workers receive this module's batch functions by value, so executors do not
+# need feedsync installed.
+register_pickle_by_value(sys.modules[__name__])

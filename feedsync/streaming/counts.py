@@ -5,9 +5,11 @@ late records bounded.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -107,3 +109,8 @@ FROM ({typed}) WHERE message_id IS NOT NULL AND created_at IS NOT NULL
 
 
 DAILY_DISTINCT_MESSAGES_SQL, HOURLY_COUNTS_LATE_BOUNDED_SQL = _sql()
+
+
+# Python workers receive this module's batch functions by value, so executors do not
+# need feedsync installed.
+register_pickle_by_value(sys.modules[__name__])
