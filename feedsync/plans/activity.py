@@ -409,9 +409,9 @@ def subscription_overlaps(subscriptions: DataFrame) -> DataFrame:
     Two periods overlap when each starts at or before the other's end. Pairs are
     counted, never listed: for well-formed periods (start <= end) the overlapping
     pairs are all pairs minus those where one period ends strictly before the other
-    starts, and that count comes from a running count of period ends over each
-    key's time-ordered start and end events. The rare malformed periods (start after
-    end) are compared with the rows of their own key directly.
+    starts, and that count comes from running counts of period ends over the key's
+    time-ordered start and end events. The rare malformed periods (start after end)
+    are compared with the rows of their own key directly.
     """
     periods = (
         subscriptions.where(
@@ -426,19 +426,44 @@ def subscription_overlaps(subscriptions: DataFrame) -> DataFrame:
     good = periods.where(F.col("start_date") <= F.col("end_date"))
     bad = periods.where(F.col("start_date") > F.col("end_date"))
 
-    # Well-formed periods: C(n, 2) minus pairs where one ends before the other starts.
-    events = good.select(
-        "user_key", F.col("start_date").alias("t"), F.lit(0).alias("is_end")
-    ).unionByName(good.select("user_key", F.col("end_date").alias("t"), F.lit(1).alias("is_end")))
-    w = (
-        Window.partitionBy("user_key")
+    # Well-formed periods: C(n, 2) minus the pairs where one ends before the other
+    # starts. Those are counted per start as "ends strictly earlier", split by month so
+    # that no key is sorted in one task: ends in earlier months come from a running sum
+    # over the key's monthly end counts, ends in the same month from a window over the
+    # (key, month) events.
+    month = F.date_trunc("month", "t")
+    events = (
+        good.select("user_key", F.col("start_date").alias("t"), F.lit(0).alias("is_end"))
+        .unionByName(good.select("user_key", F.col("end_date").alias("t"), F.lit(1).alias("is_end")))
+        .withColumn("month", month)
+    )
+    same_month = (
+        Window.partitionBy("user_key", "month")
         .orderBy("t", "is_end")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    ends_before = events.withColumn("ends_so_far", F.sum("is_end").over(w))
-    per_key = ends_before.groupBy("user_key").agg(
-        F.sum(F.when(F.col("is_end") == 0, F.col("ends_so_far")).otherwise(0)).alias("disjoint"),
-        F.count(F.when(F.col("is_end") == 0, 1)).alias("n"),
+    within = (
+        events.withColumn("ends_so_far", F.sum("is_end").over(same_month))
+        .where(F.col("is_end") == 0)
+        .groupBy("user_key")
+        .agg(F.sum("ends_so_far").alias("d_within"))
+    )
+    monthly = events.groupBy("user_key", "month").agg(
+        F.sum("is_end").alias("ends"), F.sum(1 - F.col("is_end")).alias("starts")
+    )
+    earlier_months = (
+        Window.partitionBy("user_key").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    across = (
+        monthly.withColumn("ends_before", F.coalesce(F.sum("ends").over(earlier_months), F.lit(0)))
+        .groupBy("user_key")
+        .agg(
+            F.sum(F.col("starts") * F.col("ends_before")).alias("d_across"),
+            F.sum("starts").alias("n"),
+        )
+    )
+    per_key = across.join(within, "user_key", "left").select(
+        "user_key", "n", (F.col("d_across") + F.coalesce("d_within", F.lit(0))).alias("disjoint")
     )
     good_pairs = per_key.select(
         "user_key", (F.col("n") * (F.col("n") - 1) / 2 - F.col("disjoint")).cast("bigint").alias("pairs")

@@ -65,3 +65,30 @@ def test_overlaps_with_malformed_periods(spark):
         if periods[i][0] <= periods[j][1] and periods[j][0] <= periods[i][1]
     )
     assert got == {"k": want}
+
+
+def test_overlaps_random_periods_against_brute_force(spark):
+    import datetime as dt
+    import random
+
+    from feedsync.schemas import SUBSCRIPTIONS
+
+    rnd = random.Random(7)
+    base = dt.datetime(2023, 1, 1)
+    rows = []
+    for key in ("hot", "a", "b"):
+        for _ in range(150 if key == "hot" else 12):
+            start = base + dt.timedelta(days=rnd.randint(0, 500), hours=rnd.randint(0, 23))
+            length = dt.timedelta(days=rnd.choice([0, 0, 1, 30, 90, 400]))
+            end = start + length if rnd.random() > 0.05 else start - dt.timedelta(days=3)
+            rows.append((key, base, start, end, rnd.choice(["Active", "ACTIVE", "Inactive"]), "1"))
+    rows += rows[:5]  # repeated rows count as different rows
+    df = spark.createDataFrame(rows, SUBSCRIPTIONS)
+    got = {r["user_key"]: r["overlapping_pairs"] for r in a.subscription_overlaps(df).collect()}
+    want = {}
+    for key in ("hot", "a", "b"):
+        p = [(r[2], r[3]) for r in rows if r[0] == key and r[4].lower() == "active"]
+        n = sum(1 for i in range(len(p)) for j in range(i + 1, len(p)) if p[i][0] <= p[j][1] and p[j][0] <= p[i][1])
+        if n:
+            want[key] = n
+    assert got == want
