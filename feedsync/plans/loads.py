@@ -39,7 +39,7 @@ from feedsync.operators.ids import assign_dense_ids, next_id_base
 from feedsync.operators.normalize import message_columns, normalize_users, subscription_columns
 from feedsync.schemas import USER_ATTRIBUTES
 from feedsync.session import scratch_path
-from feedsync.sources.store import TABLE_NAMES, Snapshot, Store
+from feedsync.sources.store import TABLE_NAMES, Store
 from feedsync.sources.tables import TableFolder
 
 SUMMARY_SCHEMA = "table_name string, inserted bigint, updated bigint, total bigint"
@@ -119,49 +119,43 @@ def _subscriptions_of(docs: DataFrame) -> DataFrame:
     return exploded.select(*subscription_columns("sub"))
 
 
-@dataclass
-class LoadPlan:
-    """Every change a load would make, as lazy DataFrames over one snapshot."""
-
-    fresh_users: DataFrame  # new users, ids not yet assigned
-    updated_users: DataFrame  # full stored rows after the update
-    users_after: DataFrame  # the whole users table when rows are rewritten
-    new_subscriptions: DataFrame
-    updated_subscription_rows: DataFrame  # stored (user_key, created_at) pairs rewritten
-    subscriptions_after: DataFrame
-    new_messages: DataFrame
-
-
-def plan_load(snapshot: Snapshot, feeds: PreparedFeeds) -> LoadPlan:
-    stored_users = snapshot.users()
-    stored_subs = snapshot.subscriptions()
-    stored_msgs = snapshot.messages()
-
-    # Users: inserts get ids after the stored maximum; updates keep the stored id.
-    fresh = changes.new_users(feeds.users, stored_users)
-    incoming = feeds.users.select(
+def flag_user_updates(stored_users: DataFrame, kept_users: DataFrame) -> DataFrame:
+    """Stored users with the kept document's attributes where the update minute moved.
+
+    One row per stored row (the kept users are unique per key), plus ``rewritten``.
+    NULL times on either side never count as a change.
+    """
+    incoming = kept_users.select(
         F.col("user_key").alias("in_key"), *[F.col(c).alias(f"in_{c}") for c in USER_ATTRIBUTES]
     )
-    matched = stored_users.join(
+    joined = stored_users.join(
         incoming,
         (stored_users["user_key"] == incoming["in_key"])
         & (minute_of(stored_users["updated_at"]) != minute_of(incoming["in_updated_at"])),
+        "left",
     )
-    updated_users = matched.select(
-        "user_id", "user_key", *[F.col(f"in_{c}").alias(c) for c in USER_ATTRIBUTES]
+    hit = F.col("in_key").isNotNull()
+    return joined.select(
+        "user_id",
+        "user_key",
+        *[F.when(hit, F.col(f"in_{c}")).otherwise(F.col(c)).alias(c) for c in USER_ATTRIBUTES],
+        hit.alias("rewritten"),
     )
-    users_after = stored_users.join(
-        updated_users.select(F.col("user_id").alias("u_id")),
-        stored_users["user_id"] == F.col("u_id"),
-        "left_anti",
-    ).unionByName(updated_users)
-
-    # Subscriptions: inserts by (key, creation minute); rewrites for updated users only.
-    new_subs = changes.new_subscriptions(feeds.subscriptions, stored_subs)
-    updated_keys = updated_users.select(F.col("user_key").alias("upd_key")).distinct()
-    candidates = feeds.subscriptions.join(
-        updated_keys, feeds.subscriptions["user_key"] == updated_keys["upd_key"], "left_semi"
-    ).select(
+
+
+def flag_subscription_updates(
+    stored_subs: DataFrame, kept_subs: DataFrame, updated_keys: DataFrame
+) -> DataFrame:
+    """Stored subscriptions rewritten from the subscriptions of updated users.
+
+    A stored row matches a kept subscription of an updated user with the same key and
+    creation minute and takes its three times, status and amount; with several
+    candidates the nearest creation time wins (ties broken on the remaining values).
+    The nearest choice is computed once per distinct stored (key, created_at), then
+    joined back, so duplicate stored rows cost nothing extra. Adds ``rewritten``.
+    """
+    keys = updated_keys.select(F.col("user_key").alias("upd_key")).distinct()
+    candidates = kept_subs.join(keys, kept_subs["user_key"] == keys["upd_key"], "left_semi").select(
         F.col("user_key").alias("c_key"),
         minute_of("created_at").alias("c_minute"),
         F.col("created_at").alias("c_created_at"),
@@ -173,6 +167,7 @@ def plan_load(snapshot: Snapshot, feeds: PreparedFeeds) -> LoadPlan:
     stored_pairs = (
         stored_subs.select(F.col("user_key").alias("p_key"), F.col("created_at").alias("p_created_at"))
         .where(F.col("p_key").isNotNull() & F.col("p_created_at").isNotNull())
+        .join(keys, F.col("p_key") == keys["upd_key"], "left_semi")
         .distinct()
     )
     distance = F.abs(F.unix_micros("c_created_at") - F.unix_micros("p_created_at"))
@@ -203,25 +198,13 @@ def plan_load(snapshot: Snapshot, feeds: PreparedFeeds) -> LoadPlan:
         "left",
     )
     hit = F.col("pick").isNotNull()
-    subscriptions_after = joined.select(
+    return joined.select(
         "user_key",
-        F.when(hit, F.col("pick.c_created_at")).otherwise(F.col("created_at")).alias("created_at"),
-        F.when(hit, F.col("pick.c_start_date")).otherwise(F.col("start_date")).alias("start_date"),
-        F.when(hit, F.col("pick.c_end_date")).otherwise(F.col("end_date")).alias("end_date"),
-        F.when(hit, F.col("pick.c_status")).otherwise(F.col("status")).alias("status"),
-        F.when(hit, F.col("pick.c_amount")).otherwise(F.col("amount")).alias("amount"),
-    )
-    updated_subscription_rows = joined.where(hit).select("user_key", "created_at")
-
-    new_msgs = changes.new_messages(feeds.messages, stored_msgs)
-    return LoadPlan(
-        fresh_users=fresh,
-        updated_users=updated_users,
-        users_after=users_after,
-        new_subscriptions=new_subs,
-        updated_subscription_rows=updated_subscription_rows,
-        subscriptions_after=subscriptions_after,
-        new_messages=new_msgs,
+        *[
+            F.when(hit, F.col(f"pick.c_{c}")).otherwise(F.col(c)).alias(c)
+            for c in ("created_at", "start_date", "end_date", "status", "amount")
+        ],
+        hit.alias("rewritten"),
     )
 
 
@@ -254,8 +237,11 @@ def apply_load(
 ) -> DataFrame:
     """Run one load against the latest version of ``store`` and publish the result.
 
-    Returns one row per table: table_name, inserted, updated, total (rows after).
-    With ``stop_before_publish`` every segment is written but the load stops with
+    Every change set is computed and written once; its size is then read from the
+    written files' metadata. Rewritten tables are written in one pass into two
+    folders (rows that changed and rows that did not), which become the table's new
+    segments. Returns one row per table: table_name, inserted, updated, total (rows
+    after). With ``stop_before_publish`` everything is written but the load stops with
     :class:`LoadInterrupted` before publishing, leaving the store as it was.
     """
     spark = store.spark
@@ -263,58 +249,57 @@ def apply_load(
     tag = f"v{snap.version + 1}"
     feeds = prepare_feeds(user_feed, message_feed)
     kept = [feeds.users.persist(), feeds.subscriptions.persist(), feeds.messages.persist()]
+    stored_users, stored_subs, stored_msgs = snap.users(), snap.subscriptions(), snap.messages()
+    tables = {t: snap.segments(t) for t in snap.manifest.tables}
+    stats = dict(snap.manifest.stats)
+    rows = dict(stats.get("rows") or {t: snap.table(t).count() for t in TABLE_NAMES})
+    base = stats.get("max_user_id")
+    if base is None:
+        base = next_id_base(stored_users)
+    inserted, updated = {}, {"messages": 0}
     try:
-        plan = plan_load(snap, feeds)
-        sizes = {
-            r["change_set"]: r["rows"]
-            for r in changes.change_set_sizes(
-                {
-                    "new_users": plan.fresh_users,
-                    "updated_users": plan.updated_users,
-                    "new_subscriptions": plan.new_subscriptions,
-                    "updated_subscriptions": plan.updated_subscription_rows,
-                    "new_messages": plan.new_messages,
-                }
-            ).collect()
-        }
-        inserted = {
-            "users": sizes["new_users"],
-            "subscriptions": sizes["new_subscriptions"],
-            "messages": sizes["new_messages"],
-        }
-        updated = {
-            "users": sizes["updated_users"],
-            "subscriptions": sizes["updated_subscriptions"],
-            "messages": 0,
-        }
-
         # Rejected rows with their reasons, masked like the stored rows.
         _quarantine_rows(feeds).write.mode("errorifexists").parquet(store.quarantine_path("load", tag))
 
-        tables = {t: snap.segments(t) for t in snap.manifest.tables}
-        stats = dict(snap.manifest.stats)
-        rows = dict(stats.get("rows") or {t: snap.table(t).count() for t in TABLE_NAMES})
-        base = stats.get("max_user_id")
-        if base is None:
-            base = next_id_base(snap.users())
-
+        # Users: stored rows rewritten where the update minute moved, in one pass.
+        parts, updated["users"] = store.write_split_segment(
+            flag_user_updates(stored_users, feeds.users), "users", f"{tag}-rewrite", "rewritten"
+        )
         if updated["users"]:
-            tables["users"] = [store.write_segment(plan.users_after, "users", f"{tag}-rewrite")]
+            tables["users"] = parts
+        fresh = changes.new_users(feeds.users, stored_users)
+        numbered = assign_dense_ids(fresh, ["created_at", "user_key"], int(base))
+        path = store.write_segment(numbered, "users", f"{tag}-insert")
+        inserted["users"] = store.segment_rows(path, "users")
         if inserted["users"]:
-            numbered = assign_dense_ids(plan.fresh_users, ["created_at", "user_key"], base)
-            tables["users"] = tables["users"] + [store.write_segment(numbered, "users", f"{tag}-insert")]
-        if updated["subscriptions"]:
-            tables["subscriptions"] = [
-                store.write_segment(plan.subscriptions_after, "subscriptions", f"{tag}-rewrite")
-            ]
+            tables["users"] = tables["users"] + [path]
+
+        # Subscriptions: rows of updated users rewritten; new (key, minute) inserted.
+        updated["subscriptions"] = 0
+        if updated["users"]:
+            changed_keys = spark.read.parquet(parts[-1]).select("user_key")
+            sub_parts, updated["subscriptions"] = store.write_split_segment(
+                flag_subscription_updates(stored_subs, feeds.subscriptions, changed_keys),
+                "subscriptions",
+                f"{tag}-rewrite",
+                "rewritten",
+            )
+            if updated["subscriptions"]:
+                tables["subscriptions"] = sub_parts
+        path = store.write_segment(
+            changes.new_subscriptions(feeds.subscriptions, stored_subs), "subscriptions", f"{tag}-insert"
+        )
+        inserted["subscriptions"] = store.segment_rows(path, "subscriptions")
         if inserted["subscriptions"]:
-            tables["subscriptions"] = tables["subscriptions"] + [
-                store.write_segment(plan.new_subscriptions, "subscriptions", f"{tag}-insert")
-            ]
+            tables["subscriptions"] = tables["subscriptions"] + [path]
+
+        # Messages: inserts only.
+        path = store.write_segment(
+            changes.new_messages(feeds.messages, stored_msgs), "messages", f"{tag}-insert"
+        )
+        inserted["messages"] = store.segment_rows(path, "messages")
         if inserted["messages"]:
-            tables["messages"] = tables["messages"] + [
-                store.write_segment(plan.new_messages, "messages", f"{tag}-insert")
-            ]
+            tables["messages"] = tables["messages"] + [path]
     finally:
         for df in kept:
             df.unpersist()

@@ -26,6 +26,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from feedsync.schemas import STORED_TABLES
 from feedsync.session import join_path, use_utc
@@ -180,6 +181,37 @@ class Store:
         df.select(*STORED_TABLES[table].fieldNames()).write.mode("errorifexists").parquet(path)
         return path
 
+    def segment_rows(self, path: str, table: str) -> int:
+        """Rows in a written segment (answered from the Parquet footers)."""
+        return read_parquet(self.spark, [path], STORED_TABLES[table]).count()
+
+    def write_split_segment(
+        self, df: DataFrame, table: str, tag: str, flag: str
+    ) -> tuple[list[str], int]:
+        """Write ``df`` once, split by the boolean column ``flag`` into two folders.
+
+        Returns the folders that received rows (each is a segment of ``table``) and the
+        number of rows whose flag is true. Rewriting a table this way costs one pass:
+        the rows that changed and the rows that did not are both written, and the
+        change count comes from the files' metadata.
+        """
+        path = self.new_segment_path(table, tag)
+        cols = STORED_TABLES[table].fieldNames()
+        df.select(*cols, F.col(flag).cast("boolean").alias(flag)).write.mode("errorifexists").partitionBy(
+            flag
+        ).parquet(path)
+        schema = StructType([*STORED_TABLES[table].fields, StructField(flag, BooleanType())])
+        counts = {
+            r[flag]: r["n"]
+            for r in self.spark.read.schema(schema)
+            .parquet(path)
+            .groupBy(flag)
+            .agg(F.count(F.lit(1)).alias("n"))
+            .collect()
+        }
+        parts = [join_path(path, f"{flag}={v}") for v in ("false", "true") if counts.get(v == "true")]
+        return parts, int(counts.get(True, 0))
+
     def publish(
         self,
         parent: int,
