@@ -9,10 +9,14 @@ come back to the driver between rounds.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsync.session import checkpoint_dir
+from feedsync.session import checkpoint_dir, cut_lineage
+
+log = logging.getLogger(__name__)
 
 
 def message_nodes(messages: DataFrame) -> DataFrame:
@@ -49,7 +53,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
-    labels = nodes.select("v", F.col("v").alias("label")).checkpoint(eager=True)
+    labels = cut_lineage(nodes.select("v", F.col("v").alias("label")))
     for _ in range(max_rounds):
         la = labels.select(F.col("v").alias("a"), F.col("label").alias("la"))
         lb = labels.select(F.col("v").alias("b"), F.col("label").alias("lb"))
@@ -68,7 +72,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         jumped = hooked.join(parent, hooked["label"] == parent["p"], "left").select(
             "v", F.least(F.col("label"), F.coalesce("pl", F.col("label"))).alias("label")
         )
-        new_labels = jumped.checkpoint(eager=True)
+        new_labels = cut_lineage(jumped)
         old = labels.select(F.col("v"), F.col("label").alias("old"))
         changed = new_labels.join(old, "v").where(F.col("label") != F.col("old")).count()
         labels = new_labels
@@ -96,42 +100,38 @@ def weighted_pagerank(
     if n == 0:
         return nodes.select(F.col("v"), F.lit(0.0).alias("rank"))
     out_weight = weighted_edges.groupBy("s").agg(F.sum("w").alias("ws"))
-    shares = (
-        weighted_edges.join(out_weight, "s")
-        .select("s", "r", (F.col("w") / F.col("ws")).alias("p"))
-        .checkpoint(eager=True)
+    shares = cut_lineage(
+        weighted_edges.join(out_weight, "s").select("s", "r", (F.col("w") / F.col("ws")).alias("p"))
     )
     senders = out_weight.select(F.col("s").alias("v"), F.lit(True).alias("has_out"))
-    base = (
-        nodes.join(senders, "v", "left")
-        .select("v", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-        .checkpoint(eager=True)
+    base = cut_lineage(
+        nodes.join(senders, "v", "left").select("v", F.coalesce("has_out", F.lit(False)).alias("has_out"))
     )
-    ranks = base.select("v", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    ranks = cut_lineage(base.select("v", "has_out", F.lit(1.0 / n).alias("rank")))
     flowing = ranks.where("has_out").agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         incoming = (
             shares.join(ranks.select(F.col("v").alias("s"), "rank"), "s")
             .groupBy("r")
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
         spread = (1.0 - damping) / n + damping * (1.0 - flowing) / n
-        new_ranks = (
-            base.join(incoming, base["v"] == incoming["r"], "left")
-            .select("v", "has_out", (F.lit(spread) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"))
-            .checkpoint(eager=True)
-        )
-        old = ranks.select("v", F.col("rank").alias("old"))
-        stats = (
-            new_ranks.join(old, "v")
-            .agg(
-                F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("moved"),
-                F.sum(F.when(F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("flowing"),
+        # The previous rank rides along, so the convergence check needs no join.
+        stepped = cut_lineage(
+            ranks.join(incoming, ranks["v"] == incoming["r"], "left").select(
+                "v",
+                "has_out",
+                (F.lit(spread) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"),
+                F.col("rank").alias("old"),
             )
-            .first()
         )
-        ranks = new_ranks
+        stats = stepped.agg(
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("moved"),
+            F.sum(F.when(F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("flowing"),
+        ).first()
+        ranks = stepped.select("v", "has_out", "rank")
         flowing = stats["flowing"] or 0.0
         if stats["moved"] is None or stats["moved"] < tolerance:
+            log.info("rank converged after %d rounds", round_no)
             break
     return ranks.select("v", "rank")

@@ -73,3 +73,20 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def cut_lineage(df):
+    """Materialise ``df`` as a reliable checkpoint in the shared checkpoint folder.
+
+    The rows are cached while the checkpoint is written, so the plan runs once rather
+    than once for the count and again for the checkpoint files. The result reads
+    from the checkpoint and survives the loss of any executor.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
