@@ -261,6 +261,15 @@ class Store:
     def read(self, table: str, version: int | None = None) -> DataFrame:
         return self.snapshot(version).table(table)
 
+    def register_views(self, prefix: str = "", version: int | None = None) -> list[str]:
+        """Expose the three tables of one version to SQL as temporary views."""
+        snap = self.snapshot(version)
+        names = []
+        for t in TABLE_NAMES:
+            snap.table(t).createOrReplaceTempView(f"{prefix}{t}")
+            names.append(f"{prefix}{t}")
+        return names
+
     def counts(self, version: int | None = None) -> dict[str, int]:
         """Row counts per table, as recorded when the version was published."""
         snap = self.snapshot(version)
