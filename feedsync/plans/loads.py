@@ -315,6 +315,16 @@ def apply_load(
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
+def quarantine_summary(user_feed: DataFrame, message_feed: DataFrame) -> DataFrame:
+    """Dry run of the load's rejection rules: rows set aside per table and reason."""
+    feeds = prepare_feeds(user_feed, message_feed)
+    return (
+        _quarantine_rows(feeds)
+        .groupBy("table_name", "reason")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
 # Jobs over a table folder ---------------------------------------------------------
 
 def _store_from_folder(spark: SparkSession, tables: str, purpose: str, empty: bool = False) -> Store:
@@ -345,6 +355,12 @@ def incremental_load_job(spark: SparkSession, tables: str) -> DataFrame:
     return apply_load(store, t.user_feed(), t.message_feed())
 
 
+def load_quarantine_summary_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows the next load would set aside, per table and reason; writes nothing."""
+    t = TableFolder(spark, tables)
+    return quarantine_summary(t.user_feed(), t.message_feed())
+
+
 def resume_interrupted_load_job(spark: SparkSession, tables: str) -> DataFrame:
     """Stop a load after it wrote its segments, check the store is unchanged, run again.
 

@@ -79,3 +79,23 @@ def test_new_user_ids_follow_stored_maximum(spark):
     assert len(ids) == len(set(ids))
     new = [i for i in ids if i > top]
     assert new == list(range(top + 1, top + 1 + len(new)))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_quarantine_summary_totals(spark, folder):
+    d = table_dir(folder)
+    got = {}
+    for r in loads.load_quarantine_summary_job(spark, d).collect():
+        got[r["table_name"]] = got.get(r["table_name"], 0) + r["rows"]
+    from feedsync.plans.changesets import NORMALIZED_MESSAGES_SQL, NORMALIZED_USERS_SQL
+
+    con = duck(d)
+    users = con.execute(
+        f"SELECT COUNT(*) FROM ({NORMALIZED_USERS_SQL}) WHERE created_at IS NULL OR updated_at IS NULL"
+    ).fetchall()[0][0]
+    msgs = con.execute(
+        f"SELECT COUNT(*) FROM ({NORMALIZED_MESSAGES_SQL}) WHERE message_id IS NULL OR created_at IS NULL "
+        "OR sender_id IS NULL OR receiver_id IS NULL"
+    ).fetchall()[0][0]
+    assert got.get("users", 0) == users
+    assert got.get("messages", 0) == msgs
