@@ -98,3 +98,36 @@ def test_message_stream_restart_appends_each_id_once(spark):
     ids = sorted(r[0] for r in store.read("messages").select("message_id").collect())
     assert ids == [1, 2, 5]
     assert store.read("messages_quarantine").count() == 1
+
+
+def test_hourly_stream_closes_hours_across_batches(spark):
+    from feedsync.streaming.counts import hourly_counts_late_bounded
+    from feedsync.streaming.sources import append_epoch, latest_by_key
+
+    # Feed records below are made up for the test.
+    t0 = dt.datetime(2024, 1, 1, 10, 5)
+    first = [("2024-01-01T10:00:00Z", "m", "2", "1", "3", t0),
+             ("2024-01-01T10:30:00Z", "m", "2", "2", "3", t0),
+             ("2023-12-29T10:30:00Z", "late", "2", "3", "3", t0)]  # fetched > 48 h after sending
+    second = [("2024-01-01T10:40:00Z", "m", "2", "4", "3", t0 + dt.timedelta(hours=5)),
+              ("2024-01-03T11:00:00Z", "m", "2", "5", "3", t0 + dt.timedelta(hours=50))]
+    landing = scratch_path(spark, "hourly-landing")
+    work = scratch_path(spark, "hourly-work")
+    out = join_path(work, "result")
+
+    def run():
+        src = spark.readStream.schema(MESSAGE_FEED).option("recursiveFileLookup", "true").parquet(landing)
+        q = (hourly_counts_late_bounded(src).writeStream.outputMode("update")
+             .foreachBatch(lambda df, e: append_epoch(df, e, out))
+             .option("checkpointLocation", join_path(work, "ckpt")).start())
+        streams.drain(q)
+
+    spark.createDataFrame(first, MESSAGE_FEED).coalesce(1).write.parquet(join_path(landing, "part1"))
+    run()
+    spark.createDataFrame(second, MESSAGE_FEED).coalesce(1).write.parquet(join_path(landing, "part2"))
+    run()
+    run()
+    counts = {r["hour_start"]: r["messages"] for r in latest_by_key(spark, out, ["hour_start"], ["messages"]).collect()}
+    assert counts == {dt.datetime(2024, 1, 1, 10): 3, dt.datetime(2024, 1, 3, 11): 1}
+    finals = spark.read.parquet(out).where("final").select("hour_start", "messages").collect()
+    assert [(r[0], r[1]) for r in finals] == [(dt.datetime(2024, 1, 1, 10), 3)]
