@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedsync.functions import is_active_status, is_missing_city, month_start, smoking_flag
-from feedsync.plans.reports import DEFAULT_AS_OF, _midnight, active_subscriptions, receivers
+from feedsync.plans.reports import DEFAULT_AS_OF, as_of_midnight, active_subscriptions, receivers
 from feedsync.sources.tables import TableFolder
 
 
@@ -318,7 +318,7 @@ FROM a LEFT JOIN c ON a.user_key = c.user_key GROUP BY 1
 
 def expiring_subscriptions(subscriptions: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """Active rows ending within ``days`` days after midnight of ``as_of``, with days left."""
-    d0 = _midnight(as_of)
+    d0 = as_of_midnight(as_of)
     ends = F.col("end_date")
     window_end = d0 + F.make_interval(days=F.lit(days))
     micros_left = F.unix_micros(ends) - F.unix_micros(d0)

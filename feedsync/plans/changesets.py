@@ -173,18 +173,21 @@ def validate_required_fields_job(spark: SparkSession, tables: str) -> DataFrame:
 _TIME_TEXT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?"
 
 
-def _sql_time(x: str) -> str:
+def sql_time(x: str) -> str:
+    """SQL text parsing feed time text ``x`` the way :func:`parse_feed_time` does."""
     return f"CASE WHEN regexp_full_match({x}, '{_TIME_TEXT}') THEN try_cast({x} AS TIMESTAMPTZ) END"
 
 
-def _sql_id(x: str) -> str:
+def sql_id(x: str) -> str:
+    """SQL text parsing feed id text ``x`` the way :func:`parse_feed_id` does."""
     return f"CASE WHEN regexp_full_match({x}, ' *[+-]?[0-9]+ *') THEN try_cast(trim({x}) AS BIGINT) END"
 
 
-_SQL_KEY = "md5(concat_ws(',', firstName, lastName, email))"
+# SQL text of the identity hash over a users-feed row.
+SQL_KEY = "md5(concat_ws(',', firstName, lastName, email))"
 
 NORMALIZED_USERS_SQL = f"""
-SELECT {_SQL_KEY} AS user_key, {_sql_time('createdAt')} AS created_at, {_sql_time('updatedAt')} AS updated_at,
+SELECT {SQL_KEY} AS user_key, {sql_time('createdAt')} AS created_at, {sql_time('updatedAt')} AS updated_at,
        city, country, zipCode AS zip_code,
        CASE WHEN email IS NOT NULL THEN regexp_extract(email, '@([^.]+)[.]', 1) END AS email_domain,
        profile.gender AS gender, profile.isSmoking AS is_smoking, profile.profession AS profession,
@@ -193,14 +196,14 @@ FROM user_feed
 """
 
 NORMALIZED_SUBSCRIPTIONS_SQL = f"""
-SELECT user_key, {_sql_time('s.createdAt')} AS created_at, {_sql_time('s.startDate')} AS start_date,
-       {_sql_time('s.endDate')} AS end_date, s.status AS status, s.amount AS amount
-FROM (SELECT {_SQL_KEY} AS user_key, unnest(subscription) AS s FROM user_feed)
+SELECT user_key, {sql_time('s.createdAt')} AS created_at, {sql_time('s.startDate')} AS start_date,
+       {sql_time('s.endDate')} AS end_date, s.status AS status, s.amount AS amount
+FROM (SELECT {SQL_KEY} AS user_key, unnest(subscription) AS s FROM user_feed)
 """
 
 NORMALIZED_MESSAGES_SQL = f"""
-SELECT {_sql_id('id')} AS message_id, {_sql_time('createdAt')} AS created_at,
-       {_sql_id('senderId')} AS sender_id, {_sql_id('receiverId')} AS receiver_id
+SELECT {sql_id('id')} AS message_id, {sql_time('createdAt')} AS created_at,
+       {sql_id('senderId')} AS sender_id, {sql_id('receiverId')} AS receiver_id
 FROM message_feed
 """
 

@@ -327,7 +327,7 @@ def quarantine_summary(user_feed: DataFrame, message_feed: DataFrame) -> DataFra
 
 # Jobs over a table folder ---------------------------------------------------------
 
-def _store_from_folder(spark: SparkSession, tables: str, purpose: str, empty: bool = False) -> Store:
+def store_from_folder(spark: SparkSession, tables: str, purpose: str, empty: bool = False) -> Store:
     t = TableFolder(spark, tables)
     root = scratch_path(spark, purpose)
     if empty:
@@ -344,14 +344,14 @@ def _store_from_folder(spark: SparkSession, tables: str, purpose: str, empty: bo
 def initial_load_job(spark: SparkSession, tables: str) -> DataFrame:
     """Load both feeds into a new, empty store; every kept row is an insert."""
     t = TableFolder(spark, tables)
-    store = _store_from_folder(spark, tables, "initial-load", empty=True)
+    store = store_from_folder(spark, tables, "initial-load", empty=True)
     return apply_load(store, t.user_feed(), t.message_feed(), note="initial load")
 
 
 def incremental_load_job(spark: SparkSession, tables: str) -> DataFrame:
     """Load both feeds into a store that starts as the folder's stored tables."""
     t = TableFolder(spark, tables)
-    store = _store_from_folder(spark, tables, "incremental-load")
+    store = store_from_folder(spark, tables, "incremental-load")
     return apply_load(store, t.user_feed(), t.message_feed())
 
 
@@ -368,7 +368,7 @@ def resume_interrupted_load_job(spark: SparkSession, tables: str) -> DataFrame:
     by the restart; the published result equals one uninterrupted load.
     """
     t = TableFolder(spark, tables)
-    store = _store_from_folder(spark, tables, "resumed-load")
+    store = store_from_folder(spark, tables, "resumed-load")
     before = store.latest_version()
     try:
         apply_load(store, t.user_feed(), t.message_feed(), stop_before_publish=True)
@@ -383,24 +383,24 @@ def resume_interrupted_load_job(spark: SparkSession, tables: str) -> DataFrame:
 # The load's counts in plain SQL, for cross-checking on a second engine. --------------
 
 def _load_counts_sql(empty_store: bool) -> str:
-    from feedsync.plans.changesets import _SQL_KEY, _sql_id, _sql_time
+    from feedsync.plans.changesets import SQL_KEY, sql_id, sql_time
 
     su = "(SELECT * FROM stored_users WHERE false)" if empty_store else "stored_users"
     ss = "(SELECT * FROM stored_subscriptions WHERE false)" if empty_store else "stored_subscriptions"
     sm = "(SELECT * FROM stored_messages WHERE false)" if empty_store else "stored_messages"
     return f"""
 WITH docs AS (
-  SELECT {_SQL_KEY} AS user_key, {_sql_time('createdAt')} AS created_at, {_sql_time('updatedAt')} AS updated_at,
+  SELECT {SQL_KEY} AS user_key, {sql_time('createdAt')} AS created_at, {sql_time('updatedAt')} AS updated_at,
          subscription
   FROM user_feed),
 valid AS (SELECT * FROM docs WHERE created_at IS NOT NULL AND updated_at IS NOT NULL),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY user_key ORDER BY updated_at DESC, created_at DESC) AS rn FROM valid),
 kept AS (SELECT * FROM ranked WHERE rn = 1),
 ksubs AS (SELECT DISTINCT user_key, created_at FROM (
-  SELECT user_key, {_sql_time('s.createdAt')} AS created_at FROM (SELECT user_key, unnest(subscription) AS s FROM kept))
+  SELECT user_key, {sql_time('s.createdAt')} AS created_at FROM (SELECT user_key, unnest(subscription) AS s FROM kept))
   WHERE created_at IS NOT NULL),
 msgs AS (SELECT DISTINCT message_id FROM (
-  SELECT {_sql_id('id')} AS message_id, {_sql_time('createdAt')} AS t, {_sql_id('senderId')} AS s, {_sql_id('receiverId')} AS r
+  SELECT {sql_id('id')} AS message_id, {sql_time('createdAt')} AS t, {sql_id('senderId')} AS s, {sql_id('receiverId')} AS r
   FROM message_feed) WHERE message_id IS NOT NULL AND t IS NOT NULL AND s IS NOT NULL AND r IS NOT NULL),
 upd_users AS (SELECT s.* FROM {su} s JOIN kept k ON k.user_key = s.user_key
   AND date_trunc('minute', s.updated_at) <> date_trunc('minute', k.updated_at)),

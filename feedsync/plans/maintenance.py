@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedsync.functions import legacy_text
 from feedsync.operators.dedupe import latest_per_key
 from feedsync.operators.normalize import normalize_messages
-from feedsync.plans.loads import _store_from_folder
+from feedsync.plans.loads import store_from_folder
 from feedsync.sources.store import TABLE_NAMES, Store
 from feedsync.sources.tables import TableFolder
 
@@ -131,10 +131,10 @@ FROM stored_messages m LEFT JOIN f ON f.message_id = m.message_id
 
 
 def _correct_messages_sql() -> str:
-    from feedsync.plans.changesets import _sql_id, _sql_time
+    from feedsync.plans.changesets import sql_id, sql_time
 
     return CORRECT_MESSAGES_SQL.format(
-        id=_sql_id("id"), t=_sql_time("createdAt"), s=_sql_id("senderId"), r=_sql_id("receiverId")
+        id=sql_id("id"), t=sql_time("createdAt"), s=sql_id("senderId"), r=sql_id("receiverId")
     )
 
 
@@ -145,12 +145,12 @@ CORRECT_MESSAGES_SQL = _correct_messages_sql()
 
 def correct_messages_job(spark: SparkSession, tables: str) -> DataFrame:
     t = TableFolder(spark, tables)
-    store = _store_from_folder(spark, tables, "corrected-messages")
+    store = store_from_folder(spark, tables, "corrected-messages")
     return correct_messages(store, t.message_feed())
 
 
 def repair_store_duplicates_job(spark: SparkSession, tables: str) -> DataFrame:
-    return repair_duplicates(_store_from_folder(spark, tables, "repaired-store"))
+    return repair_duplicates(store_from_folder(spark, tables, "repaired-store"))
 
 
 def legacy_text_export_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -339,11 +339,11 @@ def replay_fetch_batches(
 
 def replay_fetch_batches_job(spark: SparkSession, tables: str) -> DataFrame:
     """Replay both feeds run by run over a store that starts as the folder's stored tables."""
-    from feedsync.plans.loads import _store_from_folder
+    from feedsync.plans.loads import store_from_folder
     from feedsync.sources.tables import TableFolder
 
     t = TableFolder(spark, tables)
-    store = _store_from_folder(spark, tables, "replay")
+    store = store_from_folder(spark, tables, "replay")
     return replay_fetch_batches(store, t.user_feed(), t.message_feed())
 
 

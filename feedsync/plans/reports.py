@@ -25,7 +25,7 @@ from feedsync.sources.tables import TableFolder
 DEFAULT_AS_OF = dt.date(2024, 4, 1)
 
 
-def _as_of(as_of: dt.date | str | None):
+def as_of_date(as_of: dt.date | str | None):
     """The report day as a literal; None means today."""
     if as_of is None:
         return F.current_date()
@@ -34,8 +34,8 @@ def _as_of(as_of: dt.date | str | None):
     return F.lit(as_of)
 
 
-def _midnight(as_of) -> F.Column:
-    return _as_of(as_of).cast("timestamp")
+def as_of_midnight(as_of) -> F.Column:
+    return as_of_date(as_of).cast("timestamp")
 
 
 # Report 1 -------------------------------------------------------------------------
@@ -79,7 +79,7 @@ def active_subscriptions(subscriptions: DataFrame, as_of=DEFAULT_AS_OF) -> DataF
 
     The start date is ignored, so subscriptions starting later still count.
     """
-    return subscriptions.where((F.col("end_date") >= _midnight(as_of)) & is_active_status("status"))
+    return subscriptions.where((F.col("end_date") >= as_of_midnight(as_of)) & is_active_status("status"))
 
 
 ACTIVE_SUBSCRIPTIONS_SQL = """

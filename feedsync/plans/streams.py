@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedsync.plans.loads import _store_from_folder
+from feedsync.plans.loads import store_from_folder
 from feedsync.schemas import MESSAGES
 from feedsync.session import join_path, scratch_path
 from feedsync.sources.tables import TableFolder, read_parquet
@@ -34,7 +34,7 @@ def drain(*queries: StreamingQuery) -> None:
 
 def stream_message_ingest_job(spark: SparkSession, tables: str) -> DataFrame:
     """Append each valid new message id of the streamed feed to the messages table once."""
-    store = _store_from_folder(spark, tables, "stream-ingest")
+    store = store_from_folder(spark, tables, "stream-ingest")
     before = set(store.snapshot().segments("messages"))
     work = scratch_path(spark, "stream-ingest-ckpt")
     q = (
@@ -98,7 +98,7 @@ def stream_uncovered_messages_job(spark: SparkSession, tables: str) -> DataFrame
 
 def stream_user_upserts_job(spark: SparkSession, tables: str) -> DataFrame:
     """Upsert each streamed batch of user documents into the stored users and subscriptions."""
-    store = _store_from_folder(spark, tables, "stream-upserts")
+    store = store_from_folder(spark, tables, "stream-upserts")
     before = store.counts()
     q = (
         table_stream(spark, tables, "user_feed")

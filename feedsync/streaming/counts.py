@@ -95,9 +95,9 @@ def hourly_counts_late_bounded(
 
 
 def _sql():
-    from feedsync.plans.changesets import _sql_id, _sql_time
+    from feedsync.plans.changesets import sql_id, sql_time
 
-    typed = f"""SELECT {_sql_id('id')} AS message_id, {_sql_time('createdAt')} AS created_at, fetched_at
+    typed = f"""SELECT {sql_id('id')} AS message_id, {sql_time('createdAt')} AS created_at, fetched_at
                 FROM message_feed"""
     return (
         f"""SELECT CAST(created_at AS DATE) AS message_date, COUNT(DISTINCT message_id) AS messages

@@ -59,12 +59,12 @@ def uncovered_stream(message_feed: DataFrame, users: DataFrame, subscriptions: D
 
 
 def _sql():
-    from feedsync.plans.changesets import _sql_id, _sql_time
+    from feedsync.plans.changesets import sql_id, sql_time
 
     return f"""
 SELECT * FROM (
-  SELECT {_sql_id('id')} AS message_id, {_sql_time('createdAt')} AS created_at,
-         {_sql_id('senderId')} AS sender_id, {_sql_id('receiverId')} AS receiver_id, fetched_at
+  SELECT {sql_id('id')} AS message_id, {sql_time('createdAt')} AS created_at,
+         {sql_id('senderId')} AS sender_id, {sql_id('receiverId')} AS receiver_id, fetched_at
   FROM message_feed) m
 WHERE message_id IS NOT NULL AND sender_id IS NOT NULL AND created_at IS NOT NULL
   AND NOT EXISTS (

@@ -33,11 +33,11 @@ def test_new_changed_and_unchanged_users_partition_the_feed(spark):
 def test_load_counts_do_not_depend_on_partitioning(spark, parts):
     d = table_dir("odd")
     t = TableFolder(spark, d)
-    store = loads._store_from_folder(spark, d, "partitions")
+    store = loads.store_from_folder(spark, d, "partitions")
     got = rows_of_spark(
         loads.apply_load(store, t.user_feed().repartition(parts), t.message_feed().repartition(parts))
     )
-    again = loads._store_from_folder(spark, d, "partitions-ref")
+    again = loads.store_from_folder(spark, d, "partitions-ref")
     assert got == rows_of_spark(loads.apply_load(again, t.user_feed(), t.message_feed()))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedsync.functions import parse_feed_time
 from feedsync.operators.normalize import normalize_messages, normalize_users
 from feedsync.plans import replay
-from feedsync.plans.loads import _store_from_folder
+from feedsync.plans.loads import store_from_folder
 from feedsync.sources.tables import TableFolder
 from tests.conftest import table_dir
 
@@ -129,7 +129,7 @@ def test_replay_equals_run_by_run(spark, folder, chunk):
     d = table_dir(folder)
     totals, counts, users, subs, msgs = simulate(*_inputs(spark, d))
     t = TableFolder(spark, d)
-    store = _store_from_folder(spark, d, "replay-test")
+    store = store_from_folder(spark, d, "replay-test")
     got = {r["table_name"]: r for r in replay.replay_fetch_batches(store, t.user_feed(), t.message_feed(), chunk).collect()}
     for name in ("users", "subscriptions", "messages"):
         assert (got[name]["inserted"], got[name]["updated"], got[name]["total"]) == (
@@ -146,12 +146,12 @@ def test_replay_equals_run_by_run(spark, folder, chunk):
 def test_replay_restart_continues_after_recorded_run(spark):
     d = table_dir("sf0.001")
     t = TableFolder(spark, d)
-    store = _store_from_folder(spark, d, "replay-restart")
+    store = store_from_folder(spark, d, "replay-restart")
     cut = dt.datetime(2024, 2, 1)
     replay.apply_runs(store, t.user_feed(), t.message_feed(), upto=cut)
     assert store.snapshot().manifest.progress[replay.PROGRESS_KEY] <= cut.isoformat()
     replay.replay_fetch_batches(store, t.user_feed(), t.message_feed(), chunk=None)
     again = store.counts()
-    fresh = _store_from_folder(spark, d, "replay-straight")
+    fresh = store_from_folder(spark, d, "replay-straight")
     replay.replay_fetch_batches(fresh, t.user_feed(), t.message_feed(), chunk=None)
     assert again == fresh.counts()
