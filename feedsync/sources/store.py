@@ -33,6 +33,8 @@ from feedsync.session import join_path, use_utc
 from feedsync.sources.tables import read_parquet
 
 TABLE_NAMES = ["users", "subscriptions", "messages"]
+# Column each table's segments are sorted by within their files.
+SORTED_BY = {"messages": "message_id"}
 
 _MANIFEST_DIR = "_manifests"
 
@@ -176,9 +178,16 @@ class Store:
         return join_path(self.root, "quarantine", what, f"{tag}-{uuid.uuid4().hex[:12]}")
 
     def write_segment(self, df: DataFrame, table: str, tag: str) -> str:
-        """Write ``df`` in the table's column order as a new segment and return its path."""
+        """Write ``df`` in the table's column order as a new segment and return its path.
+
+        Message segments are sorted by id inside each file, so the Parquet row-group
+        statistics let a lookup by id range skip everything outside the range.
+        """
         path = self.new_segment_path(table, tag)
-        df.select(*STORED_TABLES[table].fieldNames()).write.mode("errorifexists").parquet(path)
+        out = df.select(*STORED_TABLES[table].fieldNames())
+        if table in SORTED_BY:
+            out = out.sortWithinPartitions(SORTED_BY[table])
+        out.write.mode("errorifexists").parquet(path)
         return path
 
     def segment_rows(self, path: str, table: str) -> int:

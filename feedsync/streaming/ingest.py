@@ -56,14 +56,23 @@ def append_new_messages(store: Store, stream: str = "messages"):
                 F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in MESSAGE_FIELDS]),
             ).alias("reason"),
         )
-        first = latest_per_key(typed.where(~incomplete), ["message_id"], ["fetched_at"], earliest=True)
-        fresh = changes.new_messages(first.select(*MESSAGE_FIELDS), snap.messages())
+        first = latest_per_key(
+            typed.where(~incomplete), ["message_id"], ["fetched_at"], earliest=True
+        ).persist()
+        # Only stored ids inside this batch's id range can match; with id-sorted
+        # segments the range filter skips most of the stored files' row groups.
+        lo, hi = first.agg(F.min("message_id"), F.max("message_id")).first()
+        stored = snap.messages()
+        if lo is not None:
+            stored = stored.where(F.col("message_id").between(lo, hi))
+        fresh = changes.new_messages(first.select(*MESSAGE_FIELDS), stored)
         tag = f"v{snap.version + 1}-stream{batch_id}"
         tables = {name: snap.segments(name) for name in snap.manifest.tables}
         q_path = store.quarantine_path("messages", tag)
         rejected.write.mode("errorifexists").parquet(q_path)
         tables["messages_quarantine"] = tables.get("messages_quarantine", []) + [q_path]
         tables["messages"] = tables["messages"] + [store.write_segment(fresh, "messages", tag)]
+        first.unpersist()
         store.publish(snap.version, tables, note=f"stream batch {batch_id}", progress=_progress(snap, stream, batch_id))
 
     return apply
