@@ -261,12 +261,15 @@ def apply_load(
         # Rejected rows with their reasons, masked like the stored rows.
         _quarantine_rows(feeds).write.mode("errorifexists").parquet(store.quarantine_path("load", tag))
 
-        # Users: stored rows rewritten where the update minute moved, in one pass.
-        parts, updated["users"] = store.write_split_segment(
-            flag_user_updates(stored_users, feeds.users), "users", f"{tag}-rewrite", "rewritten"
-        )
-        if updated["users"]:
-            tables["users"] = parts
+        # Users: stored rows rewritten where the update minute moved, in one pass. A
+        # two-column check first avoids copying the table when no user changed.
+        updated["users"] = 0
+        if changes.changed_users(feeds.users, stored_users).limit(1).count():
+            parts, updated["users"] = store.write_split_segment(
+                flag_user_updates(stored_users, feeds.users), "users", f"{tag}-rewrite", "rewritten"
+            )
+            if updated["users"]:
+                tables["users"] = parts
         fresh = changes.new_users(feeds.users, stored_users)
         numbered = assign_dense_ids(fresh, ["created_at", "user_key"], int(base))
         path = store.write_segment(numbered, "users", f"{tag}-insert")
