@@ -148,7 +148,7 @@ def senders_without_active_subscription(
     return uncovered.select("sender_id").distinct()
 
 
-# Coverage condition shared by the coverage oracles below.
+# Coverage condition shared by the SQL cross-checks below.
 _COVERED_SQL = """EXISTS (
     SELECT 1 FROM stored_users u JOIN stored_subscriptions s ON s.user_key = u.user_key
     WHERE u.user_id = m.sender_id AND s.status COLLATE NOCASE.NOACCENT = 'Active'
