@@ -167,6 +167,49 @@ WHERE sender_id IS NOT NULL AND receiver_id IS NOT NULL AND sender_id <> receive
 """
 
 
+def first_time_senders(messages: DataFrame) -> DataFrame:
+    """Per UTC day, how many senders sent their first stored message that day."""
+    first = (
+        messages.where(F.col("sender_id").isNotNull() & F.col("created_at").isNotNull())
+        .groupBy("sender_id")
+        .agg(F.min("created_at").alias("first_sent_at"))
+    )
+    return first.groupBy(F.to_date("first_sent_at").alias("message_date")).agg(
+        F.count(F.lit(1)).alias("first_time_senders")
+    )
+
+
+FIRST_TIME_SENDERS_SQL = """
+SELECT CAST(first_sent_at AS DATE) AS message_date, COUNT(*) AS first_time_senders
+FROM (SELECT sender_id, MIN(created_at) AS first_sent_at FROM stored_messages
+      WHERE sender_id IS NOT NULL AND created_at IS NOT NULL GROUP BY 1) GROUP BY 1
+"""
+
+
+def messages_by_sender_country(users: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per UTC day and sender country, the stored messages sent.
+
+    Messages are counted per (day, sender) first, so the join to the users' countries
+    moves one row per sender and day; a sender with no stored user counts under a
+    NULL country.
+    """
+    per_sender = (
+        messages.where(F.col("created_at").isNotNull())
+        .groupBy(F.to_date("created_at").alias("message_date"), "sender_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    countries = users.select(F.col("user_id").alias("uid"), "country").where(F.col("uid").isNotNull())
+    joined = per_sender.join(countries, per_sender["sender_id"] == countries["uid"], "left")
+    return joined.groupBy("message_date", "country").agg(F.sum("n").cast("bigint").alias("messages"))
+
+
+MESSAGES_BY_SENDER_COUNTRY_SQL = """
+SELECT CAST(m.created_at AS DATE) AS message_date, u.country, COUNT(*) AS messages
+FROM stored_messages m LEFT JOIN stored_users u ON u.user_id = m.sender_id
+WHERE m.created_at IS NOT NULL GROUP BY 1, 2
+"""
+
+
 # Users ----------------------------------------------------------------------------
 
 def email_domain_counts(users: DataFrame) -> DataFrame:
@@ -542,6 +585,15 @@ def conversation_pairs_job(spark: SparkSession, tables: str) -> DataFrame:
     return conversation_pairs(TableFolder(spark, tables).stored_messages())
 
 
+def first_time_senders_job(spark: SparkSession, tables: str) -> DataFrame:
+    return first_time_senders(TableFolder(spark, tables).stored_messages())
+
+
+def messages_by_sender_country_job(spark: SparkSession, tables: str) -> DataFrame:
+    t = TableFolder(spark, tables)
+    return messages_by_sender_country(t.stored_users(), t.stored_messages())
+
+
 def email_domain_counts_job(spark: SparkSession, tables: str) -> DataFrame:
     return email_domain_counts(TableFolder(spark, tables).stored_users())
 

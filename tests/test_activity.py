@@ -18,6 +18,8 @@ CASES = [
     (a.hourly_message_counts_job, a.HOURLY_MESSAGE_COUNTS_SQL),
     (a.monthly_message_counts_job, a.MONTHLY_MESSAGE_COUNTS_SQL),
     (a.conversation_pairs_job, a.CONVERSATION_PAIRS_SQL),
+    (a.first_time_senders_job, a.FIRST_TIME_SENDERS_SQL),
+    (a.messages_by_sender_country_job, a.MESSAGES_BY_SENDER_COUNTRY_SQL),
     (a.email_domain_counts_job, a.EMAIL_DOMAIN_COUNTS_SQL),
     (a.signups_by_month_job, a.SIGNUPS_BY_MONTH_SQL),
     (a.users_by_profile_job, a.USERS_BY_PROFILE_SQL),
