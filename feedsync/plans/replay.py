@@ -230,9 +230,11 @@ def apply_runs(
     user_feed: DataFrame,
     message_feed: DataFrame,
     upto: dt.datetime | None = None,
+    progress: dict | None = None,
 ) -> dict[str, tuple[int, int, int]]:
     """Apply every fetch run after the recorded progress (and up to ``upto``) and publish.
 
+    ``progress`` adds entries to the published manifest's progress record.
     Returns {table: (inserted, updated, total)} for this chunk.
     """
     spark = store.spark
@@ -296,8 +298,10 @@ def apply_runs(
         rows[t] = int(rows.get(t, 0)) + inserted[t]
     stats["rows"] = rows
     stats["max_user_id"] = int(base) + inserted["users"]
-    progress = dict(snap.manifest.progress)
-    progress[PROGRESS_KEY] = last.isoformat()
+    recorded = dict(snap.manifest.progress)
+    recorded.update(progress or {})
+    recorded[PROGRESS_KEY] = last.isoformat()
+    progress = recorded
     store.publish(snap.version, tables, note=f"replayed fetch runs up to {last}", progress=progress, stats=stats)
     return {t: (inserted[t], updated[t], rows[t]) for t in TABLE_NAMES}
 

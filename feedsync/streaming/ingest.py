@@ -79,12 +79,15 @@ def append_new_messages(store: Store, stream: str = "messages"):
 
 
 def upsert_users(store: Store, stream: str = "users"):
-    """A foreachBatch function: apply each batch of user documents as an incremental load.
+    """A foreachBatch function: apply each batch of user documents fetch run by fetch run.
 
-    New users get ids after the stored maximum, changed users are rewritten with
-    their ids kept; a replayed batch is skipped, so ids never move.
+    Within a batch the runs are applied in ``fetched_at`` order with the incremental
+    load's rules (see :mod:`feedsync.plans.replay`): new users get ids after the stored
+    maximum, changed users are rewritten with their ids kept. Runs at or before the
+    last applied ``fetched_at`` are skipped, so a replayed batch changes nothing and
+    ids never move.
     """
-    from feedsync.plans.loads import apply_load
+    from feedsync.plans.replay import apply_runs
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         snap, done = _already_applied(store, stream, batch_id)
@@ -93,13 +96,6 @@ def upsert_users(store: Store, stream: str = "users"):
         no_messages = batch.sparkSession.createDataFrame(
             [], "createdAt string, message string, receiverId string, id string, senderId string, fetched_at timestamp"
         )
-        apply_load(
-            store,
-            batch,
-            no_messages,
-            note=f"stream batch {batch_id}",
-            progress=_progress(snap, stream, batch_id),
-        )
+        apply_runs(store, batch, no_messages, progress={stream: batch_id})
 
     return apply
-

@@ -66,10 +66,15 @@ def test_page_stream_matches_batch(spark):
         assert got[feed]["pages_quarantined"] == quarantined.count()
 
 
-def test_user_upserts_match_incremental_load(spark):
+def test_user_upserts_match_run_by_run_replay(spark):
+    from feedsync.plans import replay
+
     d = table_dir("odd")
     got = {r["table_name"]: r["rows_after"] for r in streams.stream_user_upserts_job(spark, d).collect()}
-    want = {r[0]: r[3] for r in rows_of_duck(duck(d), loads.INCREMENTAL_LOAD_SQL)}
+    t = TableFolder(spark, d)
+    store = loads.store_from_folder(spark, d, "upsert-reference")
+    no_messages = t.message_feed().limit(0)
+    want = {r["table_name"]: r["total"] for r in replay.replay_fetch_batches(store, t.user_feed(), no_messages, None).collect()}
     assert got == {"users": want["users"], "subscriptions": want["subscriptions"]}
 
 
