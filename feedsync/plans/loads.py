@@ -1,6 +1,5 @@
 """Load the feeds into the versioned store: the first full load, incremental loads,
-restarting a stopped load, and store maintenance (message correction, duplicate
-repair, legacy export).
+restarting a stopped load, and a dry run of the rejection rules.
 
 An incremental load
 
@@ -21,8 +20,8 @@ An incremental load
 7. writes all new segments, then publishes the three tables together.
 
 A table that gains rows only gets a new segment; one with rewritten rows is written
-anew as a single segment. Nothing is deleted. Running the same load twice inserts and
-updates nothing the second time.
+anew in one pass, split into the rows that changed and those that did not. Nothing is
+deleted. Running the same load twice inserts and updates nothing the second time.
 """
 
 from __future__ import annotations
