@@ -31,15 +31,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsync.functions import minute_of
+from feedsync.functions import minute_of, parse_feed_id
 from feedsync.operators import changes
 from feedsync.operators.dedupe import latest_per_key
 from feedsync.operators.ids import assign_dense_ids, next_id_base
 from feedsync.operators.normalize import message_columns, normalize_users, subscription_columns
-from feedsync.schemas import USER_ATTRIBUTES
+from feedsync.schemas import USER_ATTRIBUTES, USERS
 from feedsync.session import scratch_path
 from feedsync.sources.store import TABLE_NAMES, Store
-from feedsync.sources.tables import TableFolder
+from feedsync.sources.tables import TableFolder, read_parquet
 
 SUMMARY_SCHEMA = "table_name string, inserted bigint, updated bigint, total bigint"
 
@@ -60,9 +60,19 @@ class PreparedFeeds:
     rejected_messages: DataFrame
 
 
-def prepare_feeds(user_feed: DataFrame, message_feed: DataFrame) -> PreparedFeeds:
-    """Normalise, reject and de-duplicate both feeds (lazy; nothing is computed here)."""
-    users = normalize_users(user_feed, keep=["subscription"])
+def prepare_feeds(
+    user_feed: DataFrame, message_feed: DataFrame, source_id: str | None = None
+) -> PreparedFeeds:
+    """Normalise, reject and de-duplicate both feeds (lazy; nothing is computed here).
+
+    With ``source_id`` the users keep that feed column, parsed as an integer id, as
+    ``source_user_id``.
+    """
+    keep = ["subscription"]
+    if source_id:
+        user_feed = user_feed.withColumn("source_user_id", parse_feed_id(F.col(source_id)))
+        keep.append("source_user_id")
+    users = normalize_users(user_feed, keep=keep)
     bad_time = F.col("created_at").isNull() | F.col("updated_at").isNull()
     user_reason = F.concat_ws(
         ",",
@@ -70,11 +80,13 @@ def prepare_feeds(user_feed: DataFrame, message_feed: DataFrame) -> PreparedFeed
         F.when(F.col("updated_at").isNull(), F.lit("updated_at")),
     )
     rejected_users = users.where(bad_time).select(
-        *[c for c in users.columns if c != "subscription"],
+        *[c for c in users.columns if c not in ("subscription", "source_user_id")],
         F.concat(F.lit("unparsed "), user_reason).alias("reason"),
     )
     kept_docs = latest_per_key(users.where(~bad_time), ["user_key"], ["updated_at"])
-    kept_users = kept_docs.drop("subscription")
+    kept_users = kept_docs.drop("subscription", "source_user_id")
+    if source_id:
+        kept_users = kept_docs.drop("subscription")
 
     subs_of_kept = _subscriptions_of(kept_docs)
     subs_of_rejected = _subscriptions_of(users.where(bad_time)).withColumn(
@@ -233,9 +245,14 @@ def apply_load(
     note: str = "incremental load",
     stop_before_publish: bool = False,
     progress: dict | None = None,
+    source_id: str | None = None,
 ) -> DataFrame:
     """Run one load against the latest version of ``store`` and publish the result.
 
+    New users are numbered after the stored maximum in (created_at, user_key) order;
+    with ``source_id`` they take that feed column's integer id instead, so messages
+    join to the users the source meant (a store should use one mode throughout).
+
     Every change set is computed and written once; its size is then read from the
     written files' metadata. Rewritten tables are written in one pass into two
     folders (rows that changed and rows that did not), which become the table's new
@@ -246,7 +263,7 @@ def apply_load(
     spark = store.spark
     snap = store.snapshot()
     tag = f"v{snap.version + 1}"
-    feeds = prepare_feeds(user_feed, message_feed)
+    feeds = prepare_feeds(user_feed, message_feed, source_id)
     kept = [feeds.users.persist(), feeds.subscriptions.persist(), feeds.messages.persist()]
     stored_users, stored_subs, stored_msgs = snap.users(), snap.subscriptions(), snap.messages()
     tables = {t: snap.segments(t) for t in snap.manifest.tables}
@@ -270,7 +287,10 @@ def apply_load(
             if updated["users"]:
                 tables["users"] = parts
         fresh = changes.new_users(feeds.users, stored_users)
-        numbered = assign_dense_ids(fresh, ["created_at", "user_key"], int(base))
+        if source_id:
+            numbered = fresh.withColumn("user_id", F.col("source_user_id"))
+        else:
+            numbered = assign_dense_ids(fresh, ["created_at", "user_key"], int(base))
         path = store.write_segment(numbered, "users", f"{tag}-insert")
         inserted["users"] = store.segment_rows(path, "users")
         if inserted["users"]:
@@ -310,6 +330,9 @@ def apply_load(
         rows[t] = int(rows.get(t, 0)) + int(inserted[t])
     stats["rows"] = rows
     stats["max_user_id"] = int(base) + int(inserted["users"])
+    if source_id:
+        top = read_parquet(spark, tables["users"], USERS).agg(F.max("user_id")).first()[0]
+        stats["max_user_id"] = int(top) if top is not None else 0
     if stop_before_publish:
         raise LoadInterrupted(f"stopped before publishing version {snap.version + 1}")
     store.publish(snap.version, tables, note=note, progress=progress, stats=stats)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedsync.functions import parse_feed_id, parse_feed_time
 from feedsync.operators.coverage import active_only
+from feedsync.session import cut_lineage
 
 
 def sender_periods(users: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -49,7 +50,8 @@ def uncovered_stream(message_feed: DataFrame, users: DataFrame, subscriptions: D
         & F.col("sender_id").isNotNull()
         & F.col("created_at").isNotNull()
     )
-    periods = sender_periods(users, subscriptions)
+    # The lookup is static: materialise it once instead of recomputing it per micro-batch.
+    periods = cut_lineage(sender_periods(users, subscriptions))
     covered = (
         (typed["sender_id"] == periods["p_user"])
         & (periods["p_start"] <= typed["created_at"])

@@ -192,3 +192,15 @@ def test_empty_feeds_and_store(spark):
     assert out == {"users": (0, 0, 0), "subscriptions": (0, 0, 0), "messages": (0, 0, 0)}
     assert reports.daily_message_counts(store.read("messages")).count() == 0
     assert reports.active_subscription_count(store.read("subscriptions")).collect()[0][0] == 0
+
+
+def test_source_ids_replace_generated_ids(spark):
+    store = store_with(spark, users=[stored_user(spark, 7, "Old", T(2023, 1, 1))])
+    feed = spark.createDataFrame(
+        [doc("Al", "2022-01-01T00:00:00Z", "2023-01-01T00:00:00Z"),
+         doc("Bo", "2022-01-02T00:00:00Z", "2023-01-01T00:00:00Z")], USER_FEED
+    ).withColumn("id", F.when(F.col("firstName") == "Al", F.lit("501")).otherwise(F.lit("0042")))
+    loads.apply_load(store, feed, no_messages(spark), source_id="id")
+    ids = {r["user_key"]: r["user_id"] for r in store.read("users").collect()}
+    assert ids[key_of(spark, "Al")] == 501 and ids[key_of(spark, "Bo")] == 42 and len(ids) == 3
+    assert store.snapshot().manifest.stats["max_user_id"] == 501
