@@ -14,6 +14,7 @@ from feedsync.plans import (
     activity,
     audits,
     changesets,
+    database,
     graph,
     loads,
     maintenance,
@@ -26,7 +27,9 @@ from feedsync.sources import jdbc
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [reports, activity, changesets, loads, replay, maintenance, audits, graph, sketches, streams, jdbc]
+_MODULES = [
+    reports, activity, changesets, loads, replay, maintenance, audits, graph, sketches, streams, jdbc, database,
+]
 
 
 def all_jobs() -> dict[str, Job]:

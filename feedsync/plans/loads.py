@@ -154,16 +154,16 @@ def flag_user_updates(stored_users: DataFrame, kept_users: DataFrame) -> DataFra
     )
 
 
-def flag_subscription_updates(
+def nearest_subscription_values(
     stored_subs: DataFrame, kept_subs: DataFrame, updated_keys: DataFrame
 ) -> DataFrame:
-    """Stored subscriptions rewritten from the subscriptions of updated users.
+    """New values for stored subscriptions of updated users, per stored (key, created_at).
 
-    A stored row matches a kept subscription of an updated user with the same key and
-    creation minute and takes its three times, status and amount; with several
-    candidates the nearest creation time wins (ties broken on the remaining values).
-    The nearest choice is computed once per distinct stored (key, created_at), then
-    joined back, so duplicate stored rows cost nothing extra. Adds ``rewritten``.
+    A stored row matches the kept subscriptions of an updated user with the same key
+    and creation minute; with several candidates the nearest creation time wins (ties
+    broken on the remaining values). Computed once per distinct stored
+    (user_key, created_at), so duplicate stored rows cost nothing extra. Columns:
+    p_key, p_created_at and the five new values.
     """
     keys = updated_keys.select(F.col("user_key").alias("upd_key")).distinct()
     candidates = kept_subs.join(keys, kept_subs["user_key"] == keys["upd_key"], "left_semi").select(
@@ -202,19 +202,30 @@ def flag_subscription_updates(
             ).alias("pick")
         )
     )
+    return nearest.select(
+        "p_key",
+        "p_created_at",
+        *[F.col(f"pick.c_{c}").alias(c) for c in ("created_at", "start_date", "end_date", "status", "amount")],
+    )
+
+
+def flag_subscription_updates(
+    stored_subs: DataFrame, kept_subs: DataFrame, updated_keys: DataFrame
+) -> DataFrame:
+    """Stored subscriptions with the nearest new values applied, plus ``rewritten``."""
+    nearest = nearest_subscription_values(stored_subs, kept_subs, updated_keys)
+    values = ["created_at", "start_date", "end_date", "status", "amount"]
+    renamed = nearest.select("p_key", "p_created_at", *[F.col(c).alias(f"n_{c}") for c in values])
     joined = stored_subs.join(
-        nearest,
-        (stored_subs["user_key"] == nearest["p_key"])
-        & (stored_subs["created_at"] == nearest["p_created_at"]),
+        renamed,
+        (stored_subs["user_key"] == renamed["p_key"])
+        & (stored_subs["created_at"] == renamed["p_created_at"]),
         "left",
     )
-    hit = F.col("pick").isNotNull()
+    hit = F.col("p_key").isNotNull()
     return joined.select(
         "user_key",
-        *[
-            F.when(hit, F.col(f"pick.c_{c}")).otherwise(F.col(c)).alias(c)
-            for c in ("created_at", "start_date", "end_date", "status", "amount")
-        ],
+        *[F.when(hit, F.col(f"n_{c}")).otherwise(F.col(c)).alias(c) for c in values],
         hit.alias("rewritten"),
     )
 
