@@ -19,6 +19,9 @@ TIMESTAMP_TEXT_PATTERN = (
     r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
 )
 
+# Date-time text given to the minute, with an optional zone (groups: time, zone).
+MINUTE_TEXT_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})?$"
+
 # Integer id text: an optional sign and decimal digits, blanks around it allowed.
 INTEGER_TEXT_PATTERN = r"^ *[+-]?[0-9]+ *$"
 
@@ -64,7 +67,9 @@ def parse_feed_time(text: ColumnOrName) -> Column:
     dates such as month 13 and applies any zone offset.
     """
     c = _col(text)
-    return F.when(valid_time_text(c), F.try_to_timestamp(c))
+    # A time given to the minute gets ':00' so the parser accepts it with a zone too.
+    padded = F.regexp_replace(c, MINUTE_TEXT_PATTERN, "$1:00$2")
+    return F.when(valid_time_text(c), F.try_to_timestamp(padded))
 
 
 def valid_id_text(text: ColumnOrName) -> Column:

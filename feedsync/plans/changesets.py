@@ -175,7 +175,11 @@ _TIME_TEXT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-
 
 def sql_time(x: str) -> str:
     """SQL text parsing feed time text ``x`` the way :func:`parse_feed_time` does."""
-    return f"CASE WHEN regexp_full_match({x}, '{_TIME_TEXT}') THEN try_cast({x} AS TIMESTAMPTZ) END"
+    padded = (
+        f"regexp_replace({x}, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}})"
+        f"(Z|[+-][0-9]{{2}}:[0-9]{{2}})?$', '\\1:00\\2')"
+    )
+    return f"CASE WHEN regexp_full_match({x}, '{_TIME_TEXT}') THEN try_cast({padded} AS TIMESTAMPTZ) END"
 
 
 def sql_id(x: str) -> str:
