@@ -80,6 +80,34 @@ def repair_duplicates(store: Store) -> DataFrame:
     )
 
 
+def compact_store(store: Store, tables: tuple[str, ...] = ("messages",), min_segments: int = 2) -> dict[str, int]:
+    """Rewrite each named table with at least ``min_segments`` segments as one segment.
+
+    Every load appends a segment, so a long-lived store collects many small files;
+    compaction merges them (messages come out sorted by id, which keeps id-range
+    lookups cheap) and publishes one new version. Rows are unchanged. Returns the
+    number of segments merged per table.
+    """
+    snap = store.snapshot()
+    out = {name: snap.segments(name) for name in snap.manifest.tables}
+    merged = {}
+    for t in tables:
+        segments = snap.segments(t)
+        if len(segments) < min_segments:
+            continue
+        out[t] = [store.write_segment(snap.table(t), t, f"v{snap.version + 1}-compacted")]
+        merged[t] = len(segments)
+    if merged:
+        store.publish(
+            snap.version,
+            out,
+            note=f"compacted {', '.join(merged)}",
+            progress=dict(snap.manifest.progress),
+            stats=dict(snap.manifest.stats),
+        )
+    return merged
+
+
 def legacy_text_export(users: DataFrame) -> DataFrame:
     """Users as the old store held them: missing text as 'None', flags as 'True'/'False'."""
     text_cols = ["user_key", "city", "country", "zip_code", "email_domain", "gender"]

@@ -19,3 +19,19 @@ CASES = [
 def test_maintenance_matches_sql(spark, folder, job, sql):
     d = table_dir(folder)
     assert rows_of_spark(job(spark, d)) == rows_of_duck(duck(d), sql)
+
+
+def test_compaction_keeps_rows_and_merges_segments(spark):
+    from feedsync.plans import loads
+    from feedsync.sources.tables import TableFolder
+
+    d = table_dir("odd")
+    t = TableFolder(spark, d)
+    store = loads.store_from_folder(spark, d, "compact")
+    loads.apply_load(store, t.user_feed(), t.message_feed())
+    before = rows_of_spark(store.read("messages"))
+    assert len(store.snapshot().segments("messages")) == 2
+    assert m.compact_store(store) == {"messages": 2}
+    assert len(store.snapshot().segments("messages")) == 1
+    assert rows_of_spark(store.read("messages")) == before
+    assert m.compact_store(store) == {}
