@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedsync.session import join_path, local_path
+from feedsync.session import join_path, local_path, use_utc
 from feedsync.sources.tables import INPUT_SCHEMAS
 
 
@@ -20,6 +20,7 @@ def table_stream(
     The table may be one file (``<name>.parquet``) or a folder of part files; new
     files that appear later are picked up by the next micro-batch.
     """
+    use_utc(spark)
     schema: StructType = INPUT_SCHEMAS[name]
     target = join_path(folder, f"{name}.parquet")
     local = local_path(target)

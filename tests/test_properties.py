@@ -74,3 +74,18 @@ def test_scans_read_only_needed_columns(spark):
     with redirect_stdout(buf):
         reports.daily_message_counts_job(spark, table_dir("sf0.01")).explain("formatted")
     assert "ReadSchema: struct<message_id:bigint,created_at:timestamp>" in buf.getvalue()
+
+
+def test_jobs_use_utc_whatever_the_session_zone(spark):
+    from feedsync.plans import streams
+
+    d = table_dir("odd")
+    want = rows_of_spark(reports.daily_message_counts_job(spark, d))
+    want_stream = rows_of_spark(streams.stream_daily_message_counts_job(spark, d))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert rows_of_spark(reports.daily_message_counts_job(spark, d)) == want
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert rows_of_spark(streams.stream_daily_message_counts_job(spark, d)) == want_stream
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
