@@ -11,7 +11,7 @@ from feedsync.functions import legacy_text
 from feedsync.operators.dedupe import latest_per_key
 from feedsync.operators.normalize import normalize_messages
 from feedsync.plans.loads import store_from_folder
-from feedsync.sources.store import TABLE_NAMES, Store
+from feedsync.sources.store import SORTED_BY, TABLE_NAMES, Store
 from feedsync.sources.tables import TableFolder
 
 MESSAGE_FIELDS = ["message_id", "created_at", "sender_id", "receiver_id"]
@@ -95,7 +95,13 @@ def compact_store(store: Store, tables: tuple[str, ...] = ("messages",), min_seg
         segments = snap.segments(t)
         if len(segments) < min_segments:
             continue
-        out[t] = [store.write_segment(snap.table(t), t, f"v{snap.version + 1}-compacted")]
+        rows = snap.table(t)
+        if t in SORTED_BY:
+            # Range-partition on the sort key so each file covers its own key range and
+            # a lookup by key range skips whole files, not just row groups.
+            parts = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.repartitionByRange(parts, SORTED_BY[t])
+        out[t] = [store.write_segment(rows, t, f"v{snap.version + 1}-compacted")]
         merged[t] = len(segments)
     if merged:
         store.publish(

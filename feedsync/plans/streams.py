@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedsync.plans.loads import store_from_folder
+from feedsync.plans.maintenance import compact_store
 from feedsync.schemas import MESSAGES
 from feedsync.session import join_path, scratch_path
 from feedsync.sources.tables import TableFolder, read_parquet
@@ -35,6 +36,9 @@ def drain(*queries: StreamingQuery) -> None:
 def stream_message_ingest_job(spark: SparkSession, tables: str) -> DataFrame:
     """Append each valid new message id of the streamed feed to the messages table once."""
     store = store_from_folder(spark, tables, "stream-ingest")
+    # Lay the stored messages out by id once, so every micro-batch's duplicate check
+    # reads only the files and row groups covering its id range.
+    compact_store(store, ("messages",), min_segments=1)
     before = set(store.snapshot().segments("messages"))
     work = scratch_path(spark, "stream-ingest-ckpt")
     q = (
