@@ -71,7 +71,9 @@ def fetch_pages(urls: DataFrame, timeout: float = 30.0, retries: int = 2) -> Dat
     """Fetch every URL of ``urls.url`` on the executors.
 
     Returns (url, fetched_at, http_status, body); a page that could not be fetched
-    has a NULL status. Server errors and 429 are retried ``retries`` times.
+    has a NULL status. Server errors and 429 are retried ``retries`` times. Fetching
+    is not repeatable, so write the pages out (or checkpoint them) before using them
+    more than once — like the stored ``feed_pages`` table.
     """
     return urls.select(F.col("url").cast("string")).mapInPandas(
         lambda it: _fetch(it, timeout, retries), PAGE_SCHEMA
