@@ -106,7 +106,7 @@ def daily_active_senders(messages: DataFrame) -> DataFrame:
 
 
 DAILY_ACTIVE_SENDERS_SQL = """
-SELECT CAST(created_at AS DATE) AS message_date, COUNT(DISTINCT sender_id) AS active_senders
+SELECT CAST(timezone('UTC', created_at) AS DATE) AS message_date, COUNT(DISTINCT sender_id) AS active_senders
 FROM stored_messages WHERE created_at IS NOT NULL AND sender_id IS NOT NULL GROUP BY 1
 """
 
@@ -120,7 +120,7 @@ def hourly_message_counts(messages: DataFrame) -> DataFrame:
 
 
 HOURLY_MESSAGE_COUNTS_SQL = """
-SELECT date_trunc('hour', created_at) AS hour_start, COUNT(message_id) AS messages
+SELECT date_trunc('hour', timezone('UTC', created_at)) AS hour_start, COUNT(message_id) AS messages
 FROM stored_messages WHERE created_at IS NOT NULL GROUP BY 1
 """
 
@@ -134,7 +134,7 @@ def monthly_message_counts(messages: DataFrame) -> DataFrame:
 
 
 MONTHLY_MESSAGE_COUNTS_SQL = """
-SELECT CAST(date_trunc('month', created_at) AS DATE) AS month_start, COUNT(message_id) AS messages,
+SELECT CAST(date_trunc('month', timezone('UTC', created_at)) AS DATE) AS month_start, COUNT(message_id) AS messages,
        COUNT(DISTINCT sender_id) AS senders
 FROM stored_messages WHERE created_at IS NOT NULL GROUP BY 1
 """
@@ -180,7 +180,7 @@ def first_time_senders(messages: DataFrame) -> DataFrame:
 
 
 FIRST_TIME_SENDERS_SQL = """
-SELECT CAST(first_sent_at AS DATE) AS message_date, COUNT(*) AS first_time_senders
+SELECT CAST(timezone('UTC', first_sent_at) AS DATE) AS message_date, COUNT(*) AS first_time_senders
 FROM (SELECT sender_id, MIN(created_at) AS first_sent_at FROM stored_messages
       WHERE sender_id IS NOT NULL AND created_at IS NOT NULL GROUP BY 1) GROUP BY 1
 """
@@ -204,7 +204,7 @@ def messages_by_sender_country(users: DataFrame, messages: DataFrame) -> DataFra
 
 
 MESSAGES_BY_SENDER_COUNTRY_SQL = """
-SELECT CAST(m.created_at AS DATE) AS message_date, u.country, COUNT(*) AS messages
+SELECT CAST(timezone('UTC', m.created_at) AS DATE) AS message_date, u.country, COUNT(*) AS messages
 FROM stored_messages m LEFT JOIN stored_users u ON u.user_id = m.sender_id
 WHERE m.created_at IS NOT NULL GROUP BY 1, 2
 """
@@ -226,7 +226,7 @@ def signups_by_month(users: DataFrame) -> DataFrame:
 
 
 SIGNUPS_BY_MONTH_SQL = """
-SELECT CAST(date_trunc('month', created_at) AS DATE) AS month_start, COUNT(*) AS users
+SELECT CAST(date_trunc('month', timezone('UTC', created_at)) AS DATE) AS month_start, COUNT(*) AS users
 FROM stored_users GROUP BY 1
 """
 
@@ -435,12 +435,12 @@ def active_subscribers_by_month(subscriptions: DataFrame) -> DataFrame:
 ACTIVE_SUBSCRIBERS_BY_MONTH_SQL = """
 WITH a AS (SELECT user_key, start_date, end_date FROM stored_subscriptions
            WHERE status COLLATE NOCASE.NOACCENT = 'Active' AND start_date IS NOT NULL AND end_date IS NOT NULL),
-     m AS (SELECT CAST(unnest(generate_series(date_trunc('month', (SELECT min(start_date) FROM a)),
-                                              date_trunc('month', (SELECT max(end_date) FROM a)),
+     m AS (SELECT CAST(unnest(generate_series(date_trunc('month', (SELECT timezone('UTC', min(start_date)) FROM a)),
+                                              date_trunc('month', (SELECT timezone('UTC', max(end_date)) FROM a)),
                                               INTERVAL 1 MONTH)) AS DATE) AS month_start)
 SELECT m.month_start,
        (SELECT COUNT(DISTINCT user_key) FROM a
-         WHERE a.start_date <= CAST(m.month_start AS TIMESTAMPTZ) AND CAST(m.month_start AS TIMESTAMPTZ) <= a.end_date)
+         WHERE a.start_date <= timezone('UTC', CAST(m.month_start AS TIMESTAMP)) AND timezone('UTC', CAST(m.month_start AS TIMESTAMP)) <= a.end_date)
          AS subscribers
 FROM m
 """

@@ -179,7 +179,13 @@ def sql_time(x: str) -> str:
         f"regexp_replace({x}, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}})"
         f"(Z|[+-][0-9]{{2}}:[0-9]{{2}})?$', '\\1:00\\2')"
     )
-    return f"CASE WHEN regexp_full_match({x}, '{_TIME_TEXT}') THEN try_cast({padded} AS TIMESTAMPTZ) END"
+    # Text without a zone is UTC whatever the session's zone is.
+    zoned = f"regexp_matches({x}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$')"
+    return (
+        f"CASE WHEN regexp_full_match({x}, '{_TIME_TEXT}') THEN "
+        f"CASE WHEN {zoned} THEN try_cast({padded} AS TIMESTAMPTZ) "
+        f"ELSE timezone('UTC', try_cast({padded} AS TIMESTAMP)) END END"
+    )
 
 
 def sql_id(x: str) -> str:

@@ -48,7 +48,7 @@ def daily_message_counts(messages: DataFrame) -> DataFrame:
 
 
 DAILY_MESSAGE_COUNTS_SQL = """
-SELECT CAST(created_at AS DATE) AS message_date, COUNT(message_id) AS daily_message_count
+SELECT CAST(timezone('UTC', created_at) AS DATE) AS message_date, COUNT(message_id) AS daily_message_count
 FROM stored_messages GROUP BY 1
 """
 
@@ -193,7 +193,7 @@ def daily_uncovered_messages(
 
 
 DAILY_UNCOVERED_MESSAGES_SQL = f"""
-SELECT CAST(m.created_at AS DATE) AS message_date, COUNT(*) AS total_messages,
+SELECT CAST(timezone('UTC', m.created_at) AS DATE) AS message_date, COUNT(*) AS total_messages,
        COUNT(*) FILTER (WHERE NOT {_COVERED_SQL}) AS uncovered_messages
 FROM stored_messages m WHERE m.created_at IS NOT NULL GROUP BY 1
 """

@@ -100,9 +100,9 @@ def _sql():
     typed = f"""SELECT {sql_id('id')} AS message_id, {sql_time('createdAt')} AS created_at, fetched_at
                 FROM message_feed"""
     return (
-        f"""SELECT CAST(created_at AS DATE) AS message_date, COUNT(DISTINCT message_id) AS messages
+        f"""SELECT CAST(timezone('UTC', created_at) AS DATE) AS message_date, COUNT(DISTINCT message_id) AS messages
 FROM ({typed}) WHERE message_id IS NOT NULL AND created_at IS NOT NULL GROUP BY 1""",
-        f"""SELECT date_trunc('hour', created_at) AS hour_start, COUNT(*) AS messages
+        f"""SELECT date_trunc('hour', timezone('UTC', created_at)) AS hour_start, COUNT(*) AS messages
 FROM ({typed}) WHERE message_id IS NOT NULL AND created_at IS NOT NULL
   AND fetched_at <= created_at + INTERVAL 48 HOUR GROUP BY 1""",
     )

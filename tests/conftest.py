@@ -53,7 +53,9 @@ def spark():
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the folder's tables registered as views, in UTC."""
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # The SQL cross-checks must not depend on the session zone; DUCK_TZ lets a run
+    # prove it with another zone.
+    con.execute(f"SET TimeZone = '{os.environ.get('DUCK_TZ', 'UTC')}'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
