@@ -270,6 +270,33 @@ class Store:
     def read(self, table: str, version: int | None = None) -> DataFrame:
         return self.snapshot(version).table(table)
 
+    def history(self) -> DataFrame:
+        """One row per published version: version, parent, note, and per table the
+        number of segments and recorded rows (manifests are small, read on the driver)."""
+        rows = []
+        for v in range(self.latest_version() + 1):
+            try:
+                m = self.manifest(v)
+            except FileNotFoundError:
+                continue
+            counts = m.stats.get("rows", {})
+            rows.append(
+                (
+                    m.version,
+                    m.parent,
+                    m.note,
+                    *[len(m.tables.get(t, [])) for t in TABLE_NAMES],
+                    *[counts.get(t) for t in TABLE_NAMES],
+                )
+            )
+        schema = (
+            "version bigint, parent bigint, note string, "
+            + ", ".join(f"{t}_segments int" for t in TABLE_NAMES)
+            + ", "
+            + ", ".join(f"{t}_rows bigint" for t in TABLE_NAMES)
+        )
+        return self.spark.createDataFrame(rows, schema)
+
     def register_views(self, prefix: str = "", version: int | None = None) -> list[str]:
         """Expose the three tables of one version to SQL as temporary views."""
         snap = self.snapshot(version)

@@ -99,3 +99,13 @@ def test_quarantine_summary_totals(spark, folder):
     ).fetchall()[0][0]
     assert got.get("users", 0) == users
     assert got.get("messages", 0) == msgs
+
+
+def test_store_history_lists_versions(spark):
+    t, store = _store(spark, table_dir("odd"))
+    loads.apply_load(store, t.user_feed(), t.message_feed())
+    history = store.history().orderBy("version").collect()
+    assert [r["version"] for r in history] == [0, 1]
+    assert history[1]["parent"] == 0 and history[1]["note"] == "incremental load"
+    assert history[1]["messages_rows"] >= history[0]["messages_rows"]
+    assert history[1]["messages_segments"] == 2
