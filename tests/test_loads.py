@@ -109,3 +109,17 @@ def test_store_history_lists_versions(spark):
     assert history[1]["parent"] == 0 and history[1]["note"] == "incremental load"
     assert history[1]["messages_rows"] >= history[0]["messages_rows"]
     assert history[1]["messages_segments"] == 2
+
+
+def test_no_personal_values_reach_store_or_quarantine(spark):
+    t, store = _store(spark, table_dir("odd"))
+    loads.apply_load(store, t.user_feed(), t.message_feed())
+    emails = {r[0] for r in t.user_feed().select("email").collect() if r[0] and "@" in r[0] and len(r[0]) > 6}
+    bodies = {r[0] for r in t.message_feed().select("message").collect() if r[0] and len(r[0]) > 20}
+    quarantined = " ".join(r[0] for r in spark.read.parquet(store.root + "/quarantine/*/*").select("record").collect())
+    stored_text = " ".join(
+        str(v) for name in ("users", "subscriptions") for row in store.read(name).collect() for v in row
+    )
+    for text in (quarantined, stored_text):
+        assert not any(e in text for e in emails)
+        assert not any(b in text for b in bodies)
