@@ -90,3 +90,28 @@ def cut_lineage(df):
         return kept.checkpoint(eager=True)
     finally:
         kept.unpersist()
+
+
+def cluster_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Spark settings sized for jobs that read about ``input_bytes`` of Parquet.
+
+    Shuffle partitions are chosen so each holds about ``partition_bytes`` (at least
+    200), adaptive execution coalesces small partitions and splits skewed ones (one
+    sender or one identity hash may hold a large share of the rows), scan splits match
+    the partition size, streaming state lives in RocksDB, and checkpoints of finished
+    rounds are cleaned up. Apply with ``SparkSession.builder.config(key, value)``.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.session.timeZone": UTC,
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }

@@ -85,3 +85,13 @@ def test_smoking_and_legacy_text(spark):
     assert _one_col(spark, [True, False, None], lambda c: legacy_text(c, boolean=True), "boolean") == [
         "True", "False", "None"]
     assert _one_col(spark, ["x", None, "None"], legacy_text) == ["x", "None", "None"]
+
+
+def test_cluster_settings_scale_with_input():
+    from feedsync.session import cluster_settings
+
+    small = cluster_settings(10 * 1024**3)
+    large = cluster_settings(100 * 1024**4)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
