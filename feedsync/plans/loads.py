@@ -346,7 +346,8 @@ def apply_load(
         stats["max_user_id"] = int(top) if top is not None else 0
     if stop_before_publish:
         raise LoadInterrupted(f"stopped before publishing version {snap.version + 1}")
-    store.publish(snap.version, tables, note=note, progress=progress, stats=stats)
+    recorded = {**snap.manifest.progress, **(progress or {})}
+    store.publish(snap.version, tables, note=note, progress=recorded, stats=stats)
     summary = [(t, int(inserted[t]), int(updated[t]), int(rows[t])) for t in TABLE_NAMES]
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 

@@ -56,7 +56,13 @@ def correct_messages(store: Store, message_feed: DataFrame) -> DataFrame:
     path = store.write_segment(fixed, "messages", f"v{snap.version + 1}-corrected")
     tables = {t: snap.segments(t) for t in snap.manifest.tables}
     tables["messages"] = [path]
-    version = store.publish(snap.version, tables, note="messages corrected from feed")
+    version = store.publish(
+        snap.version,
+        tables,
+        note="messages corrected from feed",
+        progress=dict(snap.manifest.progress),
+        stats=dict(snap.manifest.stats),
+    )
     return store.read("messages", version)
 
 
@@ -72,9 +78,17 @@ def repair_duplicates(store: Store) -> DataFrame:
         df = snap.table(t)
         before[t] = df.count()
         tables[t] = [store.write_segment(df.distinct(), t, f"v{snap.version + 1}-repaired")]
-    version = store.publish(snap.version, tables, note="exact duplicates removed")
-    after = store.snapshot(version)
-    rows = [(t, before[t], after.table(t).count()) for t in TABLE_NAMES]
+    after_rows = {t: store.segment_rows(tables[t][0], t) for t in TABLE_NAMES}
+    stats = dict(snap.manifest.stats)
+    stats["rows"] = after_rows
+    store.publish(
+        snap.version,
+        tables,
+        note="exact duplicates removed",
+        progress=dict(snap.manifest.progress),
+        stats=stats,
+    )
+    rows = [(t, before[t], after_rows[t]) for t in TABLE_NAMES]
     return store.spark.createDataFrame(
         rows, "table_name string, rows_before bigint, rows_after bigint"
     )

@@ -123,3 +123,18 @@ def test_no_personal_values_reach_store_or_quarantine(spark):
     for text in (quarantined, stored_text):
         assert not any(e in text for e in emails)
         assert not any(b in text for b in bodies)
+
+
+def test_progress_survives_other_jobs(spark):
+    from feedsync.plans import maintenance, replay
+
+    t, store = _store(spark, table_dir("sf0.001"))
+    import datetime as dt
+
+    replay.apply_runs(store, t.user_feed(), t.message_feed(), upto=dt.datetime(2024, 2, 1))
+    mark = store.snapshot().manifest.progress[replay.PROGRESS_KEY]
+    loads.apply_load(store, t.user_feed().limit(0), t.message_feed().limit(0))
+    maintenance.repair_duplicates(store)
+    maintenance.compact_store(store)
+    assert store.snapshot().manifest.progress[replay.PROGRESS_KEY] == mark
+    assert store.counts()["messages"] == store.read("messages").count()
