@@ -71,9 +71,19 @@ def append_new_messages(store: Store, stream: str = "messages"):
         q_path = store.quarantine_path("messages", tag)
         rejected.write.mode("errorifexists").parquet(q_path)
         tables["messages_quarantine"] = tables.get("messages_quarantine", []) + [q_path]
-        tables["messages"] = tables["messages"] + [store.write_segment(fresh, "messages", tag)]
+        path = store.write_segment(fresh, "messages", tag)
+        tables["messages"] = tables["messages"] + [path]
         first.unpersist()
-        store.publish(snap.version, tables, note=f"stream batch {batch_id}", progress=_progress(snap, stream, batch_id))
+        stats = dict(snap.manifest.stats)
+        if "rows" in stats:
+            stats["rows"] = {**stats["rows"], "messages": stats["rows"]["messages"] + store.segment_rows(path, "messages")}
+        store.publish(
+            snap.version,
+            tables,
+            note=f"stream batch {batch_id}",
+            progress=_progress(snap, stream, batch_id),
+            stats=stats,
+        )
 
     return apply
 

@@ -103,6 +103,7 @@ def test_message_stream_restart_appends_each_id_once(spark):
     ids = sorted(r[0] for r in store.read("messages").select("message_id").collect())
     assert ids == [1, 2, 5]
     assert store.read("messages_quarantine").count() == 1
+    assert store.counts()["messages"] == 3
 
 
 def test_hourly_stream_closes_hours_across_batches(spark):
