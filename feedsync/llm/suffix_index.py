@@ -8,7 +8,7 @@ number of times. The suffixes are divided into ranges, each kept by one task.
 Two choices keep the arrays small and exact. Of every run of 200-byte windows only the
 suffix with the smallest fingerprint is entered: windows with equal bytes choose it at
 the same place. And suffixes are ordered by fingerprints of the bytes that follow
-(first 160 bytes, then everything the windows cover), as only equality matters here.
+(first 100 bytes, then everything the windows cover), as only equality matters here.
 Where suffixes agree in both, all their windows are repeated. Where they agree in the
 first alone, the copies diverge nearby, and their windows are compared one by one.
 """
@@ -27,7 +27,7 @@ from feedsync.llm import hashing, key_exchange
 from feedsync.llm.tables import prepare_session, read_table
 
 MATCH = 200
-LEAD = 160
+LEAD = 100
 REPEATED, COMPARE = 1, 2
 
 _POSITION = np.uint64((1 << 21) - 1)
@@ -101,7 +101,7 @@ class _Suffixes:
         used = valid[edges[:-1]]
         self.first, self.last = edges[:-1][used], edges[1:][used] - 1
         at = chosen[self.first]
-        lead = leads[at]
+        lead = hashing.mix(leads[at])  # the chosen ones are small; spread them out again
         around = hasher.ranges(self.sums, self.first, self.last + MATCH)
         around = hashing.mix(around + (at - self.first).astype(np.uint64))
         self.part = lead
