@@ -226,7 +226,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = candidate_groups(firsts.select("doc_id", "bands"))
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    grouped = texts.join(groups, "doc_id").repartition(parts, "group").sortWithinPartitions("group")
+    # Candidates grow with the corpus, so they are never broadcast, however few there are.
+    grouped = texts.join(groups.hint("merge"), "doc_id").repartition(parts, "group").sortWithinPartitions("group")
     links = grouped.select("group", "doc_id", "text").mapInArrow(_link, LINKS)
     reached = smallest_reachable(links)
 
