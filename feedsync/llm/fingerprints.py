@@ -173,11 +173,10 @@ def edit_resistance(docs: DataFrame) -> DataFrame:
     edges = found.where("edge_text IS NOT NULL").withColumn("is_last", F.col("n_chars").isNull())
     # At most two rows a range.
     by_id = Window.orderBy(order, "is_last")
-    around = edges.select("doc_id", "is_last", F.row_number().over(by_id).alias("place"))
-    count = around.agg(F.max("place").alias("places"))
-    wanted = around.where("is_last").join(F.broadcast(count)).select(
-        "doc_id", (F.col("place") % F.col("places") + 1).alias("place")
+    around = edges.select(
+        "doc_id", "is_last", F.row_number().over(by_id).alias("place"), F.count("*").over(Window.partitionBy()).alias("places")
     )
+    wanted = around.where("is_last").select("doc_id", (F.col("place") % F.col("places") + 1).alias("place"))
     following = around.select("place", F.col("doc_id").alias("next_id"), F.col("is_last").alias("next_is_last"))
     texts = edges.select(
         F.col("doc_id").alias("next_id"), F.col("is_last").alias("next_is_last"),
