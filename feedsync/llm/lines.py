@@ -59,8 +59,10 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     equal in id and text count as one place, so neither loses lines to the other.
     """
     prepare_session(docs.sparkSession)
-    keyed = docs.withColumns({"text_key": F.xxhash64("text"), "lines": F.split("text", "\n")})
-    windows = stored(_windows(keyed.where("doc_id IS NOT NULL AND text IS NOT NULL")), "lines")
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    lines = F.split("text", "\n")
+    compared = keyed.where("doc_id IS NOT NULL AND text IS NOT NULL").select(*KEY, lines.alias("lines"))
+    windows = stored(_windows(compared), "lines")
 
     places = windows.groupBy("least").agg(_more_than_one([*KEY, "at"]).alias("shared"))
     shared = stored(places.where("shared").select("least"), "lines")
@@ -73,19 +75,17 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     gone = later.select(*KEY, F.explode(F.expr("sequence(start, start + size - 1)")).alias("line"))
     gone = gone.groupBy(*KEY).agg(F.collect_set("line").alias("gone"))
 
+    # Texts are split again here, so that they needn't be shuffled twice over.
+    joined = keyed.join(gone, KEY, "left").withColumn("lines", lines)
     left = F.expr("array_except(sequence(0, size(lines) - 1), gone)")
     kept = F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n")
-    return (
-        keyed.join(gone, KEY, "left")
-        .withColumns(
-            {
-                "text": F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept),
-                "n_lines": F.coalesce(F.size("lines"), F.lit(0)),
-                "n_removed": F.coalesce(F.size("gone"), F.lit(0)),
-            }
-        )
-        .select(*docs.columns, F.greatest("n_lines", F.lit(0)).alias("n_lines"), F.greatest("n_removed", F.lit(0)).alias("n_removed"))
-    )
+    return joined.withColumns(
+        {
+            "text": F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept),
+            "n_lines": F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")),
+            "n_removed": F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")),
+        }
+    ).select(*docs.columns, "n_lines", "n_removed")
 
 
 def repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
