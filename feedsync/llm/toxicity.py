@@ -24,6 +24,9 @@ UNLABELLED_SAMPLE = 6000
 # Rows whose crc32(doc_id as text) leaves 0 modulo FOLDS are held out.
 FOLDS = 5
 
+# Texts whose features are listed at a time while learning.
+CHUNK = 250
+
 PREFIXES = range(4, 9)
 MOST_FEATURES = 4096
 STEPS = 400
@@ -116,7 +119,11 @@ def fit(owner: np.ndarray, column: np.ndarray, count: int, toxic: np.ndarray, pr
 def learn(texts: pa.Table, prior: float) -> pa.Table:
     """A model table from ``text`` and ``toxic`` (false: unlabelled)."""
     toxic = texts.column("toxic").to_numpy().astype(bool)
-    owner, values = features(*hashing.joined_texts(texts.column("text")))
+    found = []
+    for start in range(0, len(toxic), CHUNK):
+        owner, values = features(*hashing.joined_texts(texts.column("text").slice(start, CHUNK)))
+        found.append(((owner + start).astype(np.int32), values))
+    owner, values = (np.concatenate(parts) for parts in zip(*found))
     chosen = select(owner, values, toxic)
     kept = hashing.contains(chosen, values)
     weights = fit(owner[kept], np.searchsorted(chosen, values[kept]), len(chosen), toxic, prior)
@@ -181,11 +188,14 @@ def train(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = list(batches)
         if tables:
-            yield from learn(pa.Table.from_batches(tables).sort_by([("doc_id", "ascending"), ("toxic", "ascending")]), prior).to_batches()
+            ordered = pa.Table.from_batches(tables).sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
+            yield from learn(ordered, prior).to_batches()
         else:
-            yield pa.RecordBatch.from_arrays([pa.array([BIAS]), pa.array([float(np.log(prior / (1 - prior)))])], schema=MODEL_ARROW)
+            bias = float(np.log(prior / (1 - prior)))
+            yield pa.RecordBatch.from_arrays([pa.array([BIAS]), pa.array([bias])], schema=MODEL_ARROW)
 
-    return texts.join(F.broadcast(chosen), "doc_id").coalesce(1).mapInArrow(run, MODEL)
+    # All tasks read texts; only the sample goes to the one that learns.
+    return texts.join(F.broadcast(chosen), "doc_id").repartition(1).mapInArrow(run, MODEL)
 
 
 def scored(docs: DataFrame, model: DataFrame) -> DataFrame:
