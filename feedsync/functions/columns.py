@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# The patterns end in \z, as $ would also match before a final newline.
 # ISO-8601 text the feeds may carry: a date, or a date and time separated by 'T' or a
 # blank, with optional seconds, optional fraction and an optional 'Z' or +hh:mm offset.
 TIMESTAMP_TEXT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
 # Date-time text given to the minute, with an optional zone (groups: time, zone).
-MINUTE_TEXT_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})?$"
+MINUTE_TEXT_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
 # Integer id text: an optional sign and decimal digits, blanks around it allowed.
-INTEGER_TEXT_PATTERN = r"^ *[+-]?[0-9]+ *$"
+INTEGER_TEXT_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 # The only status the reports count as active, compared ignoring case and accents.
 ACTIVE_STATUS = "Active"

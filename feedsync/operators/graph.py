@@ -53,20 +53,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
+    edges = cut_lineage(edges.select("a", "b"))
     labels = cut_lineage(nodes.select("v", F.col("v").alias("label")))
     for _ in range(max_rounds):
         la = labels.select(F.col("v").alias("a"), F.col("label").alias("la"))
         lb = labels.select(F.col("v").alias("b"), F.col("label").alias("lb"))
-        offers = edges.join(la, "a").join(lb, "b").select(
-            "a", "b", "la", "lb", F.least("la", "lb").alias("m")
-        )
-        candidates = (
-            offers.select(F.col("a").alias("v"), F.col("m").alias("label"))
-            .unionByName(offers.select(F.col("b").alias("v"), F.col("m").alias("label")))
-            .unionByName(offers.select(F.col("la").alias("v"), F.col("m").alias("label")))
-            .unionByName(offers.select(F.col("lb").alias("v"), F.col("m").alias("label")))
-            .unionByName(labels)
+        # Edges within one label have nothing to offer any more.
+        offers = edges.join(la, "a").join(lb, "b").where("la <> lb").select(
+            F.explode(F.array("a", "b", "la", "lb")).alias("v"), F.least("la", "lb").alias("label")
         )
+        candidates = offers.unionByName(labels)
         hooked = candidates.groupBy("v").agg(F.min("label").alias("label"))
         parent = hooked.select(F.col("v").alias("p"), F.col("label").alias("pl"))
         jumped = hooked.join(parent, hooked["label"] == parent["p"], "left").select(
@@ -77,8 +73,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         changed = new_labels.join(old, "v").where(F.col("label") != F.col("old")).count()
         labels = new_labels
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"components still change after {max_rounds} rounds")
 
 
 def weighted_pagerank(
@@ -133,5 +129,5 @@ def weighted_pagerank(
         flowing = stats["flowing"] or 0.0
         if stats["moved"] is None or stats["moved"] < tolerance:
             log.info("rank converged after %d rounds", round_no)
-            break
-    return ranks.select("v", "rank")
+            return ranks.select("v", "rank")
+    raise RuntimeError(f"ranks still change after {max_rounds} rounds")

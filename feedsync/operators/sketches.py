@@ -1,69 +1,29 @@
-"""Bounded-memory summaries for very large message volumes.
-
-``heavy_hitters`` finds the ids holding at least a given share of all rows with the
-Misra–Gries frequent-items summary: every partition keeps at most ``k`` counters while
-streaming its Arrow batches, the partition summaries are added up per id (a small
-shuffle of at most ``k`` rows per partition), and the total row count travels in the
-same pass. With ``k`` counters a summary under-counts an id by at most ``rows / (k+1)``
-per partition, so the summed estimate is within ``T / (k+1)`` of the true count.
-"""
+"""Bounded-memory summaries for very large message volumes."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Items a frequent-items sketch tracks; it misjudges a count by at most 3.5 / TRACKED of all rows.
+TRACKED = 10_000
 
-def _misra_gries(batches: Iterator[pd.DataFrame], column: str, k: int) -> Iterator[pd.DataFrame]:
-    counters: dict[int, int] = {}
-    rows = 0
-    for batch in batches:
-        ids = batch[column].dropna()
-        rows += len(ids)
-        for key, n in ids.value_counts().items():
-            counters[int(key)] = counters.get(int(key), 0) + int(n)
-        if len(counters) > k:
-            # Subtract the (k+1)-th largest count from every counter; drop non-positive.
-            cut = sorted(counters.values(), reverse=True)[k]
-            counters = {key: n - cut for key, n in counters.items() if n > cut}
-    out = pd.DataFrame(
-        {
-            "item": pd.Series(list(counters.keys()), dtype="Int64"),
-            "est": pd.Series(list(counters.values()), dtype="int64"),
-            "rows": pd.Series([0] * len(counters), dtype="int64"),
-        }
-    )
-    total = pd.DataFrame(
-        {"item": pd.Series([None], dtype="Int64"), "est": [0], "rows": [rows]}
-    )
-    yield pd.concat([out, total], ignore_index=True)
 
+def heavy_hitters(df: DataFrame, column: str, share: float, slack: float) -> DataFrame:
+    """Ids of ``column`` with at least ``share`` of the non-NULL rows, and their estimated counts.
 
-def heavy_hitters(df: DataFrame, column: str, share: float, slack: float, k: int) -> DataFrame:
-    """Ids of ``column`` with at least ``share`` of the non-NULL rows.
-
-    Reports every id at or above ``share * T`` and none below ``(share - slack) * T``
-    provided ``1 / (k + 1) <= slack``; estimates lie within ``T / (k + 1)`` of the truth.
+    One pass gathers a frequent-items sketch and the total together. Reports every id at or
+    above ``share`` of the rows and none below ``share - slack``.
     """
-    if 1.0 / (k + 1) > slack:
-        raise ValueError("k too small for the requested slack")
-    summaries = df.select(F.col(column).cast("bigint").alias(column)).mapInPandas(
-        lambda it: _misra_gries(it, column, k), "item bigint, est bigint, rows bigint"
+    if 7 / TRACKED > slack:
+        raise ValueError("the sketch is too coarse for the requested slack")
+    most = int(1 / (share - slack)) + 1
+    summary = df.where(F.col(column).isNotNull()).agg(
+        F.expr(f"approx_top_k(CAST({column} AS BIGINT), {most}, {TRACKED})").alias("top"),
+        F.count(F.lit(1)).alias("total"),
     )
-    merged = summaries.groupBy("item").agg(F.sum("est").alias("est"), F.sum("rows").alias("rows"))
-    total = merged.where(F.col("item").isNull()).agg(F.sum("rows")).first()[0] or 0
-    # An id whose summed estimate reaches (share - 1/(k+1)) * T may hold share * T.
-    floor = (share - 1.0 / (k + 1)) * total
-    return merged.where(F.col("item").isNotNull() & (F.col("est") >= F.lit(floor))).select(
-        F.col("item").alias(column), F.col("est")
+    return (
+        summary.select("total", F.inline("top"))
+        .where(F.col("count") >= F.lit(share - slack / 2) * F.col("total"))
+        .select(F.col("item").alias(column), F.col("count").alias("est"))
     )
-
-
-# Python workers receive this module's batch functions by value, so executors do not
-# need feedsync installed.
-register_pickle_by_value(sys.modules[__name__])

@@ -25,7 +25,6 @@ a restarted replay continues after it.
 
 from __future__ import annotations
 
-import datetime as dt
 import sys
 
 import pandas as pd
@@ -229,25 +228,28 @@ def apply_runs(
     store: Store,
     user_feed: DataFrame,
     message_feed: DataFrame,
-    upto: dt.datetime | None = None,
+    upto: int | None = None,
     progress: dict | None = None,
+    resume: bool = True,
 ) -> dict[str, tuple[int, int, int]]:
     """Apply every fetch run after the recorded progress (and up to ``upto``) and publish.
 
-    ``progress`` adds entries to the published manifest's progress record.
+    Progress and ``upto`` are fetch times in microseconds since 1970 UTC, the same on any
+    machine. With ``resume=False`` all given rows are applied and the recorded fetch time
+    stays as it is, for callers that keep track of their input themselves. ``progress`` adds entries to the published manifest's progress record.
     Returns {table: (inserted, updated, total)} for this chunk.
     """
     spark = store.spark
     snap = store.snapshot()
     done = snap.manifest.progress.get(PROGRESS_KEY)
     window = F.lit(True)
-    if done:
-        window = window & (F.col("fetched_at") > F.lit(dt.datetime.fromisoformat(done)))
+    if done and resume:
+        window = window & (F.col("fetched_at") > F.timestamp_micros(F.lit(int(done))))
     if upto is not None:
-        window = window & (F.col("fetched_at") <= F.lit(upto))
+        window = window & (F.col("fetched_at") <= F.timestamp_micros(F.lit(upto)))
     uf = user_feed.where(window)
     mf = message_feed.where(window)
-    last = uf.select("fetched_at").unionByName(mf.select("fetched_at")).agg(F.max("fetched_at")).first()[0]
+    last = uf.select("fetched_at").unionByName(mf.select("fetched_at")).agg(F.unix_micros(F.max("fetched_at"))).first()[0]
     if last is None:
         return {t: (0, 0, int(snap.manifest.stats.get("rows", {}).get(t, 0))) for t in TABLE_NAMES}
 
@@ -300,9 +302,10 @@ def apply_runs(
     stats["max_user_id"] = int(base) + inserted["users"]
     recorded = dict(snap.manifest.progress)
     recorded.update(progress or {})
-    recorded[PROGRESS_KEY] = last.isoformat()
+    if resume:
+        recorded[PROGRESS_KEY] = last
     progress = recorded
-    store.publish(snap.version, tables, note=f"replayed fetch runs up to {last}", progress=progress, stats=stats)
+    store.publish(snap.version, tables, note=f"applied fetch runs up to {last}", progress=progress, stats=stats)
     return {t: (inserted[t], updated[t], rows[t]) for t in TABLE_NAMES}
 
 
@@ -311,24 +314,20 @@ def replay_fetch_batches(
 ) -> DataFrame:
     """Replay all fetch runs not yet applied, publishing once per ``chunk`` of runs.
 
-    ``chunk`` is 'month', 'day' or None (all remaining runs in one version).
+    ``chunk`` is 'run' (a version after every fetch run), 'day', 'month' or None (all remaining
+    runs in one version). The store ends the same; smaller chunks let readers see each step.
     Returns per table: inserted and updated summed over the runs, and the final total.
     """
     spark = store.spark
-    ends: list[dt.datetime | None] = [None]
+    ends: list[int | None] = [None]
     if chunk:
-        unit = {"month": "month", "day": "day"}[chunk]
-        periods = (
-            user_feed.select("fetched_at").unionByName(message_feed.select("fetched_at"))
-            .select(F.date_trunc(unit, "fetched_at").alias("p"))
-            .distinct()
-            .orderBy("p")
-            .collect()
-        )
-        step = (lambda p: (p.replace(day=1) + dt.timedelta(days=32)).replace(day=1)) if unit == "month" else (
-            lambda p: p + dt.timedelta(days=1)
-        )
-        ends = [step(r["p"]) - dt.timedelta(microseconds=1) for r in periods] + [None]
+        fetched = user_feed.select("fetched_at").unionByName(message_feed.select("fetched_at"))
+        if chunk == "run":
+            end = F.col("fetched_at")
+        else:
+            period = {"month": F.make_interval(months=F.lit(1)), "day": F.make_interval(days=F.lit(1))}[chunk]
+            end = F.date_trunc(chunk, "fetched_at") + period - F.expr("INTERVAL 1 MICROSECOND")
+        ends = [r[0] for r in fetched.select(F.unix_micros(end).alias("end")).distinct().orderBy("end").collect()]
     totals = {t: [0, 0, 0] for t in TABLE_NAMES}
     for end in ends:
         result = apply_runs(store, user_feed, message_feed, upto=end)

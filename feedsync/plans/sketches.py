@@ -36,9 +36,8 @@ def approx_sender_volume_quantiles(messages: DataFrame, accuracy: int = 10_000)
 
 
 def approx_heavy_senders(messages: DataFrame, share: float = 0.01, slack: float = 0.001) -> DataFrame:
-    """Senders with at least ``share`` of all rows, found with one Misra–Gries pass."""
-    k = int(1.0 / slack) + 1
-    return heavy_hitters(messages, "sender_id", share, slack, k).select(
+    """Senders with at least ``share`` of all rows, found in one pass."""
+    return heavy_hitters(messages, "sender_id", share, slack).select(
         "sender_id", F.col("est").alias("est_messages")
     )
 

@@ -4,15 +4,8 @@ late records bounded.
 
 from __future__ import annotations
 
-import datetime as dt
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedsync.functions import parse_feed_id, parse_feed_time
 
@@ -43,54 +36,26 @@ def daily_distinct_messages(message_feed: DataFrame) -> DataFrame:
     )
 
 
-HOUR_STATE = "messages long"
-HOUR_OUTPUT = "hour_start timestamp, messages long, final boolean"
-
-
-def _count_hour(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, close_after: dt.timedelta
-) -> Iterator[pd.DataFrame]:
-    hour_start = pd.Timestamp(key[0])
-    if state.hasTimedOut:
-        (count,) = state.get
-        state.remove()
-        yield pd.DataFrame({"hour_start": [hour_start], "messages": [count], "final": [True]})
-        return
-    count = state.get[0] if state.exists else 0
-    for batch in batches:
-        count += len(batch)
-    state.update((count,))
-    closes = hour_start.to_pydatetime() + dt.timedelta(hours=1) + close_after
-    state.setTimeoutTimestamp(int(closes.replace(tzinfo=dt.timezone.utc).timestamp() * 1000))
-    yield pd.DataFrame({"hour_start": [hour_start], "messages": [count], "final": [False]})
-
-
 def hourly_counts_late_bounded(
-    message_feed: DataFrame, max_delay_hours: int = 48, fetch_disorder: str = "1 hour"
+    message_feed: DataFrame, max_delay_hours: int = 48, slack_hours: int = 24
 ) -> DataFrame:
     """Hourly counts of records that arrived within ``max_delay_hours`` of their send time.
 
-    A record of hour H is kept only if it was fetched before H's end plus the delay,
-    so once the fetch-time watermark passes that point the hour can no longer change:
-    its count is emitted as final and its state dropped, which keeps the state bounded
-    to the hours still open. ``fetch_disorder`` is how far out of fetch order records
-    may arrive. Emit in update mode; each row says whether the hour is final.
+    No record of hour H can count once fetches have passed H's end by that delay, so the
+    hour is final and its state can go. The watermark follows send times, which may run
+    ahead of the fetches (clock skew) while files may arrive out of fetch order;
+    ``slack_hours`` is how much of both together is allowed for before an hour is closed.
+    Emit in update mode.
     """
-    delay = dt.timedelta(hours=max_delay_hours)
     kept = valid_id_and_time(message_feed).where(
         F.col("fetched_at") <= F.col("created_at") + F.make_interval(hours=F.lit(max_delay_hours))
     )
+    hour = F.window("created_at", "1 hour")
     return (
-        kept.withWatermark("fetched_at", fetch_disorder)
-        .select(F.date_trunc("hour", "created_at").alias("hour_start"), "fetched_at")
-        .groupBy("hour_start")
-        .applyInPandasWithState(
-            lambda key, it, state: _count_hour(key, it, state, delay),
-            HOUR_OUTPUT,
-            HOUR_STATE,
-            "update",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+        kept.withWatermark("created_at", f"{max_delay_hours + slack_hours} hours")
+        .groupBy(hour)
+        .agg(F.count(F.lit(1)).alias("messages"))
+        .select(F.col("window.start").alias("hour_start"), "messages")
     )
 
 
@@ -109,8 +74,3 @@ FROM ({typed}) WHERE message_id IS NOT NULL AND created_at IS NOT NULL
 
 
 DAILY_DISTINCT_MESSAGES_SQL, HOURLY_COUNTS_LATE_BOUNDED_SQL = _sql()
-
-
-# Python workers receive this module's batch functions by value, so executors do not
-# need feedsync installed.
-register_pickle_by_value(sys.modules[__name__])

@@ -93,9 +93,9 @@ def upsert_users(store: Store, stream: str = "users"):
 
     Within a batch the runs are applied in ``fetched_at`` order with the incremental
     load's rules (see :mod:`feedsync.plans.replay`): new users get ids after the stored
-    maximum, changed users are rewritten with their ids kept. Runs at or before the
-    last applied ``fetched_at`` are skipped, so a replayed batch changes nothing and
-    ids never move.
+    maximum, changed users are rewritten with their ids kept. A run may arrive in several
+    batches, or late: every document of a new batch counts, whenever it was fetched. A
+    replayed batch is known by its id and changes nothing, so ids never move.
     """
     from feedsync.plans.replay import apply_runs
 
@@ -106,6 +106,6 @@ def upsert_users(store: Store, stream: str = "users"):
         no_messages = batch.sparkSession.createDataFrame(
             [], "createdAt string, message string, receiverId string, id string, senderId string, fetched_at timestamp"
         )
-        apply_runs(store, batch, no_messages, progress={stream: batch_id})
+        apply_runs(store, batch, no_messages, progress={stream: batch_id}, resume=False)
 
     return apply

@@ -95,3 +95,19 @@ def test_cluster_settings_scale_with_input():
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_text_with_a_final_newline_is_neither_time_nor_id(spark):
+    df = spark.createDataFrame([("7\n", "2024-01-01T00:00:00Z\n"), ("7", "2024-01-01 00:00\n")], "i string, t string")
+    found = df.select(parse_feed_id("i"), parse_feed_time("t")).collect()
+    assert [tuple(r) for r in found] == [(None, None), (7, None)]
+
+
+def test_only_whole_arrays_of_objects_are_usable_pages(spark):
+    from feedsync.sources.pages import page_problem
+
+    usable = ['[{"id": 1}, {"id": "x", "profile": {"a": [1]}}]', " [ ] ", '[{}]\n']
+    broken = ['[{"id": "1"}] trailing', '["{not an object"]', "[null]", '[{"id": 1}]]', '[{"id": 1}], [{"id": 2}]', '[{"id": 1}', '{"id": 1}', "[1]"]
+    df = spark.createDataFrame([(b, 200) for b in usable + broken], "body string, status int")
+    found = [r[0] is None for r in df.select(page_problem(df["body"], df["status"])).collect()]
+    assert found == [True] * len(usable) + [False] * len(broken)

@@ -129,9 +129,8 @@ def test_progress_survives_other_jobs(spark):
     from feedsync.plans import maintenance, replay
 
     t, store = _store(spark, table_dir("sf0.001"))
-    import datetime as dt
-
-    replay.apply_runs(store, t.user_feed(), t.message_feed(), upto=dt.datetime(2024, 2, 1))
+    february = 1_706_745_600_000_000
+    replay.apply_runs(store, t.user_feed(), t.message_feed(), upto=february)
     mark = store.snapshot().manifest.progress[replay.PROGRESS_KEY]
     loads.apply_load(store, t.user_feed().limit(0), t.message_feed().limit(0))
     maintenance.repair_duplicates(store)

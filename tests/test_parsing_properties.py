@@ -11,7 +11,7 @@ from feedsync.functions import TIMESTAMP_TEXT_PATTERN, parse_feed_id, parse_feed
 
 def python_time(text):
     """ISO-8601 date or date-time; offset applied; UTC when no zone; else None."""
-    if text is None or not re.fullmatch(TIMESTAMP_TEXT_PATTERN.strip("^$"), text):
+    if text is None or not re.fullmatch(TIMESTAMP_TEXT_PATTERN.removeprefix("^").removesuffix(r"\z"), text):
         return None
     m = re.fullmatch(
         r"(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(Z|[+-]\d{2}:\d{2})?)?", text

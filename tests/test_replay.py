@@ -147,11 +147,26 @@ def test_replay_restart_continues_after_recorded_run(spark):
     d = table_dir("sf0.001")
     t = TableFolder(spark, d)
     store = store_from_folder(spark, d, "replay-restart")
-    cut = dt.datetime(2024, 2, 1)
+    cut = int(dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
     replay.apply_runs(store, t.user_feed(), t.message_feed(), upto=cut)
-    assert store.snapshot().manifest.progress[replay.PROGRESS_KEY] <= cut.isoformat()
+    assert store.snapshot().manifest.progress[replay.PROGRESS_KEY] <= cut
     replay.replay_fetch_batches(store, t.user_feed(), t.message_feed(), chunk=None)
     again = store.counts()
     fresh = store_from_folder(spark, d, "replay-straight")
     replay.replay_fetch_batches(fresh, t.user_feed(), t.message_feed(), chunk=None)
     assert again == fresh.counts()
+
+
+def test_a_version_after_every_fetch_run(spark):
+    d = table_dir("sf0.001")
+    t = TableFolder(spark, d)
+    runs = t.user_feed().select("fetched_at").distinct().orderBy("fetched_at").limit(4)
+    last = runs.agg(F.max("fetched_at")).first()[0]
+    users, messages = t.user_feed().where(F.col("fetched_at") <= last), t.message_feed().limit(0)
+    stepwise, at_once = (store_from_folder(spark, d, f"replay-{name}") for name in ("runs", "once"))
+    before = stepwise.snapshot().version
+    found = replay.replay_fetch_batches(stepwise, users, messages, chunk="run").collect()
+    assert stepwise.snapshot().version == before + 4
+    assert found == replay.replay_fetch_batches(at_once, users, messages, chunk=None).collect()
+    key = replay.PROGRESS_KEY
+    assert stepwise.snapshot().manifest.progress[key] == at_once.snapshot().manifest.progress[key]

@@ -106,34 +106,55 @@ def test_message_stream_restart_appends_each_id_once(spark):
     assert store.counts()["messages"] == 3
 
 
-def test_hourly_stream_closes_hours_across_batches(spark):
+def test_hourly_stream_counts_open_hours_and_forgets_closed_ones(spark):
     from feedsync.streaming.counts import hourly_counts_late_bounded
     from feedsync.streaming.sources import append_epoch, latest_by_key
 
-    # Feed records below are made up for the test.
+    # Feed records below are made up for the test. They arrive out of fetch order.
     t0 = dt.datetime(2024, 1, 1, 10, 5)
-    first = [("2024-01-01T10:00:00Z", "m", "2", "1", "3", t0),
-             ("2024-01-01T10:30:00Z", "m", "2", "2", "3", t0),
-             ("2023-12-29T10:30:00Z", "late", "2", "3", "3", t0)]  # fetched > 48 h after sending
-    second = [("2024-01-01T10:40:00Z", "m", "2", "4", "3", t0 + dt.timedelta(hours=5)),
-              ("2024-01-03T11:00:00Z", "m", "2", "5", "3", t0 + dt.timedelta(hours=50))]
+    hours = lambda n: t0 + dt.timedelta(hours=n)
+    batches = [
+        [("2024-01-01T10:40:00Z", "m", "2", "4", "3", hours(40)), ("2024-01-03T01:00:00Z", "m", "2", "5", "3", hours(40))],
+        [("2024-01-01T10:00:00Z", "m", "2", "1", "3", t0), ("2023-12-29T10:30:00Z", "late", "2", "3", "3", t0)],
+        [("2024-01-01T10:30:00Z", "m", "2", "2", "3", hours(5))],
+        [("2024-01-20T00:00:00Z", "m", "2", "6", "3", hours(24 * 19))],
+        [("2024-01-20T00:10:00Z", "m", "2", "7", "3", hours(24 * 19))],
+    ]
     landing = scratch_path(spark, "hourly-landing")
     work = scratch_path(spark, "hourly-work")
     out = join_path(work, "result")
-
-    def run():
-        src = spark.readStream.schema(MESSAGE_FEED).option("recursiveFileLookup", "true").parquet(landing)
-        q = (hourly_counts_late_bounded(src).writeStream.outputMode("update")
+    kept = []
+    for k, rows in enumerate(batches):
+        spark.createDataFrame(rows, MESSAGE_FEED).coalesce(1).write.parquet(join_path(landing, f"part{k}"))
+        source = spark.readStream.schema(MESSAGE_FEED).option("recursiveFileLookup", "true").parquet(landing)
+        q = (hourly_counts_late_bounded(source).writeStream.outputMode("update")
              .foreachBatch(lambda df, e: append_epoch(df, e, out))
              .option("checkpointLocation", join_path(work, "ckpt")).start())
         streams.drain(q)
-
-    spark.createDataFrame(first, MESSAGE_FEED).coalesce(1).write.parquet(join_path(landing, "part1"))
-    run()
-    spark.createDataFrame(second, MESSAGE_FEED).coalesce(1).write.parquet(join_path(landing, "part2"))
-    run()
-    run()
-    counts = {r["hour_start"]: r["messages"] for r in latest_by_key(spark, out, ["hour_start"], ["messages"]).collect()}
-    assert counts == {dt.datetime(2024, 1, 1, 10): 3, dt.datetime(2024, 1, 3, 11): 1}
-    finals = spark.read.parquet(out).where("final").select("hour_start", "messages").collect()
-    assert [(r[0], r[1]) for r in finals] == [(dt.datetime(2024, 1, 1, 10), 3)]
+        kept.append(q.lastProgress["stateOperators"][0]["numRowsTotal"])
+    found = {r["hour_start"]: r["messages"] for r in latest_by_key(spark, out, ["hour_start"], ["messages"]).collect()}
+    assert found == {dt.datetime(2024, 1, 1, 10): 3, dt.datetime(2024, 1, 3, 1): 1, dt.datetime(2024, 1, 20): 2}
+    assert (kept[2], kept[-1]) == (2, 1)
+
+
+def test_user_stream_keeps_split_runs_and_late_files(spark):
+    from feedsync.schemas import USER_FEED
+    from feedsync.streaming.ingest import upsert_users
+
+    # The users below are made up for the test.
+    def batch(*names, hour):
+        rows = [{"createdAt": "2024-01-01T00:00:00Z", "updatedAt": "2024-01-01T00:00:00Z", "firstName": n,
+                 "email": f"{n}@mail.example.com", "fetched_at": dt.datetime(2024, 1, 1, hour, 5)} for n in names]
+        return spark.createDataFrame([tuple(r.get(c) for c in USER_FEED.fieldNames()) for r in rows], USER_FEED)
+
+    store = Store.create(spark, scratch_path(spark, "upsert-store"))
+    apply = upsert_users(store)
+    ids = []
+    for k, df in enumerate([batch("Ada", hour=5), batch("Bo", hour=5), batch("Cy", hour=4), batch("Di", "Ada", hour=6)]):
+        apply(df, k)
+        ids.append({r["user_key"]: r["user_id"] for r in store.read("users").collect()})
+    assert [len(i) for i in ids] == [1, 2, 3, 4]
+    assert all(before.items() <= after.items() for before, after in zip(ids, ids[1:]))
+    version = store.snapshot().version
+    apply(batch("Eve", hour=7), 3)  # a batch id applied before
+    assert store.snapshot().version == version
