@@ -16,6 +16,7 @@ from feedsync.plans import (
     changesets,
     database,
     graph,
+    lifecycle,
     loads,
     maintenance,
     replay,
@@ -28,7 +29,7 @@ from feedsync.sources import jdbc
 Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = [
-    reports, activity, changesets, loads, replay, maintenance, audits, graph, sketches, streams, jdbc, database,
+    reports, activity, lifecycle, changesets, loads, replay, maintenance, audits, graph, sketches, streams, jdbc, database,
 ]
 
 

@@ -38,6 +38,7 @@ from feedsync.operators.ids import assign_dense_ids, next_id_base
 from feedsync.operators.normalize import message_columns, normalize_users, subscription_columns
 from feedsync.schemas import USER_ATTRIBUTES, USERS
 from feedsync.session import scratch_path
+from feedsync.sources.pages import page_records
 from feedsync.sources.store import TABLE_NAMES, Store
 from feedsync.sources.tables import TableFolder, read_parquet
 
@@ -352,6 +353,18 @@ def apply_load(
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
+def load_pages(store: Store, pages: DataFrame) -> DataFrame:
+    """Load the records of fetched pages of both feeds, as :func:`apply_load` loads the feeds.
+
+    Unusable pages are set aside whole in the store's quarantine, with their id and the reason.
+    """
+    users, bad_users = page_records(pages, "users")
+    messages, bad_messages = page_records(pages, "messages")
+    tag = f"v{store.snapshot().version + 1}"
+    bad_users.unionByName(bad_messages).write.parquet(store.quarantine_path("pages", tag))
+    return apply_load(store, users.drop("page_id"), messages.drop("page_id"), note="load of fetched pages")
+
+
 def quarantine_summary(user_feed: DataFrame, message_feed: DataFrame) -> DataFrame:
     """Dry run of the load's rejection rules: rows set aside per table and reason."""
     feeds = prepare_feeds(user_feed, message_feed)
@@ -392,6 +405,12 @@ def incremental_load_job(spark: SparkSession, tables: str) -> DataFrame:
     return apply_load(store, t.user_feed(), t.message_feed())
 
 
+def load_feed_pages_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Load fetched pages into a store that starts as the folder's stored tables."""
+    store = store_from_folder(spark, tables, "page-load")
+    return load_pages(store, TableFolder(spark, tables).feed_pages())
+
+
 def load_quarantine_summary_job(spark: SparkSession, tables: str) -> DataFrame:
     """Rows the next load would set aside, per table and reason; writes nothing."""
     t = TableFolder(spark, tables)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedsync.plans import loads
 from feedsync.session import scratch_path
@@ -137,3 +138,15 @@ def test_progress_survives_other_jobs(spark):
     maintenance.compact_store(store)
     assert store.snapshot().manifest.progress[replay.PROGRESS_KEY] == mark
     assert store.counts()["messages"] == store.read("messages").count()
+
+
+def test_pages_load_once(spark):
+    folder = table_dir("odd")
+    t, store = _store(spark, folder)
+    before = store.counts()
+    pages = t.feed_pages()
+    first = {r["table_name"]: r for r in loads.load_pages(store, pages).collect()}
+    assert all(first[name]["total"] == before[name] + first[name]["inserted"] for name in before)
+    assert first["messages"]["inserted"] > 0 and first["users"]["inserted"] + first["users"]["updated"] > 0
+    again = loads.load_pages(store, pages.unionByName(pages.withColumn("page_id", F.col("page_id") + 10**6)))
+    assert [(r["inserted"], r["updated"]) for r in again.collect()] == [(0, 0)] * 3
