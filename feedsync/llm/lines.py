@@ -4,8 +4,8 @@ Winnowing: every window of three lines picks the smallest of their hashes as its
 fingerprint, so any repeated run of three lines or more shares one with its first copy.
 Fingerprints found in more than one place mark the candidates. These are extended both ways
 to the whole windows around them, and a window that stood earlier, in a document with a
-smaller id or further up in the same one, goes. Lines of 300 characters or more are windows
-of their own.
+smaller id or further up in the same one, goes. Lines of 300 characters or of more than 50
+words are windows of their own.
 """
 
 from __future__ import annotations
@@ -17,16 +17,23 @@ from feedsync.llm.tables import prepare_session, read_table, stored
 
 RUN = 3
 LONG_LINE = 300
+MANY_WORDS = 50
 
 KEY = ["doc_id", "text_key"]
 
 
 def _windows(texts: DataFrame) -> DataFrame:
     """Start, length, hash and fingerprint (with its line) of every window."""
+
+    def is_long(line):
+        # Only lines that have room for so many words are split.
+        wordy = (F.length(line) > 2 * MANY_WORDS) & (F.size(F.split(F.trim(line), " +")) > MANY_WORDS)
+        return (F.length(line) >= LONG_LINE) | wordy
+
     hashed = texts.select(
         *KEY,
         F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
-        F.transform("lines", lambda line: F.length(line)).alias("lengths"),
+        F.transform("lines", is_long).alias("long"),
     )
     runs = F.expr(
         f"""if(size(hashes) < {RUN}, array(), transform(sequence(0, size(hashes) - {RUN}), i -> named_struct(
@@ -35,7 +42,7 @@ def _windows(texts: DataFrame) -> DataFrame:
             'at', i + array_position(slice(hashes, i + 1, {RUN}), array_min(slice(hashes, i + 1, {RUN}))) - 1)))"""
     )
     single = F.expr(
-        f"""transform(filter(sequence(0, size(hashes) - 1), i -> lengths[i] >= {LONG_LINE}), i -> named_struct(
+        """transform(filter(sequence(0, size(hashes) - 1), i -> long[i]), i -> named_struct(
             'start', i, 'size', 1, 'hash', hashes[i], 'least', hashes[i], 'at', CAST(i AS LONG)))"""
     )
     return hashed.select(*KEY, F.explode(runs).alias("w")).unionByName(

@@ -14,7 +14,7 @@ def brute_force(rows):
         for k in range(len(own) - lines.RUN + 1):
             yield k, tuple(own[k : k + lines.RUN])
         for k, line in enumerate(own):
-            if len(line) >= lines.LONG_LINE:
+            if len(line) >= lines.LONG_LINE or len(line.split()) > lines.MANY_WORDS:
                 yield k, (line,)
 
     first = {}
@@ -50,6 +50,14 @@ def test_equals_brute_force(spark):
     assert sum(row[3] for row in found) > 100
 
 
+def test_single_lines_of_many_words_go(spark):
+    words = [f"w{k}" for k in range(51)]
+    rows = [(1, " ".join(words)), (2, "own\n" + " ".join(words)), (3, " ".join(words[:50])), (4, "own\n" + " ".join(words[:50]))]
+    found = lines.without_repeated_lines(frame(spark, rows)).orderBy("doc_id").collect()
+    assert [row["n_removed"] for row in found] == [0, 1, 0, 0]
+    assert found[1]["text"] == "own"
+
+
 def test_other_columns_stay(spark):
     rows = spark.createDataFrame([(1, "a\nb\nc", 5, 6, [1])], "doc_id long, text string, start int, size int, hash array<int>")
     found = lines.without_repeated_lines(rows).first()
