@@ -36,7 +36,7 @@ from feedsync.operators import changes
 from feedsync.operators.dedupe import latest_per_key
 from feedsync.operators.ids import assign_dense_ids, next_id_base
 from feedsync.operators.normalize import message_columns, normalize_users, subscription_columns
-from feedsync.schemas import USER_ATTRIBUTES, USERS
+from feedsync.schemas import MESSAGES, USER_ATTRIBUTES, USERS
 from feedsync.session import scratch_path
 from feedsync.sources.pages import page_records
 from feedsync.sources.store import TABLE_NAMES, Store
@@ -53,9 +53,10 @@ class LoadInterrupted(RuntimeError):
 class PreparedFeeds:
     """The feeds after normalisation, rejection and de-duplication."""
 
+    documents: DataFrame  # the kept document per user_key; users and subscriptions derive from it
     users: DataFrame  # one row per user_key, normalised columns
     subscriptions: DataFrame  # one row per exact (user_key, created_at) of kept documents
-    messages: DataFrame  # one row per message_id, all fields parsed
+    messages: DataFrame  # records with all fields parsed, repeated ids included
     rejected_users: DataFrame
     rejected_subscriptions: DataFrame
     rejected_messages: DataFrame
@@ -117,14 +118,26 @@ def prepare_feeds(
             F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in fields]),
         ).alias("reason"),
     )
-    kept_msgs = latest_per_key(
-        typed.where(~incomplete), ["message_id"], ["fetched_at"], earliest=True
-    ).select(*fields)
     return PreparedFeeds(
-        kept_users, kept_subs, kept_msgs, rejected_users, rejected_subscriptions, rejected_messages
+        kept_docs,
+        kept_users,
+        kept_subs,
+        typed.where(~incomplete),
+        rejected_users,
+        rejected_subscriptions,
+        rejected_messages,
     )
 
 
+def unseen_messages(messages: DataFrame, stored_messages: DataFrame) -> DataFrame:
+    """The earliest delivered record of each message id that isn't stored.
+
+    Stored ids go first: most of a feed is stored already, so little is left to de-duplicate.
+    """
+    fresh = changes.new_messages(messages, stored_messages)
+    return latest_per_key(fresh, ["message_id"], ["fetched_at"], earliest=True).select(*MESSAGES.fieldNames())
+
+
 def _subscriptions_of(docs: DataFrame) -> DataFrame:
     """Flat subscription rows of already-normalised documents that still carry the list."""
     exploded = docs.select("user_key", F.explode("subscription").alias("sub"))
@@ -276,7 +289,7 @@ def apply_load(
     snap = store.snapshot()
     tag = f"v{snap.version + 1}"
     feeds = prepare_feeds(user_feed, message_feed, source_id)
-    kept = [feeds.users.persist(), feeds.subscriptions.persist(), feeds.messages.persist()]
+    kept = [feeds.documents.persist(), feeds.subscriptions.persist()]
     stored_users, stored_subs, stored_msgs = snap.users(), snap.subscriptions(), snap.messages()
     tables = {t: snap.segments(t) for t in snap.manifest.tables}
     stats = dict(snap.manifest.stats)
@@ -329,7 +342,7 @@ def apply_load(
 
         # Messages: inserts only.
         path = store.write_segment(
-            changes.new_messages(feeds.messages, stored_msgs), "messages", f"{tag}-insert"
+            unseen_messages(feeds.messages, stored_msgs), "messages", f"{tag}-insert"
         )
         inserted["messages"] = store.segment_rows(path, "messages")
         if inserted["messages"]:

@@ -150,3 +150,15 @@ def test_pages_load_once(spark):
     assert first["messages"]["inserted"] > 0 and first["users"]["inserted"] + first["users"]["updated"] > 0
     again = loads.load_pages(store, pages.unionByName(pages.withColumn("page_id", F.col("page_id") + 10**6)))
     assert [(r["inserted"], r["updated"]) for r in again.collect()] == [(0, 0)] * 3
+
+
+def test_kept_documents_are_read_once(spark):
+    t = TableFolder(spark, table_dir("sf0.001"))
+    feeds = loads.prepare_feeds(t.user_feed(), t.message_feed())
+    feeds.documents.persist()
+    try:
+        for derived in (feeds.users, feeds.subscriptions):
+            plan = derived._jdf.queryExecution().withCachedData().toString()
+            assert "InMemoryRelation" in plan and "parquet" not in plan.split("InMemoryRelation")[0]
+    finally:
+        feeds.documents.unpersist()
