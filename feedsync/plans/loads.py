@@ -411,17 +411,22 @@ def initial_load_job(spark: SparkSession, tables: str) -> DataFrame:
     return apply_load(store, t.user_feed(), t.message_feed(), note="initial load")
 
 
-def incremental_load_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Load both feeds into a store that starts as the folder's stored tables."""
+def incremental_load_job(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """Load both feeds into the lasting store at ``store``, so that repeated runs add up.
+
+    Without one, a new store starts as the folder's stored tables.
+    """
     t = TableFolder(spark, tables)
-    store = store_from_folder(spark, tables, "incremental-load")
-    return apply_load(store, t.user_feed(), t.message_feed())
+    target = Store.opened(spark, store) if store else store_from_folder(spark, tables, "incremental-load")
+    return apply_load(target, t.user_feed(), t.message_feed())
 
 
-def load_feed_pages_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Load fetched pages into a store that starts as the folder's stored tables."""
-    store = store_from_folder(spark, tables, "page-load")
-    return load_pages(store, TableFolder(spark, tables).feed_pages())
+def load_feed_pages_job(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """Load fetched pages into the lasting store at ``store``, or into a new one that starts
+    as the folder's stored tables.
+    """
+    target = Store.opened(spark, store) if store else store_from_folder(spark, tables, "page-load")
+    return load_pages(target, TableFolder(spark, tables).feed_pages())
 
 
 def load_quarantine_summary_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -109,6 +109,16 @@ class Store:
         store._write_manifest(Manifest(version=0, tables=initial, note="created", stats=stats))
         return store
 
+    @classmethod
+    def opened(cls, spark: SparkSession, root: str) -> "Store":
+        """The store at ``root``, created empty if there is none."""
+        store = cls(spark, root)
+        try:
+            store.latest_version()
+        except FileNotFoundError:
+            return cls.create(spark, root)
+        return store
+
     @classmethod
     def from_tables(cls, spark: SparkSession, root: str, users: str, subscriptions: str, messages: str) -> "Store":
         """Start a store from existing Parquet tables, without copying them."""

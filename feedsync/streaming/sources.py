@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedsync.session import join_path, local_path, use_utc
+from feedsync.session import join_path, use_utc
 from feedsync.sources.tables import INPUT_SCHEMAS
 
 
@@ -23,8 +21,9 @@ def table_stream(
     use_utc(spark)
     schema: StructType = INPUT_SCHEMAS[name]
     target = join_path(folder, f"{name}.parquet")
-    local = local_path(target)
-    if local is not None and os.path.isfile(local):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isFile():
         # The file source watches folders; a glob selects the single file.
         target = join_path(folder, f"{name}[.]parquet")
     reader = spark.readStream.schema(schema)

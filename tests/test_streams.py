@@ -158,3 +158,26 @@ def test_user_stream_keeps_split_runs_and_late_files(spark):
     version = store.snapshot().version
     apply(batch("Eve", hour=7), 3)  # a batch id applied before
     assert store.snapshot().version == version
+
+
+def test_jobs_take_up_only_what_landed_since(spark):
+    from feedsync.schemas import FEED_PAGES
+
+    # Messages and pages are made up for the test.
+    at = dt.datetime(2024, 1, 1, 1, 5)
+    messages = [("2024-01-01T00:00:00Z", "hi", "2", str(k), "3", at) for k in range(4)]
+    pages = [(k, "messages", "u", at, 200, '[{"id": "%d"}]' % k) for k in range(4)]
+    tables, store = scratch_path(spark, "landing"), scratch_path(spark, "lasting-store")
+    daily, landed = scratch_path(spark, "lasting-daily"), scratch_path(spark, "lasting-pages")
+    found = []
+    for k in (0, 2, 4):
+        if k < 4:
+            for name, rows, schema in (("message_feed", messages, MESSAGE_FEED), ("feed_pages", pages, FEED_PAGES)):
+                # The second delivery repeats a row of the first.
+                part = spark.createDataFrame(rows[max(0, k - 1) : k + 2] if name == "message_feed" else rows[k : k + 2], schema)
+                part.coalesce(1).write.mode("append").parquet(join_path(tables, f"{name}.parquet"))
+        added = sorted(r["message_id"] for r in streams.stream_message_ingest_job(spark, tables, store).collect())
+        days = [r["messages"] for r in streams.stream_daily_message_counts_job(spark, tables, daily).collect()]
+        records = {r["feed"]: r["records"] for r in streams.stream_page_ingest_job(spark, tables, landed).collect()}
+        found.append((added, days, records["messages"]))
+    assert found == [([0, 1], [2], 2), ([2, 3], [4], 4), ([], [4], 4)]
