@@ -8,8 +8,10 @@ one, never a mix, and a load stopped before it publishes leaves the store unchan
 
 Manifests are small JSON files ``<root>/_manifests/v<n>.json`` written through the
 Hadoop FileSystem API of the session, so they work on any file system Spark reads.
-Publishing version ``n`` creates that file only if it does not exist yet, so two
-writers racing for the same version cannot both succeed. A manifest also records
+Publishing version ``n`` creates that file only if it does not exist yet. Where renaming
+refuses an existing name (local disks, HDFS), two writers racing for the same version
+cannot both succeed; object stores that rename by copying don't promise that, so give a
+store there one writer at a time. A manifest also records
 each table's row count and the largest user id, so a load needs no counting pass
 over the tables it did not change.
 
