@@ -4,8 +4,8 @@ Winnowing: every window of three lines picks the smallest of their hashes as its
 fingerprint, so any repeated run of three lines or more shares one with its first copy.
 Fingerprints found in more than one place mark the candidates. These are extended both ways
 to the whole windows around them, and a window that stood earlier, in a document with a
-smaller id or further up in the same one, goes. Lines of 300 characters or of more than 50
-words are windows of their own.
+smaller id or further up in the same one, goes. One or two lines that hold 300 characters or
+more than 50 words are windows of their own.
 """
 
 from __future__ import annotations
@@ -16,38 +16,39 @@ from pyspark.sql import functions as F
 from feedsync.llm.tables import prepare_session, read_table, stored
 
 RUN = 3
-LONG_LINE = 300
+LONG_PASSAGE = 300
 MANY_WORDS = 50
+# Words are parted by any white space, also that outside ASCII.
+WORD = r"(?U)\S+"
 
 KEY = ["doc_id", "text_key"]
 
 
 def _windows(texts: DataFrame) -> DataFrame:
     """Start, length, hash and fingerprint (with its line) of every window."""
-
-    def is_long(line):
-        # Only lines that have room for so many words are split.
-        wordy = (F.length(line) > 2 * MANY_WORDS) & (F.size(F.split(F.trim(line), " +")) > MANY_WORDS)
-        return (F.length(line) >= LONG_LINE) | wordy
-
-    hashed = texts.select(
+    counted = texts.select(
         *KEY,
         F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
-        F.transform("lines", is_long).alias("long"),
-    )
-    runs = F.expr(
-        f"""if(size(hashes) < {RUN}, array(), transform(sequence(0, size(hashes) - {RUN}), i -> named_struct(
-            'start', i, 'size', {RUN}, 'hash', xxhash64(slice(hashes, i + 1, {RUN})),
-            'least', array_min(slice(hashes, i + 1, {RUN})),
-            'at', i + array_position(slice(hashes, i + 1, {RUN}), array_min(slice(hashes, i + 1, {RUN}))) - 1)))"""
+        F.transform("lines", lambda line: F.length(line)).alias("chars"),
+        F.transform("lines", lambda line: F.regexp_count(line, F.lit(WORD))).alias("words"),
     )
-    single = F.expr(
-        """transform(filter(sequence(0, size(hashes) - 1), i -> long[i]), i -> named_struct(
-            'start', i, 'size', 1, 'hash', hashes[i], 'least', hashes[i], 'at', CAST(i AS LONG)))"""
-    )
-    return hashed.select(*KEY, F.explode(runs).alias("w")).unionByName(
-        hashed.select(*KEY, F.explode(single).alias("w"))
-    ).select(*KEY, "w.*")
+
+    def is_long(start: str, size: int) -> str:
+        chars, words = (" + ".join(f"{of}[{start} + {k}]" for k in range(size)) for of in ("chars", "words"))
+        return f"({chars} >= {LONG_PASSAGE} OR {words} > {MANY_WORDS})"
+
+    def windows(size: int, chosen: str) -> str:
+        own = f"slice(hashes, i + 1, {size})"
+        return f"""transform(
+            filter(sequence(0, size(hashes) - 1), i -> i + {size} <= size(hashes) AND {chosen}),
+            i -> named_struct('start', i, 'size', {size}, 'hash', xxhash64({own}), 'least', array_min({own}),
+                'at', i + array_position({own}, array_min({own})) - 1))"""
+
+    # A window whose lines all lie in shorter windows needs no entry: where it repeats, so do they.
+    single = windows(1, is_long("i", 1))
+    double = windows(2, f"{is_long('i', 2)} AND NOT ({is_long('i', 1)} AND {is_long('i + 1', 1)})")
+    run = windows(RUN, f"NOT ({is_long('i', 2)} AND {is_long('i + 1', 2)})")
+    return counted.select(*KEY, F.explode(F.expr(f"concat({single}, {double}, {run})")).alias("w")).select(*KEY, "w.*")
 
 
 def _more_than_one(columns: list[str]):

@@ -13,9 +13,11 @@ def brute_force(rows):
         own = text.split("\n")
         for k in range(len(own) - lines.RUN + 1):
             yield k, tuple(own[k : k + lines.RUN])
-        for k, line in enumerate(own):
-            if len(line) >= lines.LONG_LINE or len(line.split()) > lines.MANY_WORDS:
-                yield k, (line,)
+        for size in (1, 2):
+            for k in range(len(own) - size + 1):
+                passage = own[k : k + size]
+                if sum(map(len, passage)) >= 300 or len(" ".join(passage).split()) > 50:
+                    yield k, tuple(passage)
 
     first = {}
     for i, text in sorted((i, t) for i, t in rows if i is not None and t is not None):
@@ -43,6 +45,11 @@ def test_equals_brute_force(spark):
         a = rng.randrange(10)
         own = [*(f"line {k} {n}" for n in range(rng.randrange(4))), *common[a : a + rng.randrange(6)], "end", *common[:3]]
         rows.append((20_000 + k, "\n".join(own * rng.randint(1, 2))))
+    # Lines of which one, two or three in a row make a long passage.
+    wordy = [rng.choice([" ", "\t", "\u3000"]).join([f"w{k}"] * rng.choice([5, 20, 27, 40, 60])) for k in range(30)]
+    for k in range(80):
+        parts = [[f"own {k} {n}", *wordy[a : a + rng.randint(1, 3)]] for n, a in enumerate(rng.choices(range(30), k=4))]
+        rows.append((21_000 + k, "\n".join(sum(parts, []))))
     rows += [(None, rows[-1][1]), (30_000, None), rows[-2]]
     found = lines.without_repeated_lines(frame(spark, rows)).select("doc_id", "text", "n_lines", "n_removed")
     found = sorted(map(tuple, found.collect()), key=str)
@@ -58,6 +65,14 @@ def test_single_lines_of_many_words_go(spark):
     assert found[1]["text"] == "own"
 
 
+def test_passages_of_many_words_on_two_lines_go(spark):
+    first, second = " ".join(f"a{k}" for k in range(25)), "\t".join(f"b{k}" for k in range(26))
+    rows = [(1, f"{first}\n{second}"), (2, f"own\n{first}\n{second}\nend"), (3, f"{second}\n{first}")]
+    found = lines.without_repeated_lines(frame(spark, rows)).orderBy("doc_id").collect()
+    assert [row["n_removed"] for row in found] == [0, 2, 0]
+    assert found[1]["text"] == "own\nend"
+
+
 def test_other_columns_stay(spark):
     rows = spark.createDataFrame([(1, "a\nb\nc", 5, 6, [1])], "doc_id long, text string, start int, size int, hash array<int>")
     found = lines.without_repeated_lines(rows).first()
