@@ -21,7 +21,7 @@ from feedsync.streaming.counts import daily_distinct_messages, hourly_counts_lat
 from feedsync.streaming.coverage import uncovered_stream
 from feedsync.streaming.ingest import append_new_messages, upsert_users
 from feedsync.streaming.pages import landed_records, page_log, page_summary
-from feedsync.streaming.sources import append_epoch, latest_by_key, table_stream
+from feedsync.streaming.sources import append_epoch, latest_by_key, sum_by_key, table_stream
 
 # Files that a micro-batch reads at most.
 BATCH_FILES = 1000
@@ -91,14 +91,14 @@ def stream_daily_message_counts_job(spark: SparkSession, tables: str, work: str
 def stream_hourly_counts_late_bounded_job(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Hourly counts of records fetched within 48 hours of their send time."""
     work = work or scratch_path(spark, "stream-hourly")
-    out = join_path(work, "result")
+    # Not "result" and "checkpoint": folders of earlier versions hold running totals there.
+    out = join_path(work, "batch-counts")
     _run(
-        hourly_counts_late_bounded(table_stream(spark, tables, "message_feed", BATCH_FILES))
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda df, epoch: append_epoch(df, epoch, out))
-        .option("checkpointLocation", join_path(work, "checkpoint"))
+        table_stream(spark, tables, "message_feed", BATCH_FILES)
+        .writeStream.foreachBatch(lambda df, epoch: append_epoch(hourly_counts_late_bounded(df), epoch, out))
+        .option("checkpointLocation", join_path(work, "batch-checkpoint"))
     )
-    return latest_by_key(spark, out, ["hour_start"], ["messages"])
+    return sum_by_key(spark, out, ["hour_start"], "messages")
 
 
 def stream_uncovered_messages_job(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:

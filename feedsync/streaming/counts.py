@@ -36,24 +36,19 @@ def daily_distinct_messages(message_feed: DataFrame) -> DataFrame:
     )
 
 
-def hourly_counts_late_bounded(
-    message_feed: DataFrame, max_delay_hours: int = 48, slack_hours: int = 24
-) -> DataFrame:
+def hourly_counts_late_bounded(message_feed: DataFrame, max_delay_hours: int = 48) -> DataFrame:
     """Hourly counts of records that arrived within ``max_delay_hours`` of their send time.
 
-    No record of hour H can count once fetches have passed H's end by that delay, so the
-    hour is final and its state can go. The watermark follows send times, which may run
-    ahead of the fetches (clock skew) while files may arrive out of fetch order;
-    ``slack_hours`` is how much of both together is allowed for before an hour is closed.
-    Emit in update mode.
+    Meant for one micro-batch at a time; the counts of all batches add up to the result. No
+    record of hour H can count once fetches have passed H's end by that delay, so the hour is
+    final. Nothing is kept between batches, so neither send times ahead of their fetch nor
+    files out of fetch order cost other records their place.
     """
     kept = valid_id_and_time(message_feed).where(
         F.col("fetched_at") <= F.col("created_at") + F.make_interval(hours=F.lit(max_delay_hours))
     )
-    hour = F.window("created_at", "1 hour")
     return (
-        kept.withWatermark("created_at", f"{max_delay_hours + slack_hours} hours")
-        .groupBy(hour)
+        kept.groupBy(F.window("created_at", "1 hour"))
         .agg(F.count(F.lit(1)).alias("messages"))
         .select(F.col("window.start").alias("hour_start"), "messages")
     )

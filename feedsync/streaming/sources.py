@@ -33,10 +33,11 @@ def table_stream(
 
 
 def append_epoch(df: DataFrame, epoch_id: int, out: str) -> None:
-    """foreachBatch sink for update-mode results: append the batch tagged with its epoch.
+    """foreachBatch sink for results by key: append the batch tagged with its epoch.
 
-    A replayed epoch writes the same rows again, so readers take, per key, the rows of
-    the highest epoch (see :func:`latest_by_key`), which makes the sink idempotent.
+    A replayed epoch writes the same rows again. Readers take, per key, the rows of the
+    highest epoch (:func:`latest_by_key`) or each epoch's once (:func:`sum_by_key`), which
+    makes the sink idempotent.
     """
     df.withColumn("epoch", F.lit(epoch_id).cast("bigint")).write.mode("append").parquet(out)
 
@@ -46,3 +47,9 @@ def latest_by_key(spark: SparkSession, out: str, key: list[str], values: list[st
     rows = spark.read.parquet(out)
     packed: Column = F.max(F.struct("epoch", *values)).alias("latest")
     return rows.groupBy(*key).agg(packed).select(*key, *[F.col(f"latest.{v}").alias(v) for v in values])
+
+
+def sum_by_key(spark: SparkSession, out: str, key: list[str], value: str) -> DataFrame:
+    """The sum of every key's values over the epochs, each of which wrote its own part of it."""
+    once = spark.read.parquet(out).groupBy("epoch", *key).agg(F.max(value).alias(value))
+    return once.groupBy(*key).agg(F.sum(value).alias(value))

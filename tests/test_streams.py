@@ -106,9 +106,9 @@ def test_message_stream_restart_appends_each_id_once(spark):
     assert store.counts()["messages"] == 3
 
 
-def test_hourly_stream_counts_open_hours_and_forgets_closed_ones(spark):
+def test_hourly_stream_counts_open_hours_and_keeps_no_state(spark):
     from feedsync.streaming.counts import hourly_counts_late_bounded
-    from feedsync.streaming.sources import append_epoch, latest_by_key
+    from feedsync.streaming.sources import append_epoch, sum_by_key
 
     # Feed records below are made up for the test. They arrive out of fetch order.
     t0 = dt.datetime(2024, 1, 1, 10, 5)
@@ -123,18 +123,38 @@ def test_hourly_stream_counts_open_hours_and_forgets_closed_ones(spark):
     landing = scratch_path(spark, "hourly-landing")
     work = scratch_path(spark, "hourly-work")
     out = join_path(work, "result")
-    kept = []
+
+    def write(df, epoch):
+        for _ in range(2):  # as if every batch was replayed
+            append_epoch(hourly_counts_late_bounded(df), epoch, out)
+
     for k, rows in enumerate(batches):
         spark.createDataFrame(rows, MESSAGE_FEED).coalesce(1).write.parquet(join_path(landing, f"part{k}"))
         source = spark.readStream.schema(MESSAGE_FEED).option("recursiveFileLookup", "true").parquet(landing)
-        q = (hourly_counts_late_bounded(source).writeStream.outputMode("update")
-             .foreachBatch(lambda df, e: append_epoch(df, e, out))
-             .option("checkpointLocation", join_path(work, "ckpt")).start())
+        q = source.writeStream.foreachBatch(write).option("checkpointLocation", join_path(work, "ckpt")).start()
         streams.drain(q)
-        kept.append(q.lastProgress["stateOperators"][0]["numRowsTotal"])
-    found = {r["hour_start"]: r["messages"] for r in latest_by_key(spark, out, ["hour_start"], ["messages"]).collect()}
+        assert q.lastProgress["stateOperators"] == []
+    found = {r["hour_start"]: r["messages"] for r in sum_by_key(spark, out, ["hour_start"], "messages").collect()}
     assert found == {dt.datetime(2024, 1, 1, 10): 3, dt.datetime(2024, 1, 3, 1): 1, dt.datetime(2024, 1, 20): 2}
-    assert (kept[2], kept[-1]) == (2, 1)
+
+
+def test_hourly_counts_do_not_depend_on_the_batches(spark, monkeypatch):
+    # Feed records below are made up for the test. The first was sent months ahead of its fetch.
+    at = dt.datetime(2024, 1, 1, 10, 5)
+    sent = ["2024-06-01T00:00:00Z", "2024-01-01T10:00:00Z", "2024-01-01T10:01:00Z", "2023-12-30T10:00:00Z"]
+    tables, work = scratch_path(spark, "ahead-landing"), scratch_path(spark, "ahead-work")
+    monkeypatch.setattr(streams, "BATCH_FILES", 1)
+
+    def land(times):
+        for k, time in enumerate(times):
+            rows = spark.createDataFrame([(time, "m", "2", str(k), "3", at)], MESSAGE_FEED)
+            rows.coalesce(1).write.mode("append").parquet(join_path(tables, "message_feed.parquet"))
+        found = streams.stream_hourly_counts_late_bounded_job(spark, tables, work).collect()
+        return {r["hour_start"]: r["messages"] for r in found}
+
+    first = {dt.datetime(2024, 6, 1): 1, dt.datetime(2024, 1, 1, 10): 2}
+    assert land(sent) == first
+    assert land(["2024-01-01T09:00:00Z"]) == first | {dt.datetime(2024, 1, 1, 9): 1}
 
 
 def test_user_stream_keeps_split_runs_and_late_files(spark):
