@@ -59,7 +59,7 @@ def _is_side(name: str, more: str, in_article: bool) -> bool:
         return False
     given = [label for found in NAMES.findall(more) for label in "".join(found).lower().split()]
     if name == "article":
-        return any(label.startswith("comment") for label in given)  # readers' comments are often articles too
+        return any(label.startswith(("comment", "related")) for label in given)  # these are often articles too
     # A layout "with-sidebar" isn't the sidebar.
     own = (label for label in given if not label.startswith(("has-", "with-", "no-")))
     return any(word in SIDE_NAMES for label in own for word in re.split("[_-]", label))
@@ -69,7 +69,7 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
     """The page's lines of text in order, and whether each can belong to an article."""
     lines: list[tuple[str, int, bool, bool]] = []
     parts: list[str] = []
-    linked = main = side_depth = links = 0
+    linked = main = side_depth = side_main = links = 0
     side = ""
     any_main = False
 
@@ -104,18 +104,26 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
             links = 0 if closes else 1
         if name in EMPTY or tag["more"].endswith("/") and name not in BLOCKS:
             continue
+        if side == "p" and not closes and name in BLOCKS:
+            side = ""  # a paragraph ends where the next block starts
         if side:
             if name == side:
                 side_depth += -1 if closes else 1
                 if not side_depth:
                     side = ""
-            elif closes and name in ("body", "html", *MAIN_ELEMENTS):
-                side = ""  # the element was never closed
+                continue
+            if name in MAIN_ELEMENTS and (side_main or not closes):
+                side_main += -1 if closes else 1  # comments and teasers don't mark the page's article
+                continue
+            if not closes or name not in ("body", "html", *MAIN_ELEMENTS):
+                continue
+            side = ""  # the element was never closed
         elif not closes and _is_side(name, tag["more"], main > 0):
-            side, side_depth = name, 1
+            side, side_depth, side_main = name, 1, 0
+            continue
         if name in MAIN_ELEMENTS:
             main = max(0, main + (-1 if closes else 1))
-            any_main = True
+            any_main = any_main or not closes
     add(html[at:])
     end_line()
     return [
