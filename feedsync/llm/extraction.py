@@ -2,8 +2,8 @@
 
 Markup is stripped into lines, one per block element. Text lengths are summed over sliding
 windows of lines; the text surges where an article begins and dives where it ends. Lines of
-menus, adverts, forms and the like count as empty, and so do lines that are mostly links.
-Where a page marks its article, lines outside it are empty too.
+menus, adverts, forms and the like are left out first; lines that are mostly links count as
+empty. Where a page marks its article, the article's lines are the text, however short.
 """
 
 from __future__ import annotations
@@ -65,8 +65,8 @@ def _is_side(name: str, more: str, in_article: bool) -> bool:
     return any(word in SIDE_NAMES for label in own for word in re.split("[_-]", label))
 
 
-def page_lines(html: str) -> list[tuple[str, bool]]:
-    """The page's lines of text in order, and whether each can belong to an article."""
+def page_lines(html: str) -> tuple[list[tuple[str, bool]], bool]:
+    """The lines that can belong to an article, with whether each is text, and whether the page marks its article."""
     lines: list[tuple[str, int, bool, bool]] = []
     parts: list[str] = []
     linked = main = side_depth = side_main = links = 0
@@ -127,14 +127,17 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
     add(html[at:])
     end_line()
     return [
-        (text, not aside and (in_main or not any_main) and 2 * link_chars <= len(text))
+        (text, 2 * link_chars <= len(text))
         for text, link_chars, aside, in_main in lines
-    ]
+        if not aside and (in_main or not any_main)
+    ], any_main
 
 
 def main_text(html: str | None) -> str:
     """The article's lines, joined by newlines; empty if the page has none."""
-    lines = page_lines(html or "")
+    lines, marked = page_lines(html or "")
+    if marked:
+        return "\n".join(text for text, usable in lines if usable)
     lengths = [len(text) if usable else 0 for text, usable in lines]
     # A stretch runs from a surge, where text follows an empty window, to the next empty window.
     stretches: list[list[int]] = []
