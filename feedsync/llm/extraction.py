@@ -3,7 +3,8 @@
 Markup is stripped into lines, one per block element. Text lengths are summed over sliding
 windows of lines; the text surges where an article begins and dives where it ends. Lines of
 menus, adverts, forms and the like are left out first; lines that are mostly links count as
-empty. Where a page marks its article, the article's lines are the text, however short.
+empty, headings aside. Where a page marks its article, the article's lines are the text, however
+short and linked.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ BLOCKS = set(
     "footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td "
     "tfoot th thead tr ul".split()
 )
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 SIDE_ELEMENTS = set("nav footer aside form header menu button dialog".split())
 SIDE_NAMES = set(
@@ -67,17 +69,17 @@ def _is_side(name: str, more: str, in_article: bool) -> bool:
 
 def page_lines(html: str) -> tuple[list[tuple[str, bool]], bool]:
     """The lines that can belong to an article, with whether each is text, and whether the page marks its article."""
-    lines: list[tuple[str, int, bool, bool]] = []
+    lines: list[tuple[str, bool, bool, bool]] = []
     parts: list[str] = []
     linked = main = side_depth = side_main = links = 0
     side = ""
-    any_main = False
+    any_main = heading = False
 
     def end_line() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            lines.append((text, linked, bool(side), main > 0))
+            lines.append((text, heading or 2 * linked <= len(text), bool(side), main > 0))
         parts.clear()
         linked = 0
 
@@ -100,6 +102,8 @@ def page_lines(html: str) -> tuple[list[tuple[str, bool]], bool]:
             parts.append(" ")
         elif name in BLOCKS or name == "button":
             end_line()
+        if name in HEADINGS:
+            heading = not closes
         if name == "a":
             links = 0 if closes else 1
         if name in EMPTY or tag["more"].endswith("/") and name not in BLOCKS:
@@ -126,18 +130,14 @@ def page_lines(html: str) -> tuple[list[tuple[str, bool]], bool]:
             any_main = any_main or not closes
     add(html[at:])
     end_line()
-    return [
-        (text, 2 * link_chars <= len(text))
-        for text, link_chars, aside, in_main in lines
-        if not aside and (in_main or not any_main)
-    ], any_main
+    return [(text, usable) for text, usable, aside, in_main in lines if not aside and (in_main or not any_main)], any_main
 
 
 def main_text(html: str | None) -> str:
     """The article's lines, joined by newlines; empty if the page has none."""
     lines, marked = page_lines(html or "")
     if marked:
-        return "\n".join(text for text, usable in lines if usable)
+        return "\n".join(text for text, _ in lines)
     lengths = [len(text) if usable else 0 for text, usable in lines]
     # A stretch runs from a surge, where text follows an empty window, to the next empty window.
     stretches: list[list[int]] = []
