@@ -2,8 +2,8 @@
 
 Both tokenizers see each text with a space before it. Tokens that begin with a space and
 start at the same byte in both are anchors: no token crosses them, so they part a document
-into windows of a word or so, which can be aligned one by one. The same few windows make up
-most of a corpus; each pair of id sequences is aligned once and then remembered.
+into windows of a word or so, which can be aligned one by one. The same windows come up again and
+again; of a batch of documents, each different pair of id sequences is aligned once.
 
 Counts over the corpus go through blocks of documents. A block lists each pair of ids once,
 with the number of its documents that link them, gets the corpus-wide counts of just these
@@ -16,6 +16,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +26,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from feedsync.llm.stretches import StretchEncoder, byte_characters, encoder_of, share_tokenizer
+from feedsync.llm.hashing import contains, joined_texts
+from feedsync.llm.stretches import StretchEncoder, byte_characters, encoder_of, runs_of, share_tokenizer
 from feedsync.llm.tables import prepare_session, read_table, stored, texts_of
 
 SPACE = "▁"
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
-# Texts beyond this many characters are cut before a space for the second tokenizer.
-LONG_TEXT = 1 << 16
-WORD_END = re.compile(r"(?<=\S)(?= )")
-
-# Remembered alignments are forgotten beyond this number, which bounds a worker's memory.
-KNOWN_WINDOWS = 400_000
+BYTES_AT_ONCE = 2_000_000
 
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 BLOCKS = (
@@ -80,151 +77,181 @@ def share_pieces(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
-class Pieces:
-    """The second tokenizer: a SentencePiece model that puts a space before each text."""
+class PieceEncoder(StretchEncoder):
+    """Token ids of a SentencePiece model, for texts that begin with the space it would add.
+
+    Where no piece runs on from a word into the next, texts are cut before spaces.
+    """
 
     def __init__(self, model: bytes):
         self.model = SentencePieceProcessor(model_proto=model)
         pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         self.token_bytes = [self._bytes(piece) for piece in pieces]
-        # A piece that runs on into a next word would forbid cutting long texts.
         self.may_cut = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in pieces)
+        self.known, self.known_bytes = {}, 0
 
     @staticmethod
     def _bytes(piece: str) -> bytes:
         byte = BYTE_PIECE.fullmatch(piece)
         return bytes.fromhex(byte[1]) if byte else piece.replace(SPACE, " ").encode()
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        long = [k for k, text in enumerate(texts) if self.may_cut and len(text) > LONG_TEXT]
-        out = self.model.encode(["" if len(text) > LONG_TEXT and self.may_cut else text for text in texts], num_threads=1)
-        for k in long:
-            out[k] = [i for part in self._parts(texts[k]) for i in self.model.encode(part, num_threads=1)]
-        return out
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        begins = np.zeros(len(data), bool)
+        if self.may_cut:
+            begins[1:] = (data[1:] == 0x20) & (data[:-1] != 0x20)
+        return begins
 
-    @staticmethod
-    def _parts(text: str) -> Iterator[str]:
-        """The text in parts that each lack the space the tokenizer adds."""
-        start = 0
-        while found := WORD_END.search(text, start + LONG_TEXT):
-            yield text[start : found.start()]
-            start = found.start() + 1
-        yield text[start:]
-
-
-class Windows(dict):
-    """Aligned windows by their pair of id sequences: number, and by number what they hold."""
-
-    def __init__(self, a_sizes: np.ndarray, b_sizes: np.ndarray):
-        self.a_sizes, self.b_sizes = a_sizes.tolist(), b_sizes.tolist()
-        self.groups: list[str] = []
-        self.n_groups: list[int] = []
-        self.links: list[int] = []
-        self.link_ends: list[int] = []
-
-    def __missing__(self, key: tuple[bytes, bytes]) -> int:
-        a = np.frombuffer(key[0], np.uint32).tolist()
-        b = np.frombuffer(key[1], np.uint32).tolist()
-        i = j = first_a = first_b = 0
-        a_end, b_end = self.a_sizes[a[0]], self.b_sizes[b[0]]
-        groups = []
-        while True:
-            self.links.append(a[i] << 32 | b[j])
-            if a_end == b_end:
-                groups.append(f"{','.join(map(str, a[first_a : i + 1]))}|{','.join(map(str, b[first_b : j + 1]))}")
-                i, j = i + 1, j + 1
-                if i == len(a):
-                    break
-                first_a, first_b = i, j
-                a_end, b_end = a_end + self.a_sizes[a[i]], b_end + self.b_sizes[b[j]]
-            elif a_end < b_end:
-                i += 1
-                a_end += self.a_sizes[a[i]]
-            else:
-                j += 1
-                b_end += self.b_sizes[b[j]]
-        number = self[key] = len(self.groups)
-        self.groups.append(";".join(groups))
-        self.n_groups.append(len(groups))
-        self.link_ends.append(len(self.links))
-        return number
+    def encode_stretches(self, stretches: list[bytes]) -> Iterator[tuple[bytes, list[int]]]:
+        found = self.model.encode([own[1:].decode() for own in stretches], num_threads=1)
+        # The model adds no space to nothing, but one at the end of a text is a token.
+        return ((own, ids or [self.model.piece_to_id(SPACE)]) for own, ids in zip(stretches, found))
+
+
+class Runs:
+    """Ids back to back, cut into runs at the given edges."""
+
+    def __init__(self, ids: np.ndarray, edges: np.ndarray):
+        self.ids, self.edges = ids, edges
+
+    def __len__(self) -> int:
+        return len(self.edges) - 1
+
+    def taken(self, which: np.ndarray) -> Runs:
+        starts, sizes = self.edges[which], np.diff(self.edges)[which]
+        return Runs(self.ids[runs_of(starts, sizes)], np.append(0, np.cumsum(sizes)))
+
+
+def distinct_pairs(a: Runs, b: Runs) -> tuple[np.ndarray, np.ndarray]:
+    """Where each different pair of runs first occurs, and which of these each pair equals."""
+    windows = np.arange(len(a))
+    keys = np.full(len(a.ids) + len(b.ids) + len(a), 0xFFFFFFFF, np.uint32)
+    keys[np.arange(len(a.ids)) + np.repeat(b.edges[:-1] + windows, np.diff(a.edges))] = a.ids
+    keys[np.arange(len(b.ids)) + np.repeat(a.edges[1:] + windows + 1, np.diff(b.edges))] = b.ids
+    ends = (a.edges + b.edges + np.arange(len(a) + 1)) * 4
+    known = pa.Array.from_buffers(pa.large_binary(), len(a), [None, pa.py_buffer(ends), pa.py_buffer(keys)])
+    which = known.dictionary_encode().indices.to_numpy()
+    # Numbers are given in order of appearance, so a new largest one is a new pair.
+    return np.flatnonzero(np.diff(np.maximum.accumulate(which), prepend=-1)), which
 
 
 class Aligner:
     """Tokenises texts both ways and aligns the tokens."""
 
-    def __init__(self, a: StretchEncoder, b: Pieces):
+    def __init__(self, a: StretchEncoder, b: PieceEncoder):
         self.a, self.b = a, b
         to_byte = {character: byte for byte, character in byte_characters().items()}
         vocabulary = a.tokenizer.get_vocab()
         a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             a_bytes[i] = bytes(to_byte[c] for c in token)
-        self.a_bytes = a_bytes
-        self.a_sizes = np.fromiter(map(len, a_bytes), np.int64)
-        self.a_spaced = np.array([own.startswith(b" ") for own in a_bytes])
-        self.b_sizes = np.fromiter(map(len, b.token_bytes), np.int64)
-        self.b_spaced = np.array([own.startswith(b" ") for own in b.token_bytes])
-        self.windows = Windows(self.a_sizes, self.b_sizes)
+        self.a_bytes, self.b_bytes = pa.array(a_bytes, pa.large_binary()), pa.array(b.token_bytes, pa.large_binary())
+        self.a_sizes, self.b_sizes = (pc.binary_length(own).to_numpy() for own in (self.a_bytes, self.b_bytes))
+        self.a_spaced, self.b_spaced = (
+            pc.starts_with(own, " ").to_numpy(zero_copy_only=False) for own in (self.a_bytes, self.b_bytes)
+        )
+        # How each id is written in a group, by whether it ends its side of the group.
+        a_texts = [f"{i}{sign}" for i in range(len(a_bytes)) for sign in ",|"]
+        self.written = pa.array(a_texts + [f"{i}{sign}" for i in range(len(b.token_bytes)) for sign in ",;"], pa.large_binary())
+        self.first_b = len(a_texts)
 
     def _tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids and edges of both tokenizers, and which texts both give back byte for byte."""
         plain = pc.fill_null(texts.cast(pa.large_string()), "")
-        spaced = pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), plain, pa.scalar("", pa.large_string()))
+        nothing = pa.scalar("", pa.large_string())
+        spaced = pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), plain, nothing)
         a_ids, a_edges = self.a.encode(spaced)
-        b_lists = self.b.encode(plain.to_pylist())
-        good = np.zeros(len(texts), bool)
-        for k, (own, b) in enumerate(zip(spaced.cast(pa.large_binary()).to_pylist(), b_lists)):
-            good[k] = (
-                len(own) > 1
-                and b"".join(map(self.b.token_bytes.__getitem__, b)) == own
-                and b"".join(map(self.a_bytes.__getitem__, a_ids[a_edges[k] : a_edges[k + 1]].tolist())) == own
-            )
-        a_counts = np.where(good, np.diff(a_edges), 0)
-        b_counts = np.fromiter((len(b) if ok else 0 for b, ok in zip(b_lists, good)), np.int64, len(good))
-        a_ids = a_ids[np.repeat(good, np.diff(a_edges))]
-        b_ids = np.fromiter((i for b, ok in zip(b_lists, good) if ok for i in b), np.uint32, int(b_counts.sum()))
-        return a_ids, np.append(0, np.cumsum(a_counts)), b_ids, np.append(0, np.cumsum(b_counts)), good
+        b_ids, b_edges = self.b.encode(spaced)
+        whole, offsets = joined_texts(spaced)
+        good = np.diff(offsets) > 1
+        for ids, edges, token_bytes in ((a_ids, a_edges, self.a_bytes), (b_ids, b_edges, self.b_bytes)):
+            back, ends = joined_texts(token_bytes.take(pa.array(ids)))
+            ends = ends[edges]
+            for k in range(len(good)):
+                good[k] &= np.array_equal(back[ends[k] : ends[k + 1]], whole[offsets[k] : offsets[k + 1]])
+        a_counts, b_counts = np.diff(a_edges), np.diff(b_edges)
+        return (
+            a_ids[np.repeat(good, a_counts)],
+            np.append(0, np.cumsum(a_counts * good)),
+            b_ids[np.repeat(good, b_counts)],
+            np.append(0, np.cumsum(b_counts * good)),
+            good,
+        )
+
+    def _aligned(self, a: Runs, b: Runs) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+        """Per window its number of groups, the ends of its links, the links, and its groups in writing."""
+        a_ends, b_ends = np.cumsum(self.a_sizes[a.ids]), np.cumsum(self.b_sizes[b.ids])
+        window_ends = a_ends[a.edges[1:] - 1]
+        a_last, b_last = contains(b_ends, a_ends), contains(a_ends, b_ends)
+        shared = a_ends[a_last]
+        n_groups = np.diff(np.searchsorted(shared, window_ends, "right"), prepend=0)
+        # Between two neighbouring ends of either tokenizer lies one token of each.
+        either = np.sort(np.concatenate([a_ends, b_ends[~b_last]]), kind="stable")
+        left, right = a.ids[np.searchsorted(a_ends, either)], b.ids[np.searchsorted(b_ends, either)]
+        links = left.astype(np.int64) << 32 | right.astype(np.int64)
+        # Written down, a group's first ids come before its second ones.
+        a_group, b_group = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
+        groups = np.arange(len(shared))
+        order = np.empty(len(a.ids) + len(b.ids), np.int64)
+        a_places = np.arange(len(a.ids)) + np.searchsorted(b_group, groups)[a_group]
+        b_places = np.arange(len(b.ids)) + np.searchsorted(a_group, groups, "right")[b_group]
+        order[a_places] = a.ids.astype(np.int64) * 2 + a_last
+        order[b_places] = b.ids.astype(np.int64) * 2 + b_last + self.first_b
+        text, edges = joined_texts(self.written.take(pa.array(order)))
+        cuts = edges[a.edges + b.edges]
+        written = pa.Array.from_buffers(pa.large_binary(), len(a), [None, pa.py_buffer(cuts), pa.py_buffer(text)])
+        return n_groups, np.searchsorted(either, window_ends, "right"), links, written
 
     def align(self, texts: pa.Array) -> tuple[dict[str, np.ndarray], list[str], np.ndarray, np.ndarray]:
-        """Measures and group digests per text, and per link its text and its pair of ids."""
-        if len(self.windows) > KNOWN_WINDOWS:
-            self.windows = Windows(self.a_sizes, self.b_sizes)
-        windows = self.windows
+        """Measures and group digests per text, and per link its text and its pair of ids.
+
+        Texts are taken a few at a time, as the tokens need far more memory than the texts.
+        """
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy())
+        cuts = np.flatnonzero(np.diff(sizes // BYTES_AT_ONCE)) + 1
+        edges = [0, *cuts.tolist(), len(texts)]
+        found = [self._align(texts.slice(a, b - a)) for a, b in zip(edges, edges[1:])]
+        measures, digests, docs, pairs = zip(*found)
+        return (
+            {name: np.concatenate([own[name] for own in measures]) for name in MEASURES},
+            list(chain.from_iterable(digests)),
+            np.concatenate([own + first for own, first in zip(docs, edges)]),
+            np.concatenate(pairs),
+        )
+
+    def _align(self, texts: pa.Array) -> tuple[dict[str, np.ndarray], list[str], np.ndarray, np.ndarray]:
         a_ids, a_edges, b_ids, b_edges, good = self._tokens(texts)
         a_starts = np.append(0, np.cumsum(self.a_sizes[a_ids]))
         b_starts = np.append(0, np.cumsum(self.b_sizes[b_ids]))
         # Texts begin with a space in both, so every text begins at an anchor.
-        anchors = np.intersect1d(
-            a_starts[:-1][self.a_spaced[a_ids]], b_starts[:-1][self.b_spaced[b_ids]], assume_unique=True
-        )
-        a_at = np.append(np.searchsorted(a_starts, anchors), len(a_ids)) * 4
-        b_at = np.append(np.searchsorted(b_starts, anchors), len(b_ids)) * 4
-        a_raw, b_raw = a_ids.astype(np.uint32).tobytes(), b_ids.tobytes()
-        a_cuts, b_cuts = a_at.tolist(), b_at.tolist()
-        keys = ((a_raw[i:j], b_raw[k:m]) for i, j, k, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:]))
-        numbers = np.fromiter((windows[key] for key in keys), np.int64, len(anchors))
-        edges = np.searchsorted(a_at, a_edges * 4)
-
-        link_ends = np.array(windows.link_ends, np.int64)
-        sizes = np.diff(link_ends, prepend=0)[numbers] if len(numbers) else np.zeros(0, np.int64)
-        ends = np.append(0, np.cumsum(sizes))
-        source = np.repeat(link_ends[numbers] - ends[1:], sizes) + np.arange(ends[-1]) if len(numbers) else numbers
-        pairs = np.array(windows.links, np.int64)[source]
-        n_links = ends[edges[1:]] - ends[edges[:-1]]
-        group_ends = np.append(0, np.cumsum(np.array(windows.n_groups, np.int64)[numbers]))
+        anchors = a_starts[:-1][self.a_spaced[a_ids]]
+        anchors = anchors[contains(b_starts[:-1][self.b_spaced[b_ids]], anchors)]
+        a = Runs(a_ids, np.append(np.searchsorted(a_starts, anchors), len(a_ids)))
+        b = Runs(b_ids, np.append(np.searchsorted(b_starts, anchors), len(b_ids)))
+        edges = np.searchsorted(a.edges, a_edges)
+        if len(a):
+            first, which = distinct_pairs(a, b)
+            groups, link_ends, links, written = self._aligned(a.taken(first), b.taken(first))
+        else:
+            which, groups, link_ends, links = (np.zeros(0, np.int64) for _ in range(4))
+            written = pa.array([], pa.large_binary())
+
+        sizes = np.diff(link_ends, prepend=0)
+        link_edges = np.append(0, np.cumsum(sizes[which]))[edges]
+        group_edges = np.append(0, np.cumsum(groups[which]))[edges]
         measures = {
             "n_a": np.diff(a_edges),
             "n_b": np.diff(b_edges),
-            "n_groups": group_ends[edges[1:]] - group_ends[edges[:-1]],
-            "n_links": n_links,
+            "n_groups": np.diff(group_edges),
+            "n_links": np.diff(link_edges),
         }
-        own, texts_of_groups = numbers.tolist(), windows.groups
+        text, text_edges = joined_texts(written.take(pa.array(which)))
+        text_edges = text_edges[edges]
         digests = [
-            hashlib.sha256(";".join([texts_of_groups[n] for n in own[i:j]]).encode()).hexdigest() if ok else ""
-            for i, j, ok in zip(edges.tolist(), edges[1:].tolist(), good)
+            hashlib.sha256(text[i : j - 1]).hexdigest() if ok else ""
+            for i, j, ok in zip(text_edges.tolist(), text_edges[1:].tolist(), good)
         ]
-        return measures, digests, np.repeat(np.arange(len(good)), n_links), pairs
+        pairs = links[runs_of((link_ends - sizes)[which], sizes[which])]
+        return measures, digests, np.repeat(np.arange(len(good)), measures["n_links"]), pairs
 
 
 def _block(name: str, doc_ids: pa.Array, aligned: tuple) -> pa.RecordBatch:
@@ -255,7 +282,7 @@ def aligned_blocks(docs: DataFrame, a_path: str | None = None, b_path: str | Non
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Kept beside the first tokenizer, the aligner outlives the task as well.
-        aligner = a.value.setdefault("aligner", None) or Aligner(encoder_of(a), Pieces(b.value))
+        aligner = a.value.setdefault("aligner", None) or Aligner(encoder_of(a), PieceEncoder(b.value))
         a.value["aligner"] = aligner
         for k, batch in enumerate(batches):
             if batch.num_rows:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from feedsync.llm.hashing import joined_texts
 WORD = re.compile("[ ]?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 # Known stretches are forgotten beyond this many bytes, which bounds a worker's memory.
-KNOWN_BYTES = 8_000_000
+KNOWN_BYTES = 5_000_000
 
 IS_BLANK = np.isin(np.arange(256), [0x20, 0x09, 0x0A])
 IS_VISIBLE = (np.arange(256) > 0x20) & (np.arange(256) < 0x7F)
@@ -68,8 +69,19 @@ def cuts(data: np.ndarray) -> np.ndarray:
     return begins
 
 
+def runs_of(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, back to back."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
 class StretchEncoder:
-    """Token ids of texts; strings that look like special tokens are ordinary text."""
+    """Token ids of texts; strings that look like special tokens are ordinary text.
+
+    A tokenizer of another kind takes its own ``cuts`` and ``encode_stretches``.
+    """
+
+    cuts = staticmethod(cuts)
 
     def __init__(self, tokenizer: bytes):
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
@@ -78,27 +90,31 @@ class StretchEncoder:
         self.known: dict[bytes, bytes] = {}
         self.known_bytes = 0
 
-    def _learn(self, stretches: list[bytes]) -> None:
+    def encode_stretches(self, stretches: list[bytes]) -> Iterator[tuple[bytes, list[int]]]:
+        """Each stretch with its ids, in any order."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share the cores already
-        if self.known_bytes > KNOWN_BYTES:
-            self.known, self.known_bytes = {}, 0
-        model, known, rest = self.tokenizer.model, self.known, []
+        model, rest = self.tokenizer.model, []
         for own in stretches:
-            if own in known:
-                continue
-            self.known_bytes += len(own)
             if WORD.fullmatch(own.decode()):
                 tokens = model.tokenize(own.decode("latin-1").translate(self.characters))
-                known[own] = array("I", [token.id for token in tokens]).tobytes()
+                yield own, [token.id for token in tokens]
             else:
                 rest.append(own)
         found = self.tokenizer.encode_batch_fast([own.decode() for own in rest], add_special_tokens=False)
-        known.update((own, array("I", tokens.ids).tobytes()) for own, tokens in zip(rest, found))
+        yield from zip(rest, (tokens.ids for tokens in found))
+
+    def _learn(self, stretches: list[bytes]) -> None:
+        if self.known_bytes > KNOWN_BYTES:
+            self.known, self.known_bytes = {}, 0
+        known = self.known
+        fresh = [own for own in stretches if own not in known]
+        self.known_bytes += sum(map(len, fresh))
+        known.update((own, array("I", ids).tobytes()) for own, ids in self.encode_stretches(fresh))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, and the n + 1 places where the texts' ids begin."""
         data, offsets = joined_texts(texts)
-        begins = cuts(data)
+        begins = self.cuts(data)
         begins[offsets[:-1][offsets[:-1] < len(data)]] = True
         starts = np.flatnonzero(begins)
         edges = np.append(starts, len(data))
@@ -110,8 +126,8 @@ class StretchEncoder:
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), np.uint32)
         which = parts.indices.to_numpy()
-        ends = np.concatenate([[0], np.cumsum(sizes[which])])
-        source = np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], sizes[which]) + np.arange(ends[-1])
+        ends = np.append(0, np.cumsum(sizes[which]))
+        source = runs_of((np.cumsum(sizes) - sizes)[which], sizes[which])
         return flat[source], ends[np.searchsorted(starts, offsets)]
 
 

@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import Counter
 
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -91,19 +92,21 @@ ODD = [
 ]
 
 
-def test_equals_plain_version(spark):
+def test_equals_plain_version(spark, monkeypatch):
+    monkeypatch.setattr(alignment, "BYTES_AT_ONCE", 3_000)
     texts = [(30_000 + k, text) for k, text in enumerate(ODD)]
     rows = [*corpus(seed=6, count=40), *texts, (5, "repeated row"), (5, "repeated row")]
     found = alignment.aligned(frame(spark, rows))
     assert sorted(map(tuple, found.collect())) == expected(rows)
 
 
-def test_long_texts_are_cut_between_words():
+def test_words_encoded_one_by_one_make_the_same_tokens():
     with open(alignment.default_pieces(), "rb") as file:
-        pieces = alignment.Pieces(file.read())
-    assert pieces.may_cut
-    for text in ("some  words, ünd more \n " * 9_000, "x" * 70_000 + " y", "word " * 30_000):
-        assert pieces.encode(["short", text]) == [B.encode("short"), B.encode(text)]
+        encoder = alignment.PieceEncoder(file.read())
+    assert encoder.may_cut
+    texts = ["some  words, ünd more \n " * 9_000, "x" * 70_000 + " y", "a b ", " a\t b  ", *ODD]
+    ids, edges = encoder.encode(pa.array([" " + text for text in texts]))
+    assert [ids[i:j].tolist() for i, j in zip(edges, edges[1:])] == [B.encode(text) for text in texts]
 
 
 def test_no_documents_and_rows_without_id(spark):
