@@ -19,25 +19,28 @@ An incremental load
 6. inserts messages whose id is not stored;
 7. writes all new segments, then publishes the three tables together.
 
-A table that gains rows only gets a new segment; one with rewritten rows is written
-anew in one pass, split into the rows that changed and those that did not. Nothing is
-deleted. Running the same load twice inserts and updates nothing the second time.
+Each feed is read once: its rows, normalised and marked as kept or rejected, go to files that
+all later steps start from. Users and subscriptions lie in buckets by user key, and only
+buckets with a changed user are written anew; messages are only appended, and compared only
+with stored files whose ids overlap the feed's. Nothing is deleted. Running the same load
+twice inserts and updates nothing the second time.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from feedsync.functions import minute_of, parse_feed_id
 from feedsync.operators import changes
 from feedsync.operators.dedupe import latest_per_key
 from feedsync.operators.ids import assign_dense_ids, next_id_base
 from feedsync.operators.normalize import message_columns, normalize_users, subscription_columns
-from feedsync.schemas import MESSAGES, USER_ATTRIBUTES, USERS
-from feedsync.session import scratch_path
+from feedsync.schemas import MESSAGES, STORED_TABLES, USER_ATTRIBUTES, USERS
+from feedsync.session import join_path, scratch_path
 from feedsync.sources.pages import page_records
 from feedsync.sources.store import TABLE_NAMES, Store
 from feedsync.sources.tables import TableFolder, read_parquet
@@ -62,6 +65,28 @@ class PreparedFeeds:
     rejected_messages: DataFrame
 
 
+def _listed(problems: dict[str, Column]) -> Column:
+    """The names of the problems that a row has, as the reason it is rejected; else NULL."""
+    names = F.concat_ws(",", *[F.when(found, F.lit(name)) for name, found in problems.items()])
+    return F.when(names != "", F.concat(F.lit("unparsed "), names))
+
+
+def checked_users(user_feed: DataFrame, source_id: str | None = None) -> DataFrame:
+    """Normalised documents with their subscriptions and ``reason``, NULL for those to keep."""
+    keep = ["subscription"]
+    if source_id:
+        user_feed = user_feed.withColumn("source_user_id", parse_feed_id(F.col(source_id)))
+        keep.append("source_user_id")
+    users = normalize_users(user_feed, keep=keep)
+    return users.withColumn("reason", _listed({c: F.col(c).isNull() for c in ("created_at", "updated_at")}))
+
+
+def checked_messages(message_feed: DataFrame) -> DataFrame:
+    """Typed message records with ``reason``, NULL for those to keep."""
+    typed = message_feed.select(*message_columns(), "fetched_at")
+    return typed.withColumn("reason", _listed({c: F.col(c).isNull() for c in MESSAGES.fieldNames()}))
+
+
 def prepare_feeds(
     user_feed: DataFrame, message_feed: DataFrame, source_id: str | None = None
 ) -> PreparedFeeds:
@@ -70,65 +95,60 @@ def prepare_feeds(
     With ``source_id`` the users keep that feed column, parsed as an integer id, as
     ``source_user_id``.
     """
-    keep = ["subscription"]
-    if source_id:
-        user_feed = user_feed.withColumn("source_user_id", parse_feed_id(F.col(source_id)))
-        keep.append("source_user_id")
-    users = normalize_users(user_feed, keep=keep)
-    bad_time = F.col("created_at").isNull() | F.col("updated_at").isNull()
-    user_reason = F.concat_ws(
-        ",",
-        F.when(F.col("created_at").isNull(), F.lit("created_at")),
-        F.when(F.col("updated_at").isNull(), F.lit("updated_at")),
-    )
-    rejected_users = users.where(bad_time).select(
-        *[c for c in users.columns if c not in ("subscription", "source_user_id")],
-        F.concat(F.lit("unparsed "), user_reason).alias("reason"),
-    )
-    kept_docs = latest_per_key(users.where(~bad_time), ["user_key"], ["updated_at"])
-    kept_users = kept_docs.drop("subscription", "source_user_id")
-    if source_id:
-        kept_users = kept_docs.drop("subscription")
+    return _prepared(checked_users(user_feed, source_id), checked_messages(message_feed))
 
+
+def _prepared(users: DataFrame, messages: DataFrame) -> PreparedFeeds:
+    """Split checked feed rows into kept and rejected ones, and de-duplicate those kept."""
+    kept, rejected = F.col("reason").isNull(), F.col("reason").isNotNull()
+    kept_docs = latest_per_key(users.where(kept).drop("reason"), ["user_key"], ["updated_at"])
     subs_of_kept = _subscriptions_of(kept_docs)
-    subs_of_rejected = _subscriptions_of(users.where(bad_time)).withColumn(
-        "reason", F.lit("owner rejected")
-    )
-    rejected_subscriptions = subs_of_rejected.unionByName(
-        subs_of_kept.where(F.col("created_at").isNull()).withColumn(
-            "reason", F.lit("unparsed created_at")
-        )
-    )
+    subs_of_rejected = _subscriptions_of(users.where(rejected))
+    untimed = subs_of_kept.where(F.col("created_at").isNull())
     kept_subs = latest_per_key(
         subs_of_kept.where(F.col("created_at").isNotNull()),
         ["user_key", "created_at"],
         ["start_date", "end_date", "status", "amount"],
     )
-
-    typed = message_feed.select(*message_columns(), "fetched_at")
-    fields = ["message_id", "created_at", "sender_id", "receiver_id"]
-    incomplete = F.lit(False)
-    for c in fields:
-        incomplete = incomplete | F.col(c).isNull()
-    rejected_messages = typed.where(incomplete).select(
-        *fields,
-        "fetched_at",
-        F.concat(
-            F.lit("unparsed "),
-            F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in fields]),
-        ).alias("reason"),
-    )
     return PreparedFeeds(
-        kept_docs,
-        kept_users,
-        kept_subs,
-        typed.where(~incomplete),
-        rejected_users,
-        rejected_subscriptions,
-        rejected_messages,
+        documents=kept_docs,
+        users=kept_docs.drop("subscription"),
+        subscriptions=kept_subs,
+        messages=messages.where(kept).drop("reason"),
+        rejected_users=users.where(rejected).drop("subscription", "source_user_id"),
+        rejected_subscriptions=subs_of_rejected.withColumn("reason", F.lit("owner rejected")).unionByName(
+            untimed.withColumn("reason", F.lit("unparsed created_at"))
+        ),
+        rejected_messages=messages.where(rejected),
     )
 
 
+def staged_feeds(
+    user_feed: DataFrame, message_feed: DataFrame, source_id: str | None = None
+) -> tuple[PreparedFeeds, tuple[int, int] | None]:
+    """Both feeds prepared from files that hold their rows kept apart from the rejected ones.
+
+    Each feed is read once, to write these files. Also returns the least and greatest message
+    id to load, or None without messages.
+    """
+    spark = user_feed.sparkSession
+    root = scratch_path(spark, "checked-feeds")
+    ids = Observation()
+    kept_id = F.when(F.col("reason").isNull(), F.col("message_id"))
+    messages = checked_messages(message_feed).observe(ids, F.min(kept_id).alias("low"), F.max(kept_id).alias("high"))
+    read_back = []
+    for name, rows in (("users", checked_users(user_feed, source_id)), ("messages", messages)):
+        path = join_path(root, name)
+        rows.withColumn("rejected", F.col("reason").isNotNull()).write.partitionBy("rejected").parquet(path)
+        # A filter on the reason alone would read both folders.
+        schema = StructType([*rows.schema.fields, StructField("rejected", BooleanType())])
+        back = spark.read.schema(schema).parquet(path)
+        kept = back.where("NOT rejected").withColumn("reason", F.lit(None).cast("string"))
+        read_back.append(kept.unionByName(back.where("rejected")).drop("rejected"))
+    low, high = ids.get["low"], ids.get["high"]
+    return _prepared(*read_back), None if low is None else (low, high)
+
+
 def unseen_messages(messages: DataFrame, stored_messages: DataFrame) -> DataFrame:
     """The earliest delivered record of each message id that isn't stored.
 
@@ -138,6 +158,14 @@ def unseen_messages(messages: DataFrame, stored_messages: DataFrame) -> DataFram
     return latest_per_key(fresh, ["message_id"], ["fetched_at"], earliest=True).select(*MESSAGES.fieldNames())
 
 
+def within(stored_messages: DataFrame, ids: tuple[int, int] | None) -> DataFrame:
+    """Stored messages with ids in this range, the only ones that a load can meet again.
+
+    Files are sorted by id, so most of a large store isn't read.
+    """
+    return stored_messages.where(F.col("message_id").between(*ids)) if ids else stored_messages.limit(0)
+
+
 def _subscriptions_of(docs: DataFrame) -> DataFrame:
     """Flat subscription rows of already-normalised documents that still carry the list."""
     exploded = docs.select("user_key", F.explode("subscription").alias("sub"))
@@ -279,16 +307,15 @@ def apply_load(
     join to the users the source meant (a store should use one mode throughout).
 
     Every change set is computed and written once; its size is then read from the
-    written files' metadata. Rewritten tables are written in one pass into two
-    folders (rows that changed and rows that did not), which become the table's new
-    segments. Returns one row per table: table_name, inserted, updated, total (rows
+    written files' metadata. Users and subscriptions are rewritten only in the buckets that
+    hold a changed user. Returns one row per table: table_name, inserted, updated, total (rows
     after). With ``stop_before_publish`` everything is written but the load stops with
     :class:`LoadInterrupted` before publishing, leaving the store as it was.
     """
     spark = store.spark
     snap = store.snapshot()
     tag = f"v{snap.version + 1}"
-    feeds = prepare_feeds(user_feed, message_feed, source_id)
+    feeds, message_ids = staged_feeds(user_feed, message_feed, source_id)
     kept = [feeds.documents.persist(), feeds.subscriptions.persist()]
     stored_users, stored_subs, stored_msgs = snap.users(), snap.subscriptions(), snap.messages()
     tables = {t: snap.segments(t) for t in snap.manifest.tables}
@@ -297,52 +324,40 @@ def apply_load(
     base = stats.get("max_user_id")
     if base is None:
         base = next_id_base(stored_users)
-    inserted, updated = {}, {"messages": 0}
+    inserted, updated = {}, dict.fromkeys(TABLE_NAMES, 0)
     try:
         # Rejected rows with their reasons, masked like the stored rows.
         _quarantine_rows(feeds).write.mode("errorifexists").parquet(store.quarantine_path("load", tag))
 
-        # Users: stored rows rewritten where the update minute moved, in one pass. A
-        # two-column check first avoids copying the table when no user changed.
-        updated["users"] = 0
-        if changes.changed_users(feeds.users, stored_users).limit(1).count():
-            parts, updated["users"] = store.write_split_segment(
-                flag_user_updates(stored_users, feeds.users), "users", f"{tag}-rewrite", "rewritten"
-            )
-            if updated["users"]:
-                tables["users"] = parts
+        # Stored rows of changed users, in the buckets that hold them.
+        changed = changes.changed_users(feeds.users, stored_users).select("user_key").distinct().persist()
+        kept.append(changed)
+        touched = {r.bucket for r in changed.select(store.bucket().alias("bucket")).distinct().collect()}
+        if touched:
+            for table, rewrite in (
+                ("users", lambda old: flag_user_updates(old, feeds.users)),
+                ("subscriptions", lambda old: flag_subscription_updates(old, feeds.subscriptions, changed)),
+            ):
+                untouched, held = snap.holding(table, touched)
+                old = read_parquet(spark, held, STORED_TABLES[table])
+                parts, n = store.write_buckets(rewrite(old), table, f"{tag}-rewrite", F.col("rewritten"))
+                if n:
+                    tables[table], updated[table] = untouched + parts, n
+
+        # New users and subscriptions.
         fresh = changes.new_users(feeds.users, stored_users)
         if source_id:
             numbered = fresh.withColumn("user_id", F.col("source_user_id"))
         else:
             numbered = assign_dense_ids(fresh, ["created_at", "user_key"], int(base))
-        path = store.write_segment(numbered, "users", f"{tag}-insert")
-        inserted["users"] = store.segment_rows(path, "users")
-        if inserted["users"]:
-            tables["users"] = tables["users"] + [path]
-
-        # Subscriptions: rows of updated users rewritten; new (key, minute) inserted.
-        updated["subscriptions"] = 0
-        if updated["users"]:
-            changed_keys = spark.read.parquet(parts[-1]).select("user_key")
-            sub_parts, updated["subscriptions"] = store.write_split_segment(
-                flag_subscription_updates(stored_subs, feeds.subscriptions, changed_keys),
-                "subscriptions",
-                f"{tag}-rewrite",
-                "rewritten",
-            )
-            if updated["subscriptions"]:
-                tables["subscriptions"] = sub_parts
-        path = store.write_segment(
-            changes.new_subscriptions(feeds.subscriptions, stored_subs), "subscriptions", f"{tag}-insert"
-        )
-        inserted["subscriptions"] = store.segment_rows(path, "subscriptions")
-        if inserted["subscriptions"]:
-            tables["subscriptions"] = tables["subscriptions"] + [path]
+        new_subs = changes.new_subscriptions(feeds.subscriptions, stored_subs)
+        for table, new in (("users", numbered), ("subscriptions", new_subs)):
+            parts, inserted[table] = store.write_buckets(new, table, f"{tag}-insert")
+            tables[table] = tables[table] + parts
 
         # Messages: inserts only.
         path = store.write_segment(
-            unseen_messages(feeds.messages, stored_msgs), "messages", f"{tag}-insert"
+            unseen_messages(feeds.messages, within(stored_msgs, message_ids)), "messages", f"{tag}-insert"
         )
         inserted["messages"] = store.segment_rows(path, "messages")
         if inserted["messages"]:

@@ -23,18 +23,23 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from feedsync.schemas import STORED_TABLES
 from feedsync.session import join_path, use_utc
 from feedsync.sources.tables import read_parquet
 
 TABLE_NAMES = ["users", "subscriptions", "messages"]
+# Tables whose rows are rewritten lie in buckets by a hash of this key, so that a load
+# writes anew only the buckets that hold a changed key.
+BUCKETED_BY = "user_key"
+BUCKETS = 16
 # Column each table's segments are sorted by within their files.
 SORTED_BY = {"messages": "message_id"}
 
@@ -69,6 +74,17 @@ class Snapshot:
     def segments(self, table: str) -> list[str]:
         return list(self.manifest.tables.get(table, []))
 
+    def holding(self, table: str, buckets: set[int]) -> tuple[list[str], list[str]]:
+        """The table's segments without and with rows of these buckets.
+
+        A segment that isn't laid out in buckets may hold rows of any.
+        """
+        found: tuple[list[str], list[str]] = ([], [])
+        for path in self.segments(table):
+            bucket = re.search(r"/bucket=(\d+)(/|$)", path)
+            found[not bucket or int(bucket[1]) in buckets].append(path)
+        return found
+
     def table(self, table: str) -> DataFrame:
         """One table of the snapshot; side tables (such as quarantines) keep their own columns."""
         if table in STORED_TABLES:
@@ -96,11 +112,13 @@ class Store:
 
     @classmethod
     def create(
-        cls, spark: SparkSession, root: str, tables: dict[str, list[str]] | None = None
+        cls, spark: SparkSession, root: str, tables: dict[str, list[str]] | None = None, buckets: int = BUCKETS
     ) -> "Store":
         """Start a store at ``root`` whose version 0 lists ``tables`` (empty by default).
 
-        Row counts and the largest user id of the listed tables are taken once here.
+        Row counts and the largest user id of the listed tables are taken once here. Loads lay
+        users and subscriptions out in ``buckets``; a large store wants as many as give folders
+        of a few hundred megabytes.
         """
         store = cls(spark, root)
         initial = {name: list((tables or {}).get(name, [])) for name in TABLE_NAMES}
@@ -108,6 +126,7 @@ class Store:
         stats = {"rows": {t: snap.table(t).count() if initial[t] else 0 for t in TABLE_NAMES}}
         top = snap.users().agg(F.max("user_id")).first()[0] if initial["users"] else None
         stats["max_user_id"] = int(top) if top is not None else 0
+        stats["buckets"] = buckets
         store._write_manifest(Manifest(version=0, tables=initial, note="created", stats=stats))
         return store
 
@@ -206,32 +225,27 @@ class Store:
         """Rows in a written segment (answered from the Parquet footers)."""
         return read_parquet(self.spark, [path], STORED_TABLES[table]).count()
 
-    def write_split_segment(
-        self, df: DataFrame, table: str, tag: str, flag: str
-    ) -> tuple[list[str], int]:
-        """Write ``df`` once, split by the boolean column ``flag`` into two folders.
+    def bucket(self) -> Column:
+        """The bucket that a row belongs to by its key."""
+        buckets = self.manifest().stats.get("buckets", BUCKETS)
+        return F.pmod(F.xxhash64(BUCKETED_BY), F.lit(int(buckets))).cast("int")
 
-        Returns the folders that received rows (each is a segment of ``table``) and the
-        number of rows whose flag is true. Rewriting a table this way costs one pass:
-        the rows that changed and the rows that did not are both written, and the
-        change count comes from the files' metadata.
+    def write_buckets(self, df: DataFrame, table: str, tag: str, flag: Column | None = None) -> tuple[list[str], int]:
+        """Write ``df`` as one folder per bucket, split further by the boolean ``flag``.
+
+        Returns the folders that received rows (each is a segment of ``table``) and the number
+        of rows, or of those with a true flag; both come from the files' metadata. The shuffle
+        before it makes few files, and splits a bucket that is too large for one task.
         """
         path = self.new_segment_path(table, tag)
-        cols = STORED_TABLES[table].fieldNames()
-        df.select(*cols, F.col(flag).cast("boolean").alias(flag)).write.mode("errorifexists").partitionBy(
-            flag
-        ).parquet(path)
-        schema = StructType([*STORED_TABLES[table].fields, StructField(flag, BooleanType())])
-        counts = {
-            r[flag]: r["n"]
-            for r in self.spark.read.schema(schema)
-            .parquet(path)
-            .groupBy(flag)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .collect()
-        }
-        parts = [join_path(path, f"{flag}={v}") for v in ("false", "true") if counts.get(v == "true")]
-        return parts, int(counts.get(True, 0))
+        columns = STORED_TABLES[table].fieldNames()
+        split = (F.lit(True) if flag is None else flag).alias("counted")
+        laid_out = df.select(*columns, self.bucket().alias("bucket"), split).hint("rebalance", F.col("bucket"))
+        laid_out.write.partitionBy("bucket", "counted").parquet(path)
+        schema = StructType([StructField("bucket", IntegerType()), StructField("counted", BooleanType())])
+        found = self.spark.read.schema(schema).parquet(path).groupBy("bucket", "counted").count().collect()
+        parts = [join_path(path, f"bucket={r.bucket}", f"counted={str(r.counted).lower()}") for r in found]
+        return sorted(parts), sum(r["count"] for r in found if r.counted)
 
     def publish(
         self,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from feedsync.functions import identity_hash
 from feedsync.plans import loads
 from feedsync.session import scratch_path
 from feedsync.sources.store import Store
@@ -162,3 +163,51 @@ def test_kept_documents_are_read_once(spark):
             assert "InMemoryRelation" in plan and "parquet" not in plan.split("InMemoryRelation")[0]
     finally:
         feeds.documents.unpersist()
+
+
+def test_one_changed_user_rewrites_one_bucket(spark):
+    t, store = _store(spark, table_dir("odd"))
+    loads.apply_load(store, t.user_feed(), t.message_feed())
+    before = {name: set(store.snapshot().segments(name)) for name in ("users", "subscriptions")}
+    assert all(len(paths) > 16 for paths in before.values())
+    keyed = t.user_feed().withColumn("key", identity_hash("firstName", "lastName", "email"))
+    once = keyed.where("createdAt LIKE '2%Z' AND size(subscription) > 0").groupBy("key").count().where("count = 1")
+    owner = once.join(store.read("users"), F.col("key") == F.col("user_key")).first()["key"]
+    later = keyed.where(F.col("key") == owner).withColumn("updatedAt", F.lit("2031-01-01T10:00:00Z")).drop("key")
+    found = {r.table_name: r for r in loads.apply_load(store, later, t.message_feed().limit(0)).collect()}
+    assert found["users"].updated >= 1 and found["users"].inserted == 0
+    for name in before:
+        after = set(store.snapshot().segments(name))
+        gone = before[name] - after
+        assert len({path.split("bucket=")[1].split("/")[0] for path in gone}) <= 1
+        assert len(before[name] & after) >= len(before[name]) - 3
+        assert store.read(name).count() == store.counts()[name]
+
+
+def test_each_feed_is_read_once(spark):
+    t, store = _store(spark, table_dir("odd"))
+    counters = []
+
+    def counted(feed):
+        counter = spark.sparkContext.accumulator(0)
+        counters.append((counter, feed.count()))
+
+        def run(batches):
+            for batch in batches:
+                counter.add(batch.num_rows)
+                yield batch
+
+        return feed.mapInArrow(run, feed.schema)
+
+    loads.apply_load(store, counted(t.user_feed()), counted(t.message_feed()))
+    assert [counter.value for counter, _ in counters] == [rows for _, rows in counters]
+
+
+def test_only_stored_messages_in_range_are_read(spark):
+    t = TableFolder(spark, table_dir("sf0.001"))
+    _, ids = loads.staged_feeds(t.user_feed(), t.message_feed())
+    kept = loads.prepare_feeds(t.user_feed(), t.message_feed()).messages
+    assert ids == tuple(kept.agg(F.min("message_id"), F.max("message_id")).first())
+    plan = loads.unseen_messages(kept, loads.within(t.stored_messages(), ids))._jdf.queryExecution().toString()
+    assert f"GreaterThanOrEqual(message_id,{ids[0]})" in plan and f"LessThanOrEqual(message_id,{ids[1]})" in plan
+    assert loads.staged_feeds(t.user_feed(), t.message_feed().limit(0))[1] is None
