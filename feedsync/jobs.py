@@ -15,7 +15,9 @@ from feedsync.plans import (
     audits,
     changesets,
     database,
+    facts,
     graph,
+    history,
     lifecycle,
     loads,
     maintenance,
@@ -30,6 +32,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = [
     reports, activity, lifecycle, changesets, loads, replay, maintenance, audits, graph, sketches, streams, jdbc, database,
+    history, facts,
 ]
 
 

@@ -12,8 +12,6 @@ adaptive execution can split further.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +23,14 @@ def active_only(subscriptions: DataFrame) -> DataFrame:
     return subscriptions.filter(is_active_status("status"))
 
 
-def _time_bounds(messages: DataFrame) -> tuple[dt.datetime | None, dt.datetime | None]:
-    """Earliest and latest send time (one aggregate row, fetched to the driver)."""
-    row = messages.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")).first()
-    return (row["lo"], row["hi"]) if row is not None else (None, None)
+def _time_bounds(messages: DataFrame) -> tuple[Column, Column] | None:
+    """Earliest and latest send time as constants; None without any.
+
+    They are fetched as microseconds since 1970, which no time zone of this process changes.
+    """
+    micros = F.unix_micros("created_at")
+    low, high = messages.agg(F.min(micros), F.max(micros)).first()
+    return None if low is None else (F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high)))
 
 
 def _bucket(ts: Column) -> Column:
@@ -43,21 +45,22 @@ def coverage_periods(users: DataFrame, subscriptions: DataFrame, messages: DataF
     end date centuries away cannot blow up the bucket list; identical periods are
     collapsed first.
     """
-    lo, hi = _time_bounds(messages)
+    bounds = _time_bounds(messages)
     periods = (
         active_only(subscriptions)
         .where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
         .where(F.col("start_date") <= F.col("end_date"))
         .select("user_key", "start_date", "end_date")
     )
-    if lo is None:
+    if bounds is None:
         return periods.limit(0).select(
             F.lit(None).cast("bigint").alias("cov_user_id"),
             F.lit(None).cast("date").alias("cov_bucket"),
             F.col("start_date").alias("cov_start"),
             F.col("end_date").alias("cov_end"),
         )
-    periods = periods.where((F.col("end_date") >= F.lit(lo)) & (F.col("start_date") <= F.lit(hi)))
+    low, high = bounds
+    periods = periods.where((F.col("end_date") >= low) & (F.col("start_date") <= high))
     owners = users.select("user_id", "user_key").where(
         F.col("user_id").isNotNull() & F.col("user_key").isNotNull()
     )
@@ -70,8 +73,8 @@ def coverage_periods(users: DataFrame, subscriptions: DataFrame, messages: DataF
         )
         .dropDuplicates()
     )
-    first = F.greatest(F.col("cov_start"), F.lit(lo))
-    last = F.least(F.col("cov_end"), F.lit(hi))
+    first = F.greatest(F.col("cov_start"), low)
+    last = F.least(F.col("cov_end"), high)
     return per_sender.select(
         "cov_user_id",
         F.explode(F.sequence(_bucket(first), _bucket(last), F.expr("INTERVAL 1 MONTH"))).alias(

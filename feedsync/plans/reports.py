@@ -149,14 +149,14 @@ def senders_without_active_subscription(
 
 
 # Coverage condition shared by the SQL cross-checks below.
-_COVERED_SQL = """EXISTS (
+COVERED_SQL = """EXISTS (
     SELECT 1 FROM stored_users u JOIN stored_subscriptions s ON s.user_key = u.user_key
     WHERE u.user_id = m.sender_id AND s.status COLLATE NOCASE.NOACCENT = 'Active'
       AND s.start_date <= m.created_at AND m.created_at <= s.end_date)"""
 
 SENDERS_WITHOUT_ACTIVE_SUBSCRIPTION_SQL = f"""
 SELECT DISTINCT m.sender_id FROM stored_messages m
-WHERE m.sender_id IS NOT NULL AND NOT {_COVERED_SQL}
+WHERE m.sender_id IS NOT NULL AND NOT {COVERED_SQL}
 """
 
 
@@ -172,7 +172,7 @@ SELECT m.message_id, m.created_at, m.sender_id, m.receiver_id,
                         WHERE u.user_id = m.sender_id AND s.status COLLATE NOCASE.NOACCENT = 'Active')
             THEN 'no_active_subscription'
        ELSE 'outside_period' END AS reason
-FROM stored_messages m WHERE NOT {_COVERED_SQL}
+FROM stored_messages m WHERE NOT {COVERED_SQL}
 """
 
 
@@ -194,7 +194,7 @@ def daily_uncovered_messages(
 
 DAILY_UNCOVERED_MESSAGES_SQL = f"""
 SELECT CAST(timezone('UTC', m.created_at) AS DATE) AS message_date, COUNT(*) AS total_messages,
-       COUNT(*) FILTER (WHERE NOT {_COVERED_SQL}) AS uncovered_messages
+       COUNT(*) FILTER (WHERE NOT {COVERED_SQL}) AS uncovered_messages
 FROM stored_messages m WHERE m.created_at IS NOT NULL GROUP BY 1
 """
 
