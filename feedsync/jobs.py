@@ -21,6 +21,7 @@ from feedsync.plans import (
     lifecycle,
     loads,
     maintenance,
+    mysql_script,
     replay,
     reports,
     sketches,
@@ -32,7 +33,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = [
     reports, activity, lifecycle, changesets, loads, replay, maintenance, audits, graph, sketches, streams, jdbc, database,
-    history, facts,
+    history, facts, mysql_script,
 ]
 
 
