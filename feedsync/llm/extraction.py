@@ -3,8 +3,8 @@
 Markup is stripped into lines, one per block element. Text lengths are summed over sliding
 windows of lines; the text surges where an article begins and dives where it ends. Lines of
 menus, adverts, forms and the like are left out first; lines that are mostly links count as
-empty, headings aside. Where a page marks its article, the article's lines are the text, however
-short and linked.
+empty, headings aside. Where a page marks its article, only lines within it weigh anything, and
+they weigh fully, however short and linked.
 """
 
 from __future__ import annotations
@@ -23,9 +23,9 @@ WINDOW = 3
 STRETCH_SHARE = 0.2
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(?P<raw>script|style|noscript|template|svg|iframe|object|textarea|select|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<more>(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>",
+    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<more>(?>[^>\"']+|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -47,6 +47,21 @@ SIDE_NAMES = set(
 )
 MAIN_ELEMENTS = ("article", "main")
 
+# Elements whose end tag may be missing: what begins after them, and what they lie in.
+CELLS, ROWS = {"td", "th"}, {"tr", "thead", "tbody", "tfoot"}
+OPEN_ENDED = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "td": (CELLS | ROWS, {"table"}),
+    "th": (CELLS | ROWS, {"table"}),
+    "tr": (ROWS, {"table"}),
+}
+MAIN_HEADING = re.compile(r"<h1\b", re.IGNORECASE)
+
+# How often a page is read anew because an element's name hid its story.
+MISNAMED = 5
+
 RESULT = "page_id long, url string, text string, n_chars long"
 RESULT_ARROW = pa.schema(
     [("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())]
@@ -67,11 +82,17 @@ def _is_side(name: str, more: str, in_article: bool) -> bool:
     return any(word in SIDE_NAMES for label in own for word in re.split("[_-]", label))
 
 
-def page_lines(html: str) -> tuple[list[tuple[str, bool]], bool]:
-    """The lines that can belong to an article, with whether each is text, and whether the page marks its article."""
+def page_lines(html: str, misnamed: frozenset[int] = frozenset()) -> tuple[list[tuple[str, bool]], bool]:
+    """The lines that can belong to an article, with whether each is text, and whether the page marks its article.
+
+    An element named like an advert or a menu is the story nonetheless if it holds the page's
+    only main heading together with paragraphs, or within the article. ``misnamed`` tells where
+    such elements begin; they are found by reading the page once without them.
+    """
     lines: list[tuple[str, bool, bool, bool]] = []
     parts: list[str] = []
-    linked = main = side_depth = side_main = links = 0
+    linked = main = side_depth = side_main = side_inner = links = 0
+    side_at = side_heading = side_text = 0
     side = ""
     any_main = heading = False
 
@@ -110,7 +131,22 @@ def page_lines(html: str) -> tuple[list[tuple[str, bool]], bool]:
             continue
         if side == "p" and not closes and name in BLOCKS:
             side = ""  # a paragraph ends where the next block starts
+        if side in OPEN_ENDED:
+            followers, around = OPEN_ENDED[side]
+            if name in around:
+                side_inner += -1 if closes else 1
+            if side_inner < 0 or not side_inner and (closes and name == side or not closes and name in followers):
+                side = ""  # it ends with its list or table, or where the next one starts
+                if closes and name not in around:
+                    continue
+            elif name == side:
+                continue
         if side:
+            side_heading += name == "h1" and not closes
+            side_text += name == "p" and not closes
+            if side_heading and (side_text or main) and side_at not in misnamed and len(misnamed) < MISNAMED:
+                if side not in SIDE_ELEMENTS and len(MAIN_HEADING.findall(html)) == 1:
+                    return page_lines(html, misnamed | {side_at})
             if name == side:
                 side_depth += -1 if closes else 1
                 if not side_depth:
@@ -122,8 +158,9 @@ def page_lines(html: str) -> tuple[list[tuple[str, bool]], bool]:
             if not closes or name not in ("body", "html", *MAIN_ELEMENTS):
                 continue
             side = ""  # the element was never closed
-        elif not closes and _is_side(name, tag["more"], main > 0):
-            side, side_depth, side_main = name, 1, 0
+        elif not closes and tag.start() not in misnamed and _is_side(name, tag["more"], main > 0):
+            side, side_depth, side_main, side_inner = name, 1, 0, 0
+            side_at, side_heading, side_text = tag.start(), 0, 0
             continue
         if name in MAIN_ELEMENTS:
             main = max(0, main + (-1 if closes else 1))
@@ -136,9 +173,7 @@ def page_lines(html: str) -> tuple[list[tuple[str, bool]], bool]:
 def main_text(html: str | None) -> str:
     """The article's lines, joined by newlines; empty if the page has none."""
     lines, marked = page_lines(html or "")
-    if marked:
-        return "\n".join(text for text, _ in lines)
-    lengths = [len(text) if usable else 0 for text, usable in lines]
+    lengths = [len(text) if usable or marked else 0 for text, usable in lines]
     # A stretch runs from a surge, where text follows an empty window, to the next empty window.
     stretches: list[list[int]] = []
     for k, length in enumerate(lengths):
