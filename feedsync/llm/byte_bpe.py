@@ -23,6 +23,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SAFE_BOUNDARY = re.compile(r"(?<=[^\W_])(?=[ \n])")
 PIECE_CHARS = 1 << 16
 
+# The pattern tries a run of white space from its end, which takes too much memory for very long
+# ones. The whole run is one match, but for its last character if a visible one follows.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{65536,}")
+
 RESULT = "doc_id long, token_ids binary, decoded binary, n_tokens long"
 RESULT_ARROW = pa.schema(
     [("doc_id", pa.int64()), ("token_ids", pa.binary()), ("decoded", pa.binary()), ("n_tokens", pa.int64())]
@@ -55,8 +59,17 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
 
 def encode(encoding: tiktoken.Encoding, text: str, size: int = PIECE_CHARS) -> np.ndarray:
     """Token ids of a whole text as unsigned 32-bit integers."""
-    parts = [encoding.encode_to_numpy(piece, disallowed_special=()) for piece in pieces(text, size)]
-    return np.concatenate(parts).astype("<u4", copy=False)
+
+    def split(part: str) -> list[np.ndarray]:
+        return [encoding.encode_to_numpy(piece, disallowed_special=()) for piece in pieces(part, size)]
+
+    parts, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += split(text[at : run.start()])
+        parts.append(np.array(encoding._encode_single_piece(text[run.start() : end]) if end > run.start() else [], "<u4"))
+        at = end
+    return np.concatenate(parts + split(text[at:])).astype("<u4", copy=False)
 
 
 def _round_trip(ranks) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
