@@ -29,6 +29,7 @@ ARCHIVE_BYTES = 8 * 1024 * 1024
 DICTIONARY_BYTES = 16 * 1024
 SAMPLES = 200
 REVISIT_BYTES = 1000
+SLICE_BYTES = 16 * 1024
 
 ARCHIVES = "archive string, content binary"
 ARCHIVES_ARROW = pa.schema([("archive", pa.string()), ("content", pa.binary())])
@@ -109,15 +110,19 @@ def unpack(content: bytes) -> Iterator[bytes]:
         dictionary, at = zstandard.ZstdCompressionDict(own), 8 + size
     reader = zstandard.ZstdDecompressor(dict_data=dictionary)
     while at < len(content):
-        frame = reader.decompressobj()
-        try:
-            record = frame.decompress(view[at:])
-        except zstandard.ZstdError as error:
-            raise BadArchive(f"unreadable frame at byte {at}: {error}") from error
-        if not frame.eof:
-            raise BadArchive(f"the frame at byte {at} is cut short")
-        at = len(content) - len(frame.unused_data)
-        yield record
+        frame, parts, start = reader.decompressobj(), [], at
+        while not frame.eof:
+            if at == len(content):
+                raise BadArchive(f"the frame at byte {start} is cut short")
+            # What lies behind the frame is handed back as a copy, so little is read at a time.
+            piece = view[at : at + SLICE_BYTES]
+            try:
+                parts.append(frame.decompress(piece))
+            except zstandard.ZstdError as error:
+                raise BadArchive(f"unreadable frame at byte {start}: {error}") from error
+            at += len(piece)
+        at -= len(frame.unused_data)
+        yield b"".join(parts)
 
 
 def _headers(block: bytes) -> tuple[str, dict[str, str], bytes]:
@@ -224,10 +229,17 @@ def read_archives(archives: DataFrame) -> DataFrame:
             yield {"archive": name, "position": place + 1, "problem": str(error)}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             for name, content in zip(batch.column("archive").to_pylist(), batch.column("content")):
-                if content.is_valid:
-                    yield pa.RecordBatch.from_pylist(list(rows(name, content.as_py())), schema=RECORDS_ARROW)
+                for row in rows(name, content.as_py()) if content.is_valid else ():
+                    held.append(row)
+                    size += len(row.get("payload") or b"")
+                    if size >= ARCHIVE_BYTES:
+                        yield pa.RecordBatch.from_pylist(held, schema=RECORDS_ARROW)
+                        held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held, schema=RECORDS_ARROW)
 
     return archives.select("archive", "content").mapInArrow(read, RECORDS)
 

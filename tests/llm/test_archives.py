@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import struct
+import time
 
 import pytest
 import zstandard
@@ -94,3 +95,17 @@ def test_cut_archives_are_reported(spark):
     found = archives.read_archives(spark.createDataFrame(rows, archives.ARCHIVES)).collect()
     assert [(r.archive, r.position) for r in found if r.problem] == [("a", 49), ("b", 0)]
     assert len(found) == 51
+
+
+def test_reading_time_follows_the_length():
+    rng = random.Random(2)
+    records = [rng.randbytes(rng.choice([50, 3_000, 40_000])) for _ in range(1_500)]
+
+    def seconds(own: list[bytes]) -> float:
+        archive = archives.pack(own)
+        start = time.process_time()
+        assert list(archives.unpack(archive)) == own
+        return time.process_time() - start
+
+    once = min(seconds(records) for _ in range(3))
+    assert min(seconds(records * 4) for _ in range(3)) < 8 * once
