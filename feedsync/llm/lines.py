@@ -5,7 +5,8 @@ fingerprint, so any repeated run of three lines or more shares one with its firs
 Fingerprints found in more than one place mark the candidates. These are extended both ways
 to the whole windows around them, and a window that stood earlier, in a document with a
 smaller id or further up in the same one, goes. One or two lines that hold 300 characters or
-more than 50 words are windows of their own.
+more than 50 words are windows of their own. Three lines that hold fewer than 20 characters,
+such as blank lines or closing brackets, are no passage and stay.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from feedsync.llm.tables import prepare_session, read_table, stored
 
 RUN = 3
+LEAST_CHARS = 20
 LONG_PASSAGE = 300
 MANY_WORDS = 50
 # Words are parted by any white space, also that outside ASCII.
@@ -47,7 +49,8 @@ def _windows(texts: DataFrame) -> DataFrame:
     # A window whose lines all lie in shorter windows needs no entry: where it repeats, so do they.
     single = windows(1, is_long("i", 1))
     double = windows(2, f"{is_long('i', 2)} AND NOT ({is_long('i', 1)} AND {is_long('i + 1', 1)})")
-    run = windows(RUN, f"NOT ({is_long('i', 2)} AND {is_long('i + 1', 2)})")
+    enough = " + ".join(f"chars[i + {k}]" for k in range(RUN)) + f" >= {LEAST_CHARS}"
+    run = windows(RUN, f"{enough} AND NOT ({is_long('i', 2)} AND {is_long('i + 1', 2)})")
     return counted.select(*KEY, F.explode(F.expr(f"concat({single}, {double}, {run})")).alias("w")).select(*KEY, "w.*")
 
 
@@ -59,15 +62,25 @@ def _more_than_one(columns: list[str]):
     return differs
 
 
+def _unused(name: str, taken: list[str]) -> str:
+    while name in taken:
+        name += "_"
+    return name
+
+
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated runs of lines deleted from ``text``, plus ``n_lines`` and ``n_removed``.
 
-    All rows and columns stay. Null texts stay null and have no lines; a text that repeats
-    others throughout ends up empty. Rows without an id are neither changed nor compared. Rows
-    equal in id and text count as one place, so neither loses lines to the other.
+    All rows and columns stay; if a column has one of the new names already, the new one gets a
+    ``_`` at its end. Null texts stay null and have no lines; a text that repeats others
+    throughout ends up empty. Rows without an id are neither changed nor compared. Rows equal in
+    id and text count as one place, so neither loses lines to the other. The first copy of a run
+    stays whole: within a document, a repeat counts only behind it.
     """
     prepare_session(docs.sparkSession)
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    # Packed up, the caller's columns can't be taken for those made here.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    keyed = docs.select(row.alias("row"), "doc_id", "text", F.xxhash64("text").alias("text_key"))
     lines = F.split("text", "\n")
     compared = keyed.where("doc_id IS NOT NULL AND text IS NOT NULL").select(*KEY, lines.alias("lines"))
     windows = stored(_windows(compared), "lines")
@@ -79,7 +92,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     place = F.struct(*KEY, "start")
     first = candidates.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     first = stored(first.where("first < last").select("hash", "first"), "lines")
-    later = candidates.join(first, "hash").where(place > F.col("first"))
+    same_text = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    behind = ~same_text | (F.col("start") >= F.col("first.start") + F.col("size"))
+    later = candidates.join(first, "hash").where((place > F.col("first")) & behind)
     gone = later.select(*KEY, F.explode(F.expr("sequence(start, start + size - 1)")).alias("line"))
     gone = gone.groupBy(*KEY).agg(F.collect_set("line").alias("gone"))
 
@@ -87,13 +102,13 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     joined = keyed.join(gone, KEY, "left").withColumn("lines", lines)
     left = F.expr("array_except(sequence(0, size(lines) - 1), gone)")
     kept = F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n")
-    return joined.withColumns(
-        {
-            "text": F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept),
-            "n_lines": F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")),
-            "n_removed": F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")),
-        }
-    ).select(*docs.columns, "n_lines", "n_removed")
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept)
+    own = [text if c == "text" else F.col("row").getField(c) for c in docs.columns]
+    return joined.select(
+        *[column.alias(c) for column, c in zip(own, docs.columns)],
+        F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).alias(_unused("n_lines", docs.columns)),
+        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias(_unused("n_removed", docs.columns)),
+    )
 
 
 def repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,8 @@ def brute_force(rows):
     def windows(text):
         own = text.split("\n")
         for k in range(len(own) - lines.RUN + 1):
-            yield k, tuple(own[k : k + lines.RUN])
+            if sum(map(len, own[k : k + lines.RUN])) >= lines.LEAST_CHARS:
+                yield k, tuple(own[k : k + lines.RUN])
         for size in (1, 2):
             for k in range(len(own) - size + 1):
                 passage = own[k : k + size]
@@ -29,7 +30,7 @@ def brute_force(rows):
         gone = set()
         if i is not None and text is not None:
             for k, window in windows(text):
-                if (i, k) > first[window]:
+                if i > first[window][0] or k >= first[window][1] + len(window):
                     gone |= {k + n for n in range(len(window))}
         own = [] if text is None else text.split("\n")
         kept = None if text is None else "\n".join(x for k, x in enumerate(own) if k not in gone)
@@ -73,8 +74,19 @@ def test_passages_of_many_words_on_two_lines_go(spark):
     assert found[1]["text"] == "own\nend"
 
 
+def test_first_copies_and_small_lines_stay(spark):
+    line = "a line that repeats"
+    rows = [(1, "\n".join([line] * 3)), (2, "own\n" + "\n".join([f"x {line}"] * 4)), (3, "\n".join([f"y {line}"] * 6))]
+    rows += [(4, "one\n\n\n\ntwo\n}\n}\n}"), (5, "three\n\n\n\nfour\n}\n}\n}")]
+    found = lines.without_repeated_lines(frame(spark, rows)).orderBy("doc_id").collect()
+    assert [row["n_removed"] for row in found] == [0, 0, 3, 0, 0]
+
+
 def test_other_columns_stay(spark):
-    rows = spark.createDataFrame([(1, "a\nb\nc", 5, 6, [1])], "doc_id long, text string, start int, size int, hash array<int>")
-    found = lines.without_repeated_lines(rows).first()
-    assert tuple(found) == (1, "a\nb\nc", 5, 6, [1], 3, 0)
+    names = ["start", "size", "hash", "lines", "text_key", "gone", "row", "n_lines", "n_removed"]
+    schema = "doc_id long, text string, " + ", ".join(f"{name} int" for name in names)
+    rows = spark.createDataFrame([(1, "a\nb\nc", *range(9))], schema)
+    found = lines.without_repeated_lines(rows)
+    assert found.columns == [*rows.columns, "n_lines_", "n_removed_"]
+    assert tuple(found.first()) == (1, "a\nb\nc", *range(9), 3, 0)
     assert lines.without_repeated_lines(rows.limit(0)).collect() == []
