@@ -1,6 +1,6 @@
 """Find out which fingerprints of a block of documents also occur in other blocks.
 
-Documents are dealt into blocks of bounded size. Each block sends its distinct
+Documents are dealt into blocks of bounded number and length. Each block sends its distinct
 fingerprints, packed and sorted, to the task that owns their range of values; that task
 answers each block with those that matter to it. A fingerprint that a third of all
 documents share thus travels once per block, not once per occurrence, and no pairs of
@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from feedsync.llm.tables import texts_of
 
 DOCS_PER_BLOCK = 1024
+# A block's working arrays take some 12 times the bytes of its texts.
+BYTES_PER_BLOCK = 8 << 20
+# Text whose fingerprints one task compares.
+BYTES_PER_RANGE = 256 << 20
 
 MESSAGE = "block long, part int, keys binary, notes binary"
 MESSAGE_ARROW = pa.schema(
@@ -26,16 +30,20 @@ MESSAGE_ARROW = pa.schema(
 )
 
 
-def in_blocks(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and the ``block`` that each document belongs to."""
-    texts = texts_of(docs)
-    blocks = max(1, -(-texts.count() // DOCS_PER_BLOCK))
-    return texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
-
-
-def key_ranges(docs: DataFrame) -> int:
-    """How many tasks share the fingerprints: one per shuffle partition."""
-    return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
+    """``doc_id``, ``text`` and ``block`` of each document, and how many tasks share the fingerprints.
+
+    Blocks hold some DOCS_PER_BLOCK documents or BYTES_PER_BLOCK bytes, whichever is less. A
+    document of an eighth of those bytes or more has a block to itself. There is one range of
+    fingerprints per shuffle partition, and more if the texts are too long for that.
+    """
+    texts, length = texts_of(docs), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    count, size = texts.agg(F.count("*"), F.coalesce(F.sum(length), F.lit(0))).first()
+    blocks = max(1, -(-count // DOCS_PER_BLOCK), -(-size // BYTES_PER_BLOCK))
+    alone = -1 - F.xxhash64("doc_id", "text").bitwiseAND((1 << 62) - 1)
+    dealt = F.when(length * 8 >= BYTES_PER_BLOCK, alone).otherwise(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return texts.withColumn("block", dealt), max(partitions, -(-size // BYTES_PER_RANGE))
 
 
 def packed(block: int, part: np.ndarray, keys: np.ndarray, notes: np.ndarray | None = None) -> pa.Table:

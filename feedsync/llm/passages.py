@@ -66,7 +66,7 @@ def removed_repeats(docs: DataFrame) -> DataFrame:
     id are left out, and so are columns other than ``doc_id`` and ``text``.
     """
     prepare_session(docs.sparkSession)
-    blocks, parts = key_exchange.in_blocks(docs), key_exchange.key_ranges(docs)
+    blocks, parts = key_exchange.in_blocks(docs)
 
     def send_anchors(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         _, hashes = _Words(table).anchors()

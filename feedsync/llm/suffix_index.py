@@ -7,10 +7,10 @@ number of times. The suffixes are divided into ranges, each kept by one task.
 
 Two choices keep the arrays small and exact. Of every run of 200-byte windows only the
 suffix with the smallest fingerprint is entered: windows with equal bytes choose it at
-the same place. And suffixes are ordered by fingerprints of the bytes that follow
-(first 100 bytes, then everything the windows cover), as only equality matters here.
-Where suffixes agree in both, all their windows are repeated. Where they agree in the
-first alone, the copies diverge nearby, and their windows are compared one by one.
+the same place. And suffixes are ordered by a 64-bit fingerprint of everything their
+windows cover, as only equality matters here. Where suffixes agree in it, all their
+windows are repeated. Where only their first 100 bytes agree, the copies diverge nearby,
+and their windows are compared one by one.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ LEAD = 100
 REPEATED, COMPARE = 1, 2
 
 _POSITION = np.uint64((1 << 21) - 1)
-_LEAD_BITS = np.uint64(40)
+# A note on a suffix: the upper bits of its first bytes' fingerprint, and whether it is repeated.
+_LEAD_SHIFT = np.uint64(33)
 
 RESULT = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
 RESULT_ARROW = pa.schema(
@@ -48,35 +49,36 @@ RESULT_ARROW = pa.schema(
 class LevelledSuffixes:
     """Sorted arrays of suffix keys whose sizes fall geometrically.
 
-    Each key knows whether it was met more than once and which batch brought it first.
+    Each key knows whether it was met more than once, which batch brought it first and how
+    its suffix begins (``leads``, equal for equal keys).
     """
 
     def __init__(self):
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
 
-    def add(self, batch: int, keys: np.ndarray, repeated: np.ndarray) -> None:
+    def add(self, batch: int, keys: np.ndarray, repeated: np.ndarray, leads: np.ndarray) -> None:
         """Enter a batch's distinct sorted keys, marking those that earlier batches hold."""
         repeated = repeated.copy()
-        for held, met_again, _ in self.levels:
+        for held, met_again, _, _ in self.levels:
             at = np.searchsorted(held, keys)
             at[at == len(held)] = 0
             same = held[at] == keys
             met_again[at[same]] = True
             repeated |= same
-        self.levels.append((keys, repeated, np.full(len(keys), batch, np.int64)))
+        self.levels.append((keys, repeated, np.full(len(keys), batch, np.int64), leads))
         while len(self.levels) > 1 and len(self.levels[-2][0]) < 2 * len(self.levels[-1][0]):
             self._merge()
 
     def _merge(self) -> None:
         newer, older = self.levels.pop(), self.levels.pop()
-        keys, repeated, batch = (np.concatenate(pair) for pair in zip(older, newer))
+        keys, *others = (np.concatenate(pair) for pair in zip(older, newer))
         order = np.argsort(keys, kind="stable")
         keys = keys[order]
         first = np.ones(len(keys), bool)
         first[1:] = keys[1:] != keys[:-1]
-        self.levels.append((keys[first], repeated[order][first], batch[order][first]))
+        self.levels.append((keys[first], *(column[order][first] for column in others)))
 
-    def merged(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def merged(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         while len(self.levels) > 1:
             self._merge()
         return self.levels[0]
@@ -101,11 +103,9 @@ class _Suffixes:
         used = valid[edges[:-1]]
         self.first, self.last = edges[:-1][used], edges[1:][used] - 1
         at = chosen[self.first]
-        lead = hashing.mix(leads[at])  # the chosen ones are small; spread them out again
+        self.leads = hashing.mix(leads[at])  # the chosen ones are small; spread them out again
         around = hasher.ranges(self.sums, self.first, self.last + MATCH)
-        around = hashing.mix(around + (at - self.first).astype(np.uint64))
-        self.part = lead
-        self.keys = (lead >> _LEAD_BITS << _LEAD_BITS) | (around >> (np.uint64(64) - _LEAD_BITS))
+        self.keys = hashing.mix(around + (at - self.first).astype(np.uint64))
 
     def windows(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and hash of every window of the chosen suffixes."""
@@ -132,12 +132,12 @@ def _slices(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, _Suffi
             yield low, _Suffixes(part, valid, hasher)
 
 
-def _distinct(keys: list[np.ndarray], part: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct keys, the part of each and whether it stood there repeatedly."""
+def _distinct(keys: list[np.ndarray], others: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys, the other value of each and whether it stood there repeatedly."""
     if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.uint8)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool)
     own, first, counts = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
-    return own, np.concatenate(part)[first], (counts > 1).astype(np.uint8)
+    return own, np.concatenate(others)[first], counts > 1
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -151,26 +151,25 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     without an id are left out, and so are columns other than ``doc_id`` and ``text``.
     """
     prepare_session(docs.sparkSession)
-    blocks, parts = key_exchange.in_blocks(docs), key_exchange.key_ranges(docs)
+    blocks, parts = key_exchange.in_blocks(docs)
 
     def owner(values: np.ndarray) -> np.ndarray:
         return (values % np.uint64(parts)).astype(np.int32)
 
     def send_suffixes(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         found = [part for _, part in _slices(*hashing.joined_texts(table.column("text")))]
-        keys, part, repeated = _distinct([x.keys for x in found], [owner(x.part) for x in found])
-        return key_exchange.packed(key[0].as_py(), part, keys, repeated)
+        keys, leads, repeated = _distinct([x.keys for x in found], [x.leads for x in found])
+        notes = (leads >> _LEAD_SHIFT << np.uint64(1)).astype(np.uint32) | repeated
+        return key_exchange.packed(key[0].as_py(), owner(leads), keys, notes)
 
     def match_suffixes(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        own = list(key_exchange.messages(table, np.uint64, np.bool_))
+        own = list(key_exchange.messages(table, np.uint64, np.uint32))
         index = LevelledSuffixes()
-        for block, keys, repeated in own:
-            index.add(block, keys, repeated)
-        held, repeated, first = index.merged()
-        lead = held >> _LEAD_BITS
-        diverging = np.zeros(len(held), bool)
-        diverging[1:] = lead[1:] == lead[:-1]
-        diverging[:-1] |= diverging[1:]
+        for block, keys, notes in own:
+            index.add(block, keys, (notes & 1).astype(bool), notes >> 1)
+        held, repeated, first, leads = index.merged()
+        _, where, counts = np.unique(leads, return_inverse=True, return_counts=True)
+        diverging = counts[where] > 1
         answers = []
         for block, keys, _ in own:
             at = np.searchsorted(held, keys)
@@ -202,15 +201,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         found = []
         for _, suffixes in _slices(*hashing.joined_texts(table.column("text"))):
             found.append(suffixes.windows(notes_on(suffixes, keys, notes) >= COMPARE)[1])
-        windows, part, repeated = _distinct(found, [owner(x) for x in found])
-        return key_exchange.packed(key[0].as_py(), part, windows, repeated)
+        windows, _, repeated = _distinct(found, found)
+        return key_exchange.packed(key[0].as_py(), owner(windows), windows, repeated)
 
     def match_windows(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         own = list(key_exchange.messages(table, np.uint64, np.bool_))
         index = LevelledSuffixes()
         for block, keys, repeated in own:
-            index.add(block, keys, repeated)
-        held, repeated, _ = index.merged()
+            index.add(block, keys, repeated, keys)
+        held, repeated, _, _ = index.merged()
         held = held[repeated]
         return pa.concat_tables(
             key_exchange.packed(block, np.full(len(found), -1, np.int32), found)

@@ -27,9 +27,10 @@ def brute_force(rows, width=13):
     return sorted(out)
 
 
-@pytest.mark.parametrize("per_block", [1024, 7])
-def test_equals_brute_force(spark, monkeypatch, per_block):
+@pytest.mark.parametrize("per_block, per_block_bytes", [(1024, 8 << 20), (7, 8 << 20), (1024, 4000)])
+def test_equals_brute_force(spark, monkeypatch, per_block, per_block_bytes):
     monkeypatch.setattr(key_exchange, "DOCS_PER_BLOCK", per_block)
+    monkeypatch.setattr(key_exchange, "BYTES_PER_BLOCK", per_block_bytes)
     rows = corpus(seed=per_block)
     rows += rows[10:13]  # repeated rows
     found = sorted(map(tuple, passages.removed_repeats(frame(spark, rows)).collect()))

@@ -35,6 +35,22 @@ def test_equals_brute_force(spark, monkeypatch, per_block, span):
     assert sorted((r[0], bytes(r[1]), *r[2:]) for r in found) == brute_force(rows)
 
 
+def test_long_documents_stand_alone(spark, monkeypatch):
+    monkeypatch.setattr(key_exchange, "BYTES_PER_BLOCK", 5000)
+    monkeypatch.setattr(key_exchange, "BYTES_PER_RANGE", 4000)
+    rows = corpus(seed=5)
+    docs = frame(spark, rows)
+    blocks, ranges = key_exchange.in_blocks(docs)
+    assert ranges > 8
+    held = {}
+    for row in blocks.collect():
+        held.setdefault(row.block, []).append(row.text or "")
+    long = [texts for texts in held.values() if max(len(t.encode()) for t in texts) * 8 >= 5000]
+    assert len(long) > 10 and all(len(set(texts)) == 1 for texts in long)
+    found = suffix_index.without_repeats(docs).collect()
+    assert sorted((r[0], bytes(r[1]), *r[2:]) for r in found) == brute_force(rows)
+
+
 def test_no_documents(spark):
     assert suffix_index.without_repeats(frame(spark, [])).collect() == []
 
@@ -44,11 +60,12 @@ def test_levels_fall_geometrically_and_find_matches():
     index, batches = suffix_index.LevelledSuffixes(), []
     for k in range(40):
         keys = np.unique(rng.integers(0, 3000, rng.integers(1, 60), dtype=np.uint64))
-        index.add(k, keys, np.zeros(len(keys), bool))
+        index.add(k, keys, np.zeros(len(keys), bool), keys % np.uint64(7))
         batches.append(keys)
         sizes = [len(level[0]) for level in index.levels]
         assert all(a >= 2 * b for a, b in zip(sizes, sizes[1:]))
-    keys, repeated, first = index.merged()
+    keys, repeated, first, leads = index.merged()
     count = Counter(int(x) for batch in batches for x in batch)
     assert {int(k): bool(r) for k, r in zip(keys, repeated)} == {k: n > 1 for k, n in count.items()}
     assert all(int(k) in batches[b] for k, b in zip(keys, first))
+    assert (leads == keys % np.uint64(7)).all()
