@@ -31,12 +31,21 @@ BAND = 4
 RANK_BITS = np.uint32(24)
 ORDERS = 4096
 
-# Candidates compared in one go; larger groups are compared block by block.
+# Candidates compared in one go, and the bytes of their texts; larger groups are cut into parts.
 GROUP_DOCS = 4096
+GROUP_BYTES = 16 << 20
+# The rows of one group are counted and looked up in so many shares.
+SHARES = 64
 
-SIGNATURES = "doc_id long, content binary, n_shingles long, bands array<long>"
+SIGNATURES = "doc_id long, content binary, n_shingles long, n_bytes long, bands array<long>"
 SIGNATURES_ARROW = pa.schema(
-    [("doc_id", pa.int64()), ("content", pa.binary()), ("n_shingles", pa.int64()), ("bands", pa.list_(pa.int64()))]
+    [
+        ("doc_id", pa.int64()),
+        ("content", pa.binary()),
+        ("n_shingles", pa.int64()),
+        ("n_bytes", pa.int64()),
+        ("bands", pa.list_(pa.int64())),
+    ]
 )
 LINKS = "a long, b long"
 LINKS_ARROW = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -110,6 +119,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 batch.column("doc_id"),
                 pa.array(content, pa.binary()),
                 pa.array(list(map(len, sets)), pa.int64()),
+                pa.array(np.diff(offsets), pa.int64()),
                 pa.array([k if len(own) else None for k, own in zip(keys, sets)], pa.list_(pa.int64())),
             ],
             schema=SIGNATURES_ARROW,
@@ -188,23 +198,68 @@ def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from flush(held)
 
 
-def candidate_groups(signed: DataFrame) -> DataFrame:
-    """``group`` and ``doc_id``: documents that share a band meet in at least one group.
+def _parts(members: DataFrame, name: str, least: int) -> DataFrame:
+    """Into how many parts (``name``) each group is cut, where they are at least ``least``.
 
-    Documents in a band are grouped under its smallest id, so groups overlap little. Groups
-    of more than 4,096 are cut into blocks, and every two blocks meet in a group of their own.
+    Parts are bounded in documents and bytes. There is a row per ``head`` and ``share``, so that
+    looking up a group with very many rows is spread over tasks.
     """
-    bands = signed.select("doc_id", F.explode("bands").alias("band"))
+    sizes = members.groupBy("head").agg(F.count("*").alias("docs"), F.sum("n_bytes").alias("bytes"))
+    parts = F.ceil(F.greatest(F.col("docs") / GROUP_DOCS, F.col("bytes") / GROUP_BYTES))
+    found = sizes.select("head", parts.alias(name)).where(F.col(name) >= least)
+    return found.withColumn("share", F.explode(F.expr(f"sequence(0L, {SHARES - 1}L)")))
+
+
+def candidates(signed: DataFrame) -> DataFrame:
+    """Documents that share a band: ``head``, ``doc_id``, ``n_bytes``, ``share``, ``parts``, ``part``.
+
+    Documents in a band are grouped under its smallest id, so groups overlap little. Most
+    groups have one part.
+    """
+    bands = signed.select("doc_id", "n_bytes", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last"))
     shared = stored(shared.where("head < last").select("band", "head"), "bands")
-    members = stored(bands.join(shared, "band").select("head", "doc_id").distinct(), "candidates")
-    blocks = members.groupBy("head").agg(F.ceil(F.count("*") / GROUP_DOCS).alias("blocks")).where("blocks > 1")
-    split = members.join(blocks, "head", "left").withColumn("own", F.expr("pmod(xxhash64(doc_id), blocks)"))
-    other = F.explode(F.expr("if(blocks IS NULL, array(0L), sequence(0L, blocks - 1))"))
-    met = split.select("head", "doc_id", "own", other.alias("other"))
-    return met.select(
-        F.xxhash64("head", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "doc_id"
+    members = bands.join(shared, "band").select("head", "doc_id", "n_bytes").distinct()
+    members = stored(members.withColumn("share", F.expr(f"pmod(xxhash64(doc_id), {SHARES}L)")), "candidates")
+    cut = members.join(_parts(members, "parts", 2), ["head", "share"], "left").fillna(1, "parts")
+    return cut.withColumn("part", F.expr("pmod(xxhash64(doc_id, 'part'), parts)"))
+
+
+def compared(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that join what is alike within each ``group`` of ``doc_id``."""
+    shuffles = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Candidates grow with the corpus, so they are never broadcast, however few there are.
+    grouped = texts.join(groups.hint("merge"), "doc_id").repartition(shuffles, "group").sortWithinPartitions("group")
+    return grouped.select("group", "doc_id", "text").mapInArrow(_link, LINKS)
+
+
+def links_between(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) enough to connect all candidates that any links connect.
+
+    The document that heads a group joins each of its parts, so all that is tied to it there is
+    connected across parts. Only the documents that are not tied to it meet the other parts.
+    """
+    cut = members.where("parts > 1")
+    heads = cut.where("doc_id = head").withColumn("part", F.explode(F.expr("sequence(0L, parts - 1L)")))
+    first = members.where("parts = 1 OR doc_id <> head").unionByName(heads)
+    found = stored(compared(texts, first.select(F.xxhash64("head", "part").alias("group"), "doc_id")), "links")
+
+    tied = found.select(F.col("a").alias("doc_id"), F.col("b").alias("head"))
+    apart = stored(cut.where("doc_id <> head").join(tied, ["doc_id", "head"], "left_anti"), "apart")
+    if apart.isEmpty():
+        return found
+    blocks = _parts(apart, "blocks", 1)
+    visitors = apart.join(blocks, ["head", "share"]).select(
+        "head",
+        "doc_id",
+        F.expr("pmod(xxhash64(doc_id, 'block'), blocks)").alias("block"),
+        F.explode(F.expr("filter(sequence(0L, parts - 1L), p -> p <> part)")).alias("part"),
     )
+    hosts = cut.join(blocks, ["head", "share"]).select(
+        "head", "doc_id", F.explode(F.expr("sequence(0L, blocks - 1L)")).alias("block"), "part"
+    )
+    met = visitors.unionByName(hosts).select(F.xxhash64("head", "block", "part").alias("group"), "doc_id")
+    return found.unionByName(compared(texts, met))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -223,12 +278,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     copies = signed.where("content IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("first_id"))
     copies = stored(copies, "copies")
     firsts = signed.join(copies, (signed["content"] == copies["content"]) & (signed["doc_id"] == copies["first_id"]))
-    groups = candidate_groups(firsts.select("doc_id", "bands"))
-
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Candidates grow with the corpus, so they are never broadcast, however few there are.
-    grouped = texts.join(groups.hint("merge"), "doc_id").repartition(parts, "group").sortWithinPartitions("group")
-    links = grouped.select("group", "doc_id", "text").mapInArrow(_link, LINKS)
+    links = links_between(texts, candidates(firsts.select("doc_id", "n_bytes", "bands")))
     reached = smallest_reachable(links)
 
     heads = copies.join(reached.withColumnRenamed("node", "first_id"), "first_id", "left").select(

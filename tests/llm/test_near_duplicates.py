@@ -57,9 +57,10 @@ def edited_copies(seed, count):
     return rows
 
 
-@pytest.mark.parametrize("group_docs", [4096, 10])
-def test_equals_all_pairs(spark, monkeypatch, group_docs):
+@pytest.mark.parametrize("group_docs, group_bytes", [(4096, 16 << 20), (10, 16 << 20), (4096, 9000)])
+def test_equals_all_pairs(spark, monkeypatch, group_docs, group_bytes):
     monkeypatch.setattr(near, "GROUP_DOCS", group_docs)
+    monkeypatch.setattr(near, "GROUP_BYTES", group_bytes)
     rows = [(i + 5000, t) for i, t in corpus(seed=6, count=80)] + edited_copies(1, 60)
     rows += [(4000, "Same Words in UPPER case here"), (4001, "same words in upper case  here")]
     found = sorted(map(tuple, near.near_duplicates(frame(spark, rows)).collect()))
@@ -67,6 +68,18 @@ def test_equals_all_pairs(spark, monkeypatch, group_docs):
     assert len({row[2] for row in found}) < len(rows) - 20
 
 
+def test_documents_not_tied_to_the_head_meet_all_parts(spark, monkeypatch):
+    """A chain of texts, each like its neighbours alone, under one head and in many parts."""
+    monkeypatch.setattr(near, "GROUP_DOCS", 3)
+    words = prose(random.Random(4), 400).split()
+    rows = [(k, " ".join(words[8 * k : 8 * k + 100])) for k in range(30)]
+    texts = frame(spark, rows).select("doc_id", "text")
+    members = spark.createDataFrame([(0, k, 500, k % 64) for k in range(30)], "head long, doc_id long, n_bytes long, share long")
+    members = members.selectExpr("*", "10L AS parts", "pmod(xxhash64(doc_id, 'part'), 10L) AS part")
+    found = smallest_reachable(near.links_between(texts, members))
+    assert sorted(map(tuple, found.collect())) == [(k, 0) for k in range(1, 30)]
+
+
 def test_signatures_estimate_the_share_of_common_elements():
     rng = np.random.default_rng(1)
     orders, errors = near.slot_orders(), []
