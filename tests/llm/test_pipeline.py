@@ -19,6 +19,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
         (1000, text), (1001, text + " with an end"),
         (1002, prose(rng, 50).replace("\n", " ") + " " + leak.replace("\n", " ")),
         (1003, "start\n" + boiler), (1004, "another start\n" + boiler), (1005, None), (1005, None),
+        (1000, text), (None, prose(rng, 50)),
     ]
     folder = str(tmp_path)
     frame(spark, rows + extra).write.parquet(f"{folder}/documents.parquet")
@@ -40,6 +41,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert {1000, 1001} & left["near duplicates"].keys() == {1000}
     assert left["near duplicates"].keys() - left["decontamination"].keys() == {1002}
 
+    assert None not in left["toxicity"]
+
     found = corpus_pipeline.run(spark, folder)
     assert found.columns == ["doc_id", "n_tokens", "token_ids"]
-    assert {r.doc_id for r in found.collect()} == left["decontamination"].keys()
+    assert sorted(r.doc_id for r in found.collect()) == sorted(left["decontamination"])
