@@ -13,8 +13,12 @@ from feedsync.llm.tables import read_table, stored
 
 
 def _kept(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id isn't among the rejected; those without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents whose id isn't among the rejected.
+
+    Rows without an id go: no decision could reach them. A decision on an id that several
+    rows share holds for all of them.
+    """
+    return docs.where("doc_id IS NOT NULL").join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,8 +36,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near copies."""
-    return _kept(docs, near_duplicates.near_duplicates(docs).where("doc_id <> component_id"))
+    """One document, the one with the smallest id, of each group of near copies.
+
+    Of rows that repeat both id and text one stays.
+    """
+    kept = _kept(docs, near_duplicates.near_duplicates(docs).where("doc_id <> component_id"))
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
