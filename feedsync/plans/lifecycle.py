@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedsync.functions import is_active_status, month_start
+from feedsync.operators.medians import exact_medians
+from feedsync.session import cut_lineage
 from feedsync.sources.tables import TableFolder
 
 # An amount that can be added up: up to 15 digits, optionally with one or two decimals.
@@ -35,6 +37,38 @@ def sender_retention(messages: DataFrame) -> DataFrame:
     )
 
 
+def first_contact_replies(messages: DataFrame) -> DataFrame:
+    """Per month: first contacts between two users, how many were answered, and how soon.
+
+    The earlier of both users' first messages to each other opens the contact and the later one
+    answers it, so each pair needs two minima only, however much it writes.
+    """
+    sent = messages.where("created_at IS NOT NULL AND sender_id <> receiver_id").select(
+        F.least("sender_id", "receiver_id").alias("one"),
+        F.greatest("sender_id", "receiver_id").alias("other"),
+        (F.col("sender_id") < F.col("receiver_id")).alias("by_one"),
+        "created_at",
+    )
+    firsts = sent.groupBy("one", "other").agg(
+        F.min(F.when(F.col("by_one"), F.col("created_at"))).alias("a"),
+        F.min(F.when(~F.col("by_one"), F.col("created_at"))).alias("b"),
+    )
+    delay = F.unix_micros(F.greatest("a", "b")) - F.unix_micros(F.least("a", "b"))
+    contacts = firsts.select(
+        month_start(F.least("a", "b")).alias("contact_month"),
+        F.when(F.col("a").isNotNull() & F.col("b").isNotNull(), delay).alias("delay"),
+    )
+    contacts = cut_lineage(contacts)
+    counts = contacts.groupBy("contact_month").agg(
+        F.count("*").alias("contacts"),
+        F.count("delay").alias("answered"),
+        F.count_if(F.col("delay") <= 24 * 3_600_000_000).alias("answered_within_day"),
+    )
+    return counts.join(exact_medians(contacts, "contact_month", "delay"), "contact_month", "left").select(
+        *counts.columns, (F.col("median") / 1_000_000).alias("median_reply_seconds")
+    )
+
+
 def subscription_gaps(subscriptions: DataFrame) -> DataFrame:
     """Stretches between a user's Active periods that none of them covers."""
     periods = (
@@ -67,6 +101,10 @@ def active_subscription_revenue(subscriptions: DataFrame) -> DataFrame:
     )
 
 
+def first_contact_replies_job(spark: SparkSession, tables: str) -> DataFrame:
+    return first_contact_replies(TableFolder(spark, tables).stored_messages())
+
+
 def sender_retention_job(spark: SparkSession, tables: str) -> DataFrame:
     return sender_retention(TableFolder(spark, tables).stored_messages())
 
@@ -108,3 +146,17 @@ SELECT CAST(date_trunc('month', timezone('UTC', start_date)) AS DATE) AS month_s
        count(*) FILTER (WHERE NOT readable) AS unreadable_amounts
 FROM r GROUP BY 1
 """
+
+FIRST_CONTACT_REPLIES_SQL = """
+WITH firsts AS (
+  SELECT MIN(created_at) FILTER (sender_id < receiver_id) AS a, MIN(created_at) FILTER (sender_id > receiver_id) AS b
+  FROM stored_messages WHERE created_at IS NOT NULL AND sender_id <> receiver_id
+  GROUP BY least(sender_id, receiver_id), greatest(sender_id, receiver_id)),
+contacts AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', least(a, b))) AS DATE) AS contact_month,
+         CASE WHEN a IS NOT NULL AND b IS NOT NULL THEN abs(epoch_us(a) - epoch_us(b)) END AS delay
+  FROM firsts)
+SELECT contact_month, COUNT(*) AS contacts, COUNT(delay) AS answered,
+       COUNT(*) FILTER (delay <= 86400000000) AS answered_within_day, median(delay) / 1000000 AS median_reply_seconds
+FROM contacts GROUP BY contact_month
+"""

@@ -37,6 +37,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from feedsync.functions import minute_of, parse_feed_id
 from feedsync.operators import changes
 from feedsync.operators.dedupe import latest_per_key
+from feedsync.operators.identity import keyed_hash
 from feedsync.operators.ids import assign_dense_ids, next_id_base
 from feedsync.operators.normalize import message_columns, normalize_users, subscription_columns
 from feedsync.schemas import MESSAGES, STORED_TABLES, USER_ATTRIBUTES, USERS
@@ -71,13 +72,15 @@ def _listed(problems: dict[str, Column]) -> Column:
     return F.when(names != "", F.concat(F.lit("unparsed "), names))
 
 
-def checked_users(user_feed: DataFrame, source_id: str | None = None) -> DataFrame:
+def checked_users(user_feed: DataFrame, source_id: str | None = None, secret: str | None = None) -> DataFrame:
     """Normalised documents with their subscriptions and ``reason``, NULL for those to keep."""
     keep = ["subscription"]
     if source_id:
         user_feed = user_feed.withColumn("source_user_id", parse_feed_id(F.col(source_id)))
         keep.append("source_user_id")
     users = normalize_users(user_feed, keep=keep)
+    if secret:
+        users = users.withColumn("user_key", keyed_hash("user_key", secret))
     return users.withColumn("reason", _listed({c: F.col(c).isNull() for c in ("created_at", "updated_at")}))
 
 
@@ -124,7 +127,7 @@ def _prepared(users: DataFrame, messages: DataFrame) -> PreparedFeeds:
 
 
 def staged_feeds(
-    user_feed: DataFrame, message_feed: DataFrame, source_id: str | None = None
+    user_feed: DataFrame, message_feed: DataFrame, source_id: str | None = None, secret: str | None = None
 ) -> tuple[PreparedFeeds, tuple[int, int] | None]:
     """Both feeds prepared from files that hold their rows kept apart from the rejected ones.
 
@@ -137,7 +140,7 @@ def staged_feeds(
     kept_id = F.when(F.col("reason").isNull(), F.col("message_id"))
     messages = checked_messages(message_feed).observe(ids, F.min(kept_id).alias("low"), F.max(kept_id).alias("high"))
     read_back = []
-    for name, rows in (("users", checked_users(user_feed, source_id)), ("messages", messages)):
+    for name, rows in (("users", checked_users(user_feed, source_id, secret)), ("messages", messages)):
         path = join_path(root, name)
         rows.withColumn("rejected", F.col("reason").isNotNull()).write.partitionBy("rejected").parquet(path)
         # A filter on the reason alone would read both folders.
@@ -299,12 +302,14 @@ def apply_load(
     stop_before_publish: bool = False,
     progress: dict | None = None,
     source_id: str | None = None,
+    secret: str | None = None,
 ) -> DataFrame:
     """Run one load against the latest version of ``store`` and publish the result.
 
     New users are numbered after the stored maximum in (created_at, user_key) order;
     with ``source_id`` they take that feed column's integer id instead, so messages
-    join to the users the source meant (a store should use one mode throughout).
+    join to the users the source meant (a store should use one mode throughout). A store
+    whose identities were rekeyed needs the same ``secret``.
 
     Every change set is computed and written once; its size is then read from the
     written files' metadata. Users and subscriptions are rewritten only in the buckets that
@@ -315,7 +320,7 @@ def apply_load(
     spark = store.spark
     snap = store.snapshot()
     tag = f"v{snap.version + 1}"
-    feeds, message_ids = staged_feeds(user_feed, message_feed, source_id)
+    feeds, message_ids = staged_feeds(user_feed, message_feed, source_id, secret)
     kept = [feeds.documents.persist(), feeds.subscriptions.persist()]
     stored_users, stored_subs, stored_msgs = snap.users(), snap.subscriptions(), snap.messages()
     tables = {t: snap.segments(t) for t in snap.manifest.tables}
@@ -369,6 +374,7 @@ def apply_load(
     for t in TABLE_NAMES:
         rows[t] = int(rows.get(t, 0)) + int(inserted[t])
     stats["rows"] = rows
+    stats["updated"] = {"version": snap.version + 1, "rows": updated}
     stats["max_user_id"] = int(base) + int(inserted["users"])
     if source_id:
         top = read_parquet(spark, tables["users"], USERS).agg(F.max("user_id")).first()[0]

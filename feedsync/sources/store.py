@@ -112,20 +112,25 @@ class Store:
 
     @classmethod
     def create(
-        cls, spark: SparkSession, root: str, tables: dict[str, list[str]] | None = None, buckets: int = BUCKETS
+        cls,
+        spark: SparkSession,
+        root: str,
+        tables: dict[str, list[str]] | None = None,
+        buckets: int = BUCKETS,
+        taken_ids: int = 0,
     ) -> "Store":
         """Start a store at ``root`` whose version 0 lists ``tables`` (empty by default).
 
         Row counts and the largest user id of the listed tables are taken once here. Loads lay
         users and subscriptions out in ``buckets``; a large store wants as many as give folders
-        of a few hundred megabytes.
+        of a few hundred megabytes. New users get ids above ``taken_ids``.
         """
         store = cls(spark, root)
         initial = {name: list((tables or {}).get(name, [])) for name in TABLE_NAMES}
         snap = Snapshot(spark, Manifest(version=0, tables=initial))
         stats = {"rows": {t: snap.table(t).count() if initial[t] else 0 for t in TABLE_NAMES}}
         top = snap.users().agg(F.max("user_id")).first()[0] if initial["users"] else None
-        stats["max_user_id"] = int(top) if top is not None else 0
+        stats["max_user_id"] = max(taken_ids, int(top) if top is not None else 0)
         stats["buckets"] = buckets
         store._write_manifest(Manifest(version=0, tables=initial, note="created", stats=stats))
         return store
@@ -225,10 +230,12 @@ class Store:
         """Rows in a written segment (answered from the Parquet footers)."""
         return read_parquet(self.spark, [path], STORED_TABLES[table]).count()
 
+    def bucket_count(self) -> int:
+        return int(self.manifest().stats.get("buckets", BUCKETS))
+
     def bucket(self) -> Column:
         """The bucket that a row belongs to by its key."""
-        buckets = self.manifest().stats.get("buckets", BUCKETS)
-        return F.pmod(F.xxhash64(BUCKETED_BY), F.lit(int(buckets))).cast("int")
+        return F.pmod(F.xxhash64(BUCKETED_BY), F.lit(self.bucket_count())).cast("int")
 
     def write_buckets(self, df: DataFrame, table: str, tag: str, flag: Column | None = None) -> tuple[list[str], int]:
         """Write ``df`` as one folder per bucket, split further by the boolean ``flag``.
