@@ -24,13 +24,14 @@ def test_history_of_a_lasting_store(spark):
     for r in sorted(found):
         assert r.total == total.get(r.table_name, 0) + r.inserted == store.read(r.table_name, r.version - 1).count()
         total[r.table_name] = r.total
-    assert sum(r.updated for r in found if r.table_name == "users") > 0
     assert not any(r.updated for r in found if r.table_name == "messages" or r.version == 1)
 
 
 def test_the_first_version_is_the_stored_tables(spark):
     folder = table_dir("sf0.001")
     feeds = TableFolder(spark, folder)
-    first = rows_of_spark(versions.store_versions_job(spark, folder).where("version = 1"))
+    found = rows_of_spark(versions.store_versions_job(spark, folder))
+    first = [r for r in found if r[0] == 1]
+    assert sum(r[3] for r in found if r[1] == "users") > 0
     sizes = {"users": feeds.stored_users(), "subscriptions": feeds.stored_subscriptions(), "messages": feeds.stored_messages()}
     assert first == sorted((1, t, df.count(), 0, df.count()) for t, df in sizes.items())
