@@ -14,8 +14,8 @@ Spark jobs, so the replay computes the same end state set-wise:
   (first run, created_at, user_key) order — the order a run-by-run load gives;
 * a subscription minute that is not stored is inserted at the first run that brings
   it; every run that rewrites its owner rewrites the rows stored under that minute
-  by then, each taking the nearest creation time among that run's candidates —
-  a short sequential walk per (key, minute), done in ``applyInPandas``;
+  by then, each taking the nearest creation time among that run's candidates — a
+  fold over the runs since the last one with a single candidate;
 * a message id not stored is inserted once, from its earliest run.
 
 Runs are applied in chunks (by default one calendar month of fetch runs): each chunk
@@ -25,10 +25,6 @@ a restarted replay continues after it.
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +34,7 @@ from feedsync.operators.dedupe import latest_per_key
 from feedsync.operators.ids import assign_dense_ids, next_id_base
 from feedsync.operators.normalize import message_columns, normalize_users, subscription_columns
 from feedsync.schemas import SUBSCRIPTIONS, USER_ATTRIBUTES
+from feedsync.session import scratch_path
 from feedsync.sources.store import TABLE_NAMES, Snapshot, Store
 
 PROGRESS_KEY = "replay_last_fetched_at"
@@ -46,12 +43,18 @@ DOC_FIELDS = USER_ATTRIBUTES  # created_at, updated_at, city, ... income
 SUB_VALUES = ["created_at", "start_date", "end_date", "status", "amount"]
 
 
-def _runs_of_users(user_feed: DataFrame) -> DataFrame:
-    """One kept document per (user_key, fetch run), with its subscription list."""
+def _runs_of_users(spark: SparkSession, user_feed: DataFrame) -> DataFrame:
+    """One kept document per (user_key, fetch run), with its subscription list.
+
+    The masked documents go to files, as cached rows would keep every shuffle partition, however
+    small, in all joins that follow.
+    """
     docs = normalize_users(user_feed, keep=["subscription", "fetched_at"]).where(
         F.col("created_at").isNotNull() & F.col("updated_at").isNotNull()
     )
-    return latest_per_key(docs, ["user_key", "fetched_at"], ["updated_at"])
+    path = scratch_path(spark, "fetch-runs")
+    latest_per_key(docs, ["user_key", "fetched_at"], ["updated_at"]).write.parquet(path)
+    return spark.read.schema(docs.schema).parquet(path)
 
 
 def _doc(prefix: str) -> Column:
@@ -126,29 +129,38 @@ def _user_plan(snap: Snapshot, runs: DataFrame):
     return stored_after, fresh_rows, rewrites
 
 
-def _nearest_walk(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply each rewriting run's nearest candidate to every row, in run order."""
-    rows = pdf[pdf["kind"] == "row"]
-    cands = pdf[pdf["kind"] == "cand"]
-    runs = sorted(cands["run"].unique())
-    by_run = {r: cands[cands["run"] == r] for r in runs}
-    out = []
-    for _, row in rows.iterrows():
-        values = {c: row[c] for c in SUB_VALUES}
-        since = row["run"]
-        for r in runs:
-            if pd.notna(since) and r <= since:
-                continue
-            c = by_run[r]
-            dist = (c["created_at"] - values["created_at"]).abs()
-            ranked = c.assign(_d=dist).sort_values(
-                ["_d", "created_at", "start_date", "end_date", "status", "amount"],
-                na_position="first",
-            )
-            best = ranked.iloc[0]
-            values = {k: best[k] for k in SUB_VALUES}
-        out.append({"user_key": row["user_key"], **values})
-    return pd.DataFrame(out, columns=["user_key", *SUB_VALUES])
+def rewritten_rows(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Subscription rows after every run that rewrites them, each run giving its nearest candidate.
+
+    ``rows`` have the run that inserted them (``run``, NULL if stored before) and are rewritten by
+    later runs only. ``candidates`` are the subscriptions of the rewriting runs (``fetched_at``). Both have
+    the minute ``M`` of their creation, within which they match.
+    """
+    per_run = candidates.groupBy("user_key", "M", "fetched_at").agg(
+        F.collect_list(F.struct(*SUB_VALUES)).alias("options")
+    )
+    # A run with a single candidate sets the row whatever it held, so earlier runs leave no trace.
+    settled = F.max(F.when(F.size("options") == 1, F.col("fetched_at"))).over(Window.partitionBy("user_key", "M"))
+    steps = (
+        per_run.withColumn("settled", settled)
+        .where(F.col("settled").isNull() | (F.col("fetched_at") >= F.col("settled")))
+        .groupBy("user_key", "M")
+        .agg(F.sort_array(F.collect_list(F.struct("fetched_at", "options"))).alias("steps"))
+    )
+
+    def nearest(held: Column, step: Column) -> Column:
+        def ranked(option: Column) -> Column:
+            distance = F.abs(F.unix_micros(option["created_at"]) - F.unix_micros(held["created_at"]))
+            return F.struct(distance.alias("distance"), *[option[c].alias(c) for c in SUB_VALUES])
+
+        return F.array_min(F.transform(step["options"], ranked))
+
+    held = F.struct(F.lit(0).cast("bigint").alias("distance"), *SUB_VALUES)
+    later = F.filter("steps", lambda step: F.col("run").isNull() | (step["fetched_at"] > F.col("run")))
+    last = F.coalesce(F.aggregate(later, held, nearest), held).alias("last")
+    return rows.join(steps, ["user_key", "M"], "left").select("user_key", last).select(
+        "user_key", *[F.col(f"last.{c}").alias(c) for c in SUB_VALUES]
+    )
 
 
 def _subscription_plan(snap: Snapshot, runs: DataFrame, rewrites: DataFrame):
@@ -193,25 +205,10 @@ def _subscription_plan(snap: Snapshot, runs: DataFrame, rewrites: DataFrame):
             ).alias("rows_before")
         )
     )
-    # Final values of the rows under touched minutes, walked run by run.
-    minutes = touched.select("user_key", "M").distinct()
     row_cols = ["user_key", *SUB_VALUES]
     stored_rows = stored.select(*row_cols, F.lit(None).cast("timestamp").alias("run"))
     new_rows = inserted.select(*row_cols, F.col("b_star").alias("run"))
-    all_rows = stored_rows.unionByName(new_rows).withColumn("M", minute_of("created_at"))
-    walk_in = (
-        all_rows.join(minutes, ["user_key", "M"], "left_semi")
-        .withColumn("kind", F.lit("row"))
-        .unionByName(
-            cands.select(*row_cols, F.col("fetched_at").alias("run"), "M").withColumn("kind", F.lit("cand"))
-        )
-    )
-    walked = walk_in.groupBy("user_key", "M").applyInPandas(
-        _nearest_walk, "user_key string, created_at timestamp, start_date timestamp, "
-        "end_date timestamp, status string, amount string"
-    )
-    untouched = all_rows.join(minutes, ["user_key", "M"], "left_anti").select(*row_cols)
-    after = untouched.unionByName(walked)
+    after = rewritten_rows(stored_rows.unionByName(new_rows).withColumn("M", minute_of("created_at")), cands)
     return inserted, counted, after
 
 
@@ -253,47 +250,44 @@ def apply_runs(
     if last is None:
         return {t: (0, 0, int(snap.manifest.stats.get("rows", {}).get(t, 0))) for t in TABLE_NAMES}
 
-    runs = _runs_of_users(uf).persist()
-    try:
-        stored_after, fresh_rows, rewrites = _user_plan(snap, runs)
-        inserted_subs, counted_subs, subs_after = _subscription_plan(snap, runs, rewrites)
-        new_msgs = _messages_plan(snap, mf)
-        numbers = (
-            stored_after.agg(F.sum("_updates").alias("v")).select(F.lit("u_upd").alias("k"), "v")
-            .unionByName(fresh_rows.agg(F.count(F.lit(1)).alias("v")).select(F.lit("u_ins").alias("k"), "v"))
-            .unionByName(fresh_rows.agg(F.sum("_updates").alias("v")).select(F.lit("u_upd2").alias("k"), "v"))
-            .unionByName(inserted_subs.agg(F.count(F.lit(1)).alias("v")).select(F.lit("s_ins").alias("k"), "v"))
-            .unionByName(counted_subs.agg(F.sum("rows_before").alias("v")).select(F.lit("s_upd").alias("k"), "v"))
-            .unionByName(new_msgs.agg(F.count(F.lit(1)).alias("v")).select(F.lit("m_ins").alias("k"), "v"))
-        )
-        n = {r["k"]: int(r["v"] or 0) for r in numbers.collect()}
-        stats = dict(snap.manifest.stats)
-        rows = dict(stats.get("rows") or {t: snap.table(t).count() for t in TABLE_NAMES})
-        base = stats.get("max_user_id")
-        if base is None:
-            base = next_id_base(snap.users())
-        tag = f"v{snap.version + 1}-replay"
-        tables = {t: snap.segments(t) for t in snap.manifest.tables}
-        users_cols = ["user_id", "user_key", *DOC_FIELDS]
-        if n["u_upd"] or n["u_upd2"]:
-            tables["users"] = [store.write_segment(stored_after.select(*users_cols), "users", tag)]
-        if n["u_ins"]:
-            numbered = assign_dense_ids(
-                fresh_rows, ["_first_run", "_first_created", "user_key"], int(base)
-            ).select(*users_cols)
-            tables["users"] = tables["users"] + [store.write_segment(numbered, "users", f"{tag}-insert")]
-        if n["s_upd"]:
-            tables["subscriptions"] = [
-                store.write_segment(subs_after.select(*SUBSCRIPTIONS.fieldNames()), "subscriptions", tag)
-            ]
-        elif n["s_ins"]:
-            tables["subscriptions"] = tables["subscriptions"] + [
-                store.write_segment(inserted_subs.select(*SUBSCRIPTIONS.fieldNames()), "subscriptions", f"{tag}-insert")
-            ]
-        if n["m_ins"]:
-            tables["messages"] = tables["messages"] + [store.write_segment(new_msgs, "messages", tag)]
-    finally:
-        runs.unpersist()
+    runs = _runs_of_users(spark, uf)
+    stored_after, fresh_rows, rewrites = _user_plan(snap, runs)
+    inserted_subs, counted_subs, subs_after = _subscription_plan(snap, runs, rewrites)
+    new_msgs = _messages_plan(snap, mf)
+    numbers = (
+        stored_after.agg(F.sum("_updates").alias("v")).select(F.lit("u_upd").alias("k"), "v")
+        .unionByName(fresh_rows.agg(F.count(F.lit(1)).alias("v")).select(F.lit("u_ins").alias("k"), "v"))
+        .unionByName(fresh_rows.agg(F.sum("_updates").alias("v")).select(F.lit("u_upd2").alias("k"), "v"))
+        .unionByName(inserted_subs.agg(F.count(F.lit(1)).alias("v")).select(F.lit("s_ins").alias("k"), "v"))
+        .unionByName(counted_subs.agg(F.sum("rows_before").alias("v")).select(F.lit("s_upd").alias("k"), "v"))
+        .unionByName(new_msgs.agg(F.count(F.lit(1)).alias("v")).select(F.lit("m_ins").alias("k"), "v"))
+    )
+    n = {r["k"]: int(r["v"] or 0) for r in numbers.collect()}
+    stats = dict(snap.manifest.stats)
+    rows = dict(stats.get("rows") or {t: snap.table(t).count() for t in TABLE_NAMES})
+    base = stats.get("max_user_id")
+    if base is None:
+        base = next_id_base(snap.users())
+    tag = f"v{snap.version + 1}-replay"
+    tables = {t: snap.segments(t) for t in snap.manifest.tables}
+    users_cols = ["user_id", "user_key", *DOC_FIELDS]
+    if n["u_upd"] or n["u_upd2"]:
+        tables["users"] = [store.write_segment(stored_after.select(*users_cols), "users", tag)]
+    if n["u_ins"]:
+        numbered = assign_dense_ids(
+            fresh_rows, ["_first_run", "_first_created", "user_key"], int(base)
+        ).select(*users_cols)
+        tables["users"] = tables["users"] + [store.write_segment(numbered, "users", f"{tag}-insert")]
+    if n["s_upd"]:
+        tables["subscriptions"] = [
+            store.write_segment(subs_after.select(*SUBSCRIPTIONS.fieldNames()), "subscriptions", tag)
+        ]
+    elif n["s_ins"]:
+        tables["subscriptions"] = tables["subscriptions"] + [
+            store.write_segment(inserted_subs.select(*SUBSCRIPTIONS.fieldNames()), "subscriptions", f"{tag}-insert")
+        ]
+    if n["m_ins"]:
+        tables["messages"] = tables["messages"] + [store.write_segment(new_msgs, "messages", tag)]
     inserted = {"users": n["u_ins"], "subscriptions": n["s_ins"], "messages": n["m_ins"]}
     updated = {"users": n["u_upd"] + n["u_upd2"], "subscriptions": n["s_upd"], "messages": 0}
     for t in TABLE_NAMES:
@@ -348,8 +342,3 @@ def replay_fetch_batches_job(spark: SparkSession, tables: str) -> DataFrame:
     t = TableFolder(spark, tables)
     store = store_from_folder(spark, tables, "replay")
     return replay_fetch_batches(store, t.user_feed(), t.message_feed())
-
-
-# Python workers receive this module's batch functions by value, so executors do not
-# need feedsync installed.
-register_pickle_by_value(sys.modules[__name__])

@@ -103,7 +103,7 @@ def upsert_users(store: Store, stream: str = "users"):
         snap, done = _already_applied(store, stream, batch_id)
         if done:
             return
-        no_messages = batch.sparkSession.createDataFrame(
+        no_messages = store.spark.createDataFrame(
             [], "createdAt string, message string, receiverId string, id string, senderId string, fetched_at timestamp"
         )
         apply_runs(store, batch, no_messages, progress={stream: batch_id}, resume=False)

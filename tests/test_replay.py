@@ -170,3 +170,28 @@ def test_a_version_after_every_fetch_run(spark):
     assert found == replay.replay_fetch_batches(at_once, users, messages, chunk=None).collect()
     key = replay.PROGRESS_KEY
     assert stepwise.snapshot().manifest.progress[key] == at_once.snapshot().manifest.progress[key]
+
+
+def test_rewrites_take_the_nearest_subscription_of_each_later_run(spark):
+    # The subscriptions are made up for the test; runs are hours, creation times seconds of one minute.
+    minute = dt.datetime(2024, 1, 1, 10)
+    sub = lambda second, status: ("k", minute + dt.timedelta(seconds=second), None, None, status, "1")
+    run = lambda hour: dt.datetime(2024, 2, 1, hour)
+    columns = "user_key string, created_at timestamp, start_date timestamp, end_date timestamp, status string, amount string"
+    found = {1: [sub(0, "a"), sub(40, "b")], 2: [sub(50, "c")], 3: [sub(45, "d"), sub(58, "e")], 4: [sub(30, "f"), sub(55, "g")]}
+    rows = [(*sub(10, "stored"), None), (*sub(30, "f"), run(4)), (*sub(70, "next minute"), None)]
+    with_minute = lambda df: df.withColumn("M", F.date_trunc("minute", "created_at"))
+    after = replay.rewritten_rows(
+        with_minute(spark.createDataFrame(rows, f"{columns}, run timestamp")),
+        with_minute(spark.createDataFrame([(*s, run(h)) for h, subs in found.items() for s in subs], f"{columns}, fetched_at timestamp")),
+    )
+    assert sorted((r["created_at"] - minute).seconds for r in after.collect()) == [30, 55, 70]
+    assert {r["status"] for r in after.collect()} == {"f", "g", "next minute"}
+
+
+def test_replay_starts_no_python_per_subscription(spark):
+    d = table_dir("sf0.001")
+    snap = store_from_folder(spark, d, "replay-plan").snapshot()
+    runs = replay._runs_of_users(spark, TableFolder(spark, d).user_feed())
+    after = replay._subscription_plan(snap, runs, replay._user_plan(snap, runs)[2])[2]
+    assert "Pandas" not in after._jdf.queryExecution().toString()
