@@ -2,8 +2,8 @@
 
 Each round is a handful of joins and aggregations over the edge and node tables;
 the state (one row per node) is checkpointed to the shared checkpoint folder every
-round, which keeps the query plan short and lets a lost executor recompute from the
-last round instead of from the start. Only scalars (a change count, a rank mass)
+round, or every few rounds, which keeps the query plan short and lets a lost executor
+recompute from there instead of from the start. Only scalars (a change count, a rank mass)
 come back to the driver between rounds.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,9 @@ from feedsync.session import checkpoint_dir, cut_lineage
 
 log = logging.getLogger(__name__)
 
+# Rounds of the rank between two checkpoints. Each round names the last one's plan twice, so few.
+CHECKPOINT_ROUNDS = 4
+
 
 def message_nodes(messages: DataFrame) -> DataFrame:
     """Every non-NULL sender and receiver id, once."""
@@ -99,11 +103,13 @@ def weighted_pagerank(
     shares = cut_lineage(
         weighted_edges.join(out_weight, "s").select("s", "r", (F.col("w") / F.col("ws")).alias("p"))
     )
+    # Laid out by sender once and kept so, edges stay where they are in every round.
+    shares = shares.repartition("s").persist(StorageLevel.MEMORY_AND_DISK)
     senders = out_weight.select(F.col("s").alias("v"), F.lit(True).alias("has_out"))
     base = cut_lineage(
         nodes.join(senders, "v", "left").select("v", F.coalesce("has_out", F.lit(False)).alias("has_out"))
     )
-    ranks = cut_lineage(base.select("v", "has_out", F.lit(1.0 / n).alias("rank")))
+    held = ranks = cut_lineage(base.select("v", "has_out", F.lit(1.0 / n).alias("rank")))
     flowing = ranks.where("has_out").agg(F.sum("rank")).first()[0] or 0.0
     for round_no in range(1, max_rounds + 1):
         incoming = (
@@ -113,21 +119,28 @@ def weighted_pagerank(
         )
         spread = (1.0 - damping) / n + damping * (1.0 - flowing) / n
         # The previous rank rides along, so the convergence check needs no join.
-        stepped = cut_lineage(
-            ranks.join(incoming, ranks["v"] == incoming["r"], "left").select(
-                "v",
-                "has_out",
-                (F.lit(spread) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"),
-                F.col("rank").alias("old"),
-            )
+        stepped = ranks.join(incoming, ranks["v"] == incoming["r"], "left").select(
+            "v",
+            "has_out",
+            (F.lit(spread) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"),
+            F.col("rank").alias("old"),
         )
+        # Cached ranks stay laid out by node, like the edges; checkpoints would be dealt anew.
+        if round_no % CHECKPOINT_ROUNDS:
+            stepped = stepped.persist(StorageLevel.MEMORY_AND_DISK)
+        else:
+            stepped = cut_lineage(stepped)
         stats = stepped.agg(
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("moved"),
             F.sum(F.when(F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("flowing"),
         ).first()
-        ranks = stepped.select("v", "has_out", "rank")
+        held.unpersist()
+        held, ranks = stepped, stepped.select("v", "has_out", "rank")
         flowing = stats["flowing"] or 0.0
         if stats["moved"] is None or stats["moved"] < tolerance:
             log.info("rank converged after %d rounds", round_no)
-            return ranks.select("v", "rank")
+            result = cut_lineage(ranks.select("v", "rank"))
+            held.unpersist()
+            shares.unpersist()
+            return result
     raise RuntimeError(f"ranks still change after {max_rounds} rounds")

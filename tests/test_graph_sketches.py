@@ -82,6 +82,19 @@ def test_sender_rank_matches_dense_solution(spark):
     assert max(abs(got[v] - want[v]) / want[v] for v in want) < 1e-4
 
 
+def test_rank_goes_to_files_only_every_few_rounds(spark, monkeypatch):
+    from feedsync.operators import graph as rounds
+
+    written = []
+    monkeypatch.setattr(rounds, "cut_lineage", lambda df, write=rounds.cut_lineage: written.append(1) or write(df))
+    pairs = [(k, k + 1) for k in range(12)]  # a made-up chain, which takes some forty rounds
+    df = spark.createDataFrame([(0, 0, *p) for p in pairs], "message_id long, created_at long, sender_id long, receiver_id long")
+    got = {r["user_id"]: r["rank"] for r in graph.sender_rank(df).collect()}
+    want = _pagerank(pairs)
+    assert max(abs(got[v] - want[v]) / want[v] for v in want) < 1e-4
+    assert len(written) < 20
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_sketches_within_bounds(spark, folder):
     msgs = TableFolder(spark, table_dir(folder)).stored_messages()
