@@ -20,11 +20,14 @@ Spark jobs, so the replay computes the same end state set-wise:
 
 Runs are applied in chunks (by default one calendar month of fetch runs): each chunk
 is published as one store version that records the last applied ``fetched_at``, and
-a restarted replay continues after it.
+a restarted replay continues after it. The feeds are parsed, and their messages compared
+with the stored ones, once for all chunks (:func:`lay_out_runs`).
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,18 +46,57 @@ DOC_FIELDS = USER_ATTRIBUTES  # created_at, updated_at, city, ... income
 SUB_VALUES = ["created_at", "start_date", "end_date", "status", "amount"]
 
 
-def _runs_of_users(spark: SparkSession, user_feed: DataFrame) -> DataFrame:
-    """One kept document per (user_key, fetch run), with its subscription list.
+def _in_files(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to scratch files and read back.
 
-    The masked documents go to files, as cached rows would keep every shuffle partition, however
-    small, in all joins that follow.
+    Cached rows would keep every shuffle partition, however small, in all joins that follow.
     """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@dataclass
+class FetchRuns:
+    """Fetch runs ready to be applied; all rows have their run's ``fetched_at``."""
+
+    documents: DataFrame  # the kept document of each user and run, masked
+    subscriptions: DataFrame  # those of the kept documents; ``arrives`` marks the first run of a minute ``M``
+    messages: DataFrame  # those not stored yet, from the first run that brings them
+
+    def where(self, window: Column) -> "FetchRuns":
+        return FetchRuns(self.documents.where(window), self.subscriptions.where(window), self.messages.where(window))
+
+
+def lay_out_runs(snap: Snapshot, user_feed: DataFrame, message_feed: DataFrame) -> FetchRuns:
+    """Parse both feeds once for any number of chunks that start from ``snap``."""
+    documents = _runs_of_users(user_feed)
+    return FetchRuns(
+        documents.drop("subscription"),
+        _in_files(_runs_of_subscriptions(documents), "fetched-subscriptions"),
+        _in_files(_messages_plan(snap, message_feed), "fetched-messages"),
+    )
+
+
+def _runs_of_users(user_feed: DataFrame) -> DataFrame:
+    """One kept document per (user_key, fetch run), with its subscription list."""
     docs = normalize_users(user_feed, keep=["subscription", "fetched_at"]).where(
         F.col("created_at").isNotNull() & F.col("updated_at").isNotNull()
     )
-    path = scratch_path(spark, "fetch-runs")
-    latest_per_key(docs, ["user_key", "fetched_at"], ["updated_at"]).write.parquet(path)
-    return spark.read.schema(docs.schema).parquet(path)
+    return _in_files(latest_per_key(docs, ["user_key", "fetched_at"], ["updated_at"]), "fetch-runs")
+
+
+def _runs_of_subscriptions(documents: DataFrame) -> DataFrame:
+    """One subscription per (user_key, fetch run, created_at)."""
+    subs = latest_per_key(
+        documents.select("user_key", "fetched_at", F.explode("subscription").alias("sub"))
+        .select("fetched_at", *subscription_columns("sub"))
+        .where(F.col("created_at").isNotNull()),
+        ["user_key", "fetched_at", "created_at"],
+        ["start_date", "end_date", "status", "amount"],
+    ).withColumn("M", minute_of("created_at"))
+    first_run = F.min("fetched_at").over(Window.partitionBy("user_key", "M"))
+    return subs.withColumn("arrives", F.col("fetched_at") == first_run)
 
 
 def _doc(prefix: str) -> Column:
@@ -70,10 +112,13 @@ def _user_plan(snap: Snapshot, runs: DataFrame):
         .withColumn("prev_m", F.lag("m").over(w))
         .withColumn("changed", F.col("prev_m").isNotNull() & (F.col("m") != F.col("prev_m")))
     )
-    keys = marked.groupBy("user_key").agg(
-        F.min(_doc("d")).alias("first"),
-        F.count(F.when(F.col("changed"), 1)).alias("later_changes"),
-        F.max(F.when(F.col("changed"), _doc("d"))).alias("last_change"),
+    keys = _in_files(
+        marked.groupBy("user_key").agg(
+            F.min(_doc("d")).alias("first"),
+            F.count(F.when(F.col("changed"), 1)).alias("later_changes"),
+            F.max(F.when(F.col("changed"), _doc("d"))).alias("last_change"),
+        ),
+        "changed-users",
     )
     stored = snap.users()
     with_docs = stored.join(
@@ -126,7 +171,7 @@ def _user_plan(snap: Snapshot, runs: DataFrame):
         )
         .select("user_key", "fetched_at")
     )
-    return stored_after, fresh_rows, rewrites
+    return stored_after, fresh_rows, _in_files(rewrites, "rewriting-runs")
 
 
 def rewritten_rows(rows: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -163,29 +208,21 @@ def rewritten_rows(rows: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def _subscription_plan(snap: Snapshot, runs: DataFrame, rewrites: DataFrame):
-    subs = latest_per_key(
-        runs.select("user_key", "fetched_at", F.explode("subscription").alias("sub"))
-        .select("fetched_at", *subscription_columns("sub"))
-        .where(F.col("created_at").isNotNull()),
-        ["user_key", "fetched_at", "created_at"],
-        ["start_date", "end_date", "status", "amount"],
-    ).withColumn("M", minute_of("created_at"))
+def _subscription_plan(snap: Snapshot, subs: DataFrame, rewrites: DataFrame):
     stored = snap.subscriptions()
     stored_minutes = (
         stored.where(F.col("user_key").isNotNull() & F.col("created_at").isNotNull())
         .groupBy(F.col("user_key").alias("sk"), minute_of("created_at").alias("sM"))
         .agg(F.count(F.lit(1)).alias("prior_rows"))
     )
-    first_run = subs.groupBy("user_key", "M").agg(F.min("fetched_at").alias("b_star"))
-    arrivals = subs.join(first_run, ["user_key", "M"]).where(F.col("fetched_at") == F.col("b_star"))
+    arrivals = subs.where("arrives")
     inserted = arrivals.join(
         stored_minutes,
         (arrivals["user_key"] == stored_minutes["sk"]) & (arrivals["M"] == stored_minutes["sM"]),
         "left_anti",
     )
     inserted_per_minute = inserted.groupBy("user_key", "M").agg(
-        F.count(F.lit(1)).alias("ins_rows"), F.first("b_star").alias("ins_run")
+        F.count(F.lit(1)).alias("ins_rows"), F.first("fetched_at").alias("ins_run")
     )
     # Candidates: subscriptions of a run that rewrites their owner.
     cands = subs.join(rewrites, ["user_key", "fetched_at"], "left_semi")
@@ -207,17 +244,17 @@ def _subscription_plan(snap: Snapshot, runs: DataFrame, rewrites: DataFrame):
     )
     row_cols = ["user_key", *SUB_VALUES]
     stored_rows = stored.select(*row_cols, F.lit(None).cast("timestamp").alias("run"))
-    new_rows = inserted.select(*row_cols, F.col("b_star").alias("run"))
+    new_rows = inserted.select(*row_cols, F.col("fetched_at").alias("run"))
     after = rewritten_rows(stored_rows.unionByName(new_rows).withColumn("M", minute_of("created_at")), cands)
     return inserted, counted, after
 
 
 def _messages_plan(snap: Snapshot, message_feed: DataFrame) -> DataFrame:
+    """Messages not stored in ``snap``, each from the earliest run that brings it, with that run."""
     typed = message_feed.select(*message_columns(), "fetched_at")
-    fields = ["message_id", "created_at", "sender_id", "receiver_id"]
     ok = typed.where(F.col("message_id").isNotNull() & F.col("created_at").isNotNull()
                      & F.col("sender_id").isNotNull() & F.col("receiver_id").isNotNull())
-    first = latest_per_key(ok, ["message_id"], ["fetched_at"], earliest=True).select(*fields)
+    first = latest_per_key(ok, ["message_id"], ["fetched_at"], earliest=True)
     return changes.new_messages(first, snap.messages())
 
 
@@ -236,12 +273,8 @@ def apply_runs(
     stays as it is, for callers that keep track of their input themselves. ``progress`` adds entries to the published manifest's progress record.
     Returns {table: (inserted, updated, total)} for this chunk.
     """
-    spark = store.spark
     snap = store.snapshot()
-    done = snap.manifest.progress.get(PROGRESS_KEY)
-    window = F.lit(True)
-    if done and resume:
-        window = window & (F.col("fetched_at") > F.timestamp_micros(F.lit(int(done))))
+    window = _pending(snap) if resume else F.lit(True)
     if upto is not None:
         window = window & (F.col("fetched_at") <= F.timestamp_micros(F.lit(upto)))
     uf = user_feed.where(window)
@@ -250,10 +283,22 @@ def apply_runs(
     if last is None:
         return {t: (0, 0, int(snap.manifest.stats.get("rows", {}).get(t, 0))) for t in TABLE_NAMES}
 
-    runs = _runs_of_users(spark, uf)
-    stored_after, fresh_rows, rewrites = _user_plan(snap, runs)
-    inserted_subs, counted_subs, subs_after = _subscription_plan(snap, runs, rewrites)
-    new_msgs = _messages_plan(snap, mf)
+    return _apply_laid_out(store, snap, lay_out_runs(snap, uf, mf), last, progress, resume)
+
+
+def _pending(snap: Snapshot) -> Column:
+    """True for rows fetched after the last run that ``snap`` records as applied."""
+    done = snap.manifest.progress.get(PROGRESS_KEY)
+    return F.col("fetched_at") > F.timestamp_micros(F.lit(int(done))) if done else F.lit(True)
+
+
+def _apply_laid_out(
+    store: Store, snap: Snapshot, runs: FetchRuns, last: int, progress: dict | None = None, resume: bool = True
+) -> dict[str, tuple[int, int, int]]:
+    """Apply ``runs``, of which ``last`` is the latest, to ``snap`` and publish; returns as :func:`apply_runs`."""
+    stored_after, fresh_rows, rewrites = _user_plan(snap, runs.documents)
+    inserted_subs, counted_subs, subs_after = _subscription_plan(snap, runs.subscriptions, rewrites)
+    new_msgs = runs.messages
     numbers = (
         stored_after.agg(F.sum("_updates").alias("v")).select(F.lit("u_upd").alias("k"), "v")
         .unionByName(fresh_rows.agg(F.count(F.lit(1)).alias("v")).select(F.lit("u_ins").alias("k"), "v"))
@@ -312,24 +357,28 @@ def replay_fetch_batches(
     runs in one version). The store ends the same; smaller chunks let readers see each step.
     Returns per table: inserted and updated summed over the runs, and the final total.
     """
-    spark = store.spark
-    ends: list[int | None] = [None]
-    if chunk:
-        fetched = user_feed.select("fetched_at").unionByName(message_feed.select("fetched_at"))
-        if chunk == "run":
-            end = F.col("fetched_at")
-        else:
-            period = {"month": F.make_interval(months=F.lit(1)), "day": F.make_interval(days=F.lit(1))}[chunk]
-            end = F.date_trunc(chunk, "fetched_at") + period - F.expr("INTERVAL 1 MICROSECOND")
-        ends = [r[0] for r in fetched.select(F.unix_micros(end).alias("end")).distinct().orderBy("end").collect()]
-    totals = {t: [0, 0, 0] for t in TABLE_NAMES}
-    for end in ends:
-        result = apply_runs(store, user_feed, message_feed, upto=end)
+    if chunk in ("day", "month"):
+        period = F.date_trunc(chunk, "fetched_at")
+    else:
+        period = {"run": F.col("fetched_at"), None: F.lit("all")}[chunk]
+    fetched = user_feed.select("fetched_at").unionByName(message_feed.select("fetched_at"))
+    chunks = fetched.where(_pending(store.snapshot())).groupBy(period).agg(F.unix_micros(F.max("fetched_at")).alias("last"))
+    totals = {t: [0, 0, n] for t, n in store.counts().items()}
+    laid_out, expected = None, None
+    for (last,) in chunks.where("last IS NOT NULL").select("last").orderBy("last").collect():
+        snap = store.snapshot()
+        if laid_out is None or snap.version != expected:  # at first, or after another writer's version
+            pending = _pending(snap)
+            laid_out = lay_out_runs(snap, user_feed.where(pending), message_feed.where(pending))
+        # Rows without a fetch time go with the first chunk.
+        upto = F.col("fetched_at").isNull() | (F.col("fetched_at") <= F.timestamp_micros(F.lit(last)))
+        result = _apply_laid_out(store, snap, laid_out.where(_pending(snap) & upto), last)
+        expected = snap.version + 1
         for t, (ins, upd, total) in result.items():
             totals[t][0] += ins
             totals[t][1] += upd
             totals[t][2] = total
-    return spark.createDataFrame(
+    return store.spark.createDataFrame(
         [(t, *totals[t]) for t in TABLE_NAMES], SUMMARY_SCHEMA
     )
 

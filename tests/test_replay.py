@@ -11,6 +11,9 @@ from feedsync.functions import parse_feed_time
 from feedsync.operators.normalize import normalize_messages, normalize_users
 from feedsync.plans import replay
 from feedsync.plans.loads import store_from_folder
+from feedsync.schemas import MESSAGE_FEED, MESSAGES, USER_FEED
+from feedsync.session import scratch_path
+from feedsync.sources.store import Store
 from feedsync.sources.tables import TableFolder
 from tests.conftest import table_dir
 
@@ -192,6 +195,42 @@ def test_rewrites_take_the_nearest_subscription_of_each_later_run(spark):
 def test_replay_starts_no_python_per_subscription(spark):
     d = table_dir("sf0.001")
     snap = store_from_folder(spark, d, "replay-plan").snapshot()
-    runs = replay._runs_of_users(spark, TableFolder(spark, d).user_feed())
-    after = replay._subscription_plan(snap, runs, replay._user_plan(snap, runs)[2])[2]
+    t = TableFolder(spark, d)
+    runs = replay.lay_out_runs(snap, t.user_feed(), t.message_feed())
+    after = replay._subscription_plan(snap, runs.subscriptions, replay._user_plan(snap, runs.documents)[2])[2]
     assert "Pandas" not in after._jdf.queryExecution().toString()
+
+
+def _monthly_messages(spark):
+    """Feeds made up for the test: no users, and one message fetched in each of three months."""
+    rows = [("2024-01-01T00:00:00Z", "", "8", str(month), "7", dt.datetime(2024, month, 3)) for month in (1, 2, 3)]
+    return spark.createDataFrame([], USER_FEED), spark.createDataFrame(rows, MESSAGE_FEED)
+
+
+def test_feeds_are_read_once_for_all_chunks(spark, monkeypatch):
+    compared = []
+    plan = replay._messages_plan
+    monkeypatch.setattr(replay, "_messages_plan", lambda *given: compared.append(1) or plan(*given))
+    store = Store.create(spark, scratch_path(spark, "replay-chunks"))
+    found = {r["table_name"]: r["inserted"] for r in replay.replay_fetch_batches(store, *_monthly_messages(spark)).collect()}
+    assert found == {"users": 0, "subscriptions": 0, "messages": 3}
+    assert [store.counts(v)["messages"] for v in range(4)] == [0, 1, 2, 3]
+    assert len(compared) == 1
+
+
+def test_replay_sees_versions_of_other_writers_between_chunks(spark, monkeypatch):
+    store = Store.create(spark, scratch_path(spark, "replay-shared"))
+    publish = store.publish
+
+    def followed_by_another(parent, tables, **said):
+        publish(parent, tables, **said)
+        if parent == 0:  # another writer stores the message that the second month brings
+            row = [(2, dt.datetime(2024, 1, 1), 7, 8)]
+            path = store.write_segment(spark.createDataFrame(row, MESSAGES), "messages", "other")
+            stats = {**said["stats"], "rows": {**said["stats"]["rows"], "messages": 2}}
+            publish(1, {**tables, "messages": [*tables["messages"], path]}, progress=said["progress"], stats=stats)
+
+    monkeypatch.setattr(store, "publish", followed_by_another)
+    found = {r["table_name"]: r for r in replay.replay_fetch_batches(store, *_monthly_messages(spark)).collect()}
+    assert (found["messages"]["inserted"], found["messages"]["total"]) == (2, 3)
+    assert sorted(r["message_id"] for r in store.read("messages").collect()) == [1, 2, 3]
